@@ -26,7 +26,7 @@ def replay_reports(spark: SparkSession, folder: str, name: str,
                    reports: Sequence[Report]) -> dict[str, CounterTable]:
     """Run the streaming log reports over the stored messages; return their tables."""
     root = job_dir(spark, name)
-    q = lr.start_log_reports(stream_table(spark, folder, LOG_MESSAGES), reports,
+    q, _ = lr.start_log_reports(stream_table(spark, folder, LOG_MESSAGES), reports,
                              root + "/tables", root + "/checkpoint", trigger=REPLAY)
     run_to_end(q)
     return counter_tables(spark, root + "/tables", reports)

@@ -46,10 +46,13 @@ class CounterTable:
     def deltas(self) -> DataFrame:
         return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
 
-    def totals(self) -> DataFrame:
-        """One row per key with a positive total."""
+    def totals(self, stream_id: str | None = None) -> DataFrame:
+        """One row per key with a positive total; with ``stream_id``, that stream's only."""
         keys = list(self.keys)
-        return (self.deltas().groupBy(*keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
+        d = self.deltas()
+        if stream_id is not None:
+            d = d.where(F.col("stream_id") == stream_id)
+        return (d.groupBy(*keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
                 .where(F.col(self.value) > 0))
 
     def lookup(self, **key) -> DataFrame:
@@ -76,3 +79,31 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     spark.createDataFrame([(uuid.uuid4().hex,)], "value string").coalesce(1) \
         .write.mode("ignore").text(marker)
     return spark.read.text(marker).first()[0]
+
+
+class SketchTable(CounterTable):
+    """Per-key exact counts plus a mergeable HyperLogLog sketch of distinct items.
+
+    Each batch stores, per key, its count and a sketch (``hll_sketch_agg``); totals add
+    the counts and union the sketches, so distinct estimates stay right however the
+    stream is cut into batches."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str],
+                 value: str = VALUE, sketch: str = "sketch"):
+        super().__init__(spark, path, keys, value)
+        self.sketch = sketch
+        cols = [f"`{k}` {t}" for k, t in self.keys.items()]
+        self.schema = ", ".join(cols + [f"`{value}` bigint", f"`{sketch}` binary",
+                                        "stream_id string", "batch_id bigint"])
+
+    def add(self, counts: DataFrame, stream_id: str, batch_id: int) -> None:
+        cols = [F.col(k).cast(t).alias(k) for k, t in self.keys.items()]
+        cols += [F.col(self.value).cast("bigint").alias(self.value), F.col(self.sketch)]
+        counts.select(*cols).write.mode("overwrite").parquet(
+            f"{self.path}/stream_id={stream_id}/batch_id={int(batch_id)}")
+
+    def estimates(self, name: str = "distinct_est") -> DataFrame:
+        """Per key: the total count and the estimated number of distinct items."""
+        return (self.deltas().groupBy(*self.keys)
+                .agg(F.sum(self.value).cast("bigint").alias(self.value),
+                     F.hll_sketch_estimate(F.hll_union_agg(self.sketch, True)).alias(name)))

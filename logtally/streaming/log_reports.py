@@ -114,7 +114,7 @@ def total_reports(ranges: DataFrame | None,
 def start_log_reports(messages: DataFrame, reports: Sequence[Report], root: str, checkpoint: str,
                       handler: BatchHandler | None = None,
                       trigger: Mapping[str, object] | None = None,
-                      dedup_delay: str = DEFAULT_DEDUP_DELAY) -> StreamingQuery:
+                      dedup_delay: str = DEFAULT_DEDUP_DELAY) -> tuple[StreamingQuery, str]:
     """Start the streaming log reports over a stream of topic messages.
 
     Copies of a message (same topic, partition and offset) count once; each batch is

@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.sinks.counters import CounterTable, stream_identity
+from logtally.sinks.counters import CounterTable, SketchTable, stream_identity
 from logtally.sinks.handlers import BatchHandler
 
 # How long a finite replay may run before it is treated as stuck.
@@ -19,28 +19,35 @@ DEFAULT_REPLAY_TIMEOUT_SECONDS = 3600
 @dataclass
 class Report:
     """One count kept by a job: its key columns (name to SQL type) and how to compute it
-    from the prepared rows of a batch (returning the keys and ``total_count``)."""
+    from the prepared rows of a batch (returning the keys and ``total_count``, plus a
+    ``sketch`` column when ``sketch`` is set)."""
     name: str
     keys: Mapping[str, str]
     compute: Callable[[DataFrame], DataFrame]
     sort: Sequence[str] = field(default_factory=tuple)
+    sketch: bool = False
 
 
 def counter_tables(spark: SparkSession, root: str, reports: Sequence[Report]) -> dict[str, CounterTable]:
-    return {r.name: CounterTable(spark, f"{root.rstrip('/')}/{r.name}", r.keys) for r in reports}
+    out: dict[str, CounterTable] = {}
+    for r in reports:
+        cls = SketchTable if r.sketch else CounterTable
+        out[r.name] = cls(spark, f"{root.rstrip('/')}/{r.name}", r.keys)
+    return out
 
 
 def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
                    reports: Sequence[Report], root: str, checkpoint: str,
                    handler: BatchHandler | None = None,
                    trigger: Mapping[str, object] | None = None,
-                   query_name: str | None = None) -> StreamingQuery:
+                   query_name: str | None = None) -> tuple[StreamingQuery, str]:
     """Start a streaming query that adds each batch's counts to counter tables under ``root``.
 
     ``prepare`` turns a micro-batch into the rows the reports count; it runs once per
     batch and its result is cached while the reports are computed. The counter tables
     are created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
-    (default: a micro-batch as soon as the previous one ends).
+    (default: a micro-batch as soon as the previous one ends). Returns the query and the
+    stream's identity, under which its batches are stored.
     """
     spark = stream.sparkSession
     tables = counter_tables(spark, root, reports)
@@ -54,7 +61,7 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
             results = {r.name: r.compute(rows) for r in reports}
             if handler is not None:
                 handler(datetime.now(timezone.utc), batch_id,
-                        {r.name: results[r.name].orderBy(*r.sort) for r in reports})
+                        {r.name: results[r.name].drop("sketch").orderBy(*r.sort) for r in reports})
             for r in reports:
                 tables[r.name].add(results[r.name], stream_id, batch_id)
         finally:
@@ -65,7 +72,7 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
         writer = writer.queryName(query_name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start()
+    return writer.start(), stream_id
 
 
 def run_to_end(query: StreamingQuery, timeout_seconds: int = DEFAULT_REPLAY_TIMEOUT_SECONDS) -> None:
