@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark import cloudpickle
+
+# Code of this module runs in Python workers; ship it with the functions that use it,
+# so that workers need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _misra_gries(batches: Iterator[pd.DataFrame], capacity: int) -> Iterator[pd.DataFrame]:
