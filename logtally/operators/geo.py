@@ -72,9 +72,16 @@ def bucketed_ranges(ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
         F.col("lat").alias("_geo_lat"), F.col("lon").alias("_geo_lon"))
 
 
-def locate(events: DataFrame, ranges: DataFrame, ip_col: str = "ip", how: str = "inner",
+def prepare_ranges(ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
+    """Bucketed ranges, cached and marked for broadcast when their size is within bound;
+    prepare once and pass to ``locate`` as ``prepared`` for repeated lookups (each batch
+    of a stream) so the size check runs once."""
+    return broadcast_if_bounded(bucketed_ranges(ranges, bucket_bits).persist())
+
+
+def locate(events: DataFrame, ranges: DataFrame | None, ip_col: str = "ip", how: str = "inner",
            bucket_bits: int = 16, default_country: str = DEFAULT_COUNTRY,
-           default_city: str = DEFAULT_CITY) -> DataFrame:
+           default_city: str = DEFAULT_CITY, prepared: DataFrame | None = None) -> DataFrame:
     """Add ``country``, ``city``, ``lat``, ``lon`` (and ``ip_number``) to events by address.
 
     With ``how="inner"`` events whose address is not a valid IPv4 address or lies in no
@@ -82,7 +89,7 @@ def locate(events: DataFrame, ranges: DataFrame, ip_col: str = "ip", how: str =
     ``located`` false. A NULL or empty country becomes ``default_country`` and a NULL or
     empty city ``default_city``; other names stay exactly as stored.
     """
-    r = broadcast_if_bounded(bucketed_ranges(ranges, bucket_bits))
+    r = prepared if prepared is not None else broadcast_if_bounded(bucketed_ranges(ranges, bucket_bits))
     e = (events.withColumn("ip_number", ipv4_number(F.col(ip_col)))
          .withColumn("_bucket", F.shiftright("ip_number", bucket_bits)))
     cond = ((F.col("_bucket") == F.col("_geo_bucket"))

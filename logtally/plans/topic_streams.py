@@ -14,16 +14,15 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtally.operators import reports as rp
 from logtally.plans.stored_logs import ranges as stored_ranges, run_log_reports
 from logtally.session import job_dir
-from logtally.sinks.counters import CounterTable
 from logtally.sources.tables import LOG_FILES, LOG_MESSAGES, read_table, stream_table
 from logtally.streaming import log_reports as lr
-from logtally.streaming.runner import Report, counter_tables, run_to_end
+from logtally.streaming.runner import Report, ReportView, counter_tables, run_to_end
 
 REPLAY = {"availableNow": True}
 
 
 def replay_reports(spark: SparkSession, folder: str, name: str,
-                   reports: Sequence[Report]) -> dict[str, CounterTable]:
+                   reports: Sequence[Report]) -> dict[str, ReportView]:
     """Run the streaming log reports over the stored messages; return their tables."""
     root = job_dir(spark, name)
     q, _ = lr.start_log_reports(stream_table(spark, folder, LOG_MESSAGES), reports,
@@ -33,10 +32,10 @@ def replay_reports(spark: SparkSession, folder: str, name: str,
 
 
 def _ranges(spark: SparkSession, folder: str) -> DataFrame:
-    return stored_ranges(spark, folder).persist()
+    return stored_ranges(spark, folder)
 
 
-def _combined(tables: dict[str, CounterTable]) -> DataFrame:
+def _combined(tables: dict[str, ReportView]) -> DataFrame:
     return rp.combined_reports(tables["status_totals"].totals(), tables["minute_totals"].totals(),
                                tables["location_totals"].totals())
 
@@ -113,7 +112,7 @@ def sliding_status_counts(spark: SparkSession, folder: str, window_seconds: int
 
 
 def merge_file_reports(spark: SparkSession, lines: DataFrame, range_table: DataFrame,
-                       tables: dict[str, CounterTable], merge_id: str, staging: str) -> None:
+                       tables: dict[str, ReportView], merge_id: str, staging: str) -> None:
     """Add the status, minute and location counts of archived log lines to running-total
     tables, key by key. The counts are stored as a partition named after ``merge_id``, so
     running the same merge again replaces it and adds nothing."""
@@ -122,9 +121,10 @@ def merge_file_reports(spark: SparkSession, lines: DataFrame, range_table: DataF
     def one(name: str, cols: Sequence[str]) -> DataFrame:
         return combined.where(F.col("report") == name).select(*cols, "total_count")
 
-    tables["status_totals"].add(one("status", ["status_code"]), f"merge-{merge_id}", 0)
-    tables["minute_totals"].add(one("minute", ["epoch_minute"]), f"merge-{merge_id}", 0)
-    tables["location_totals"].add(one("location", ["country", "city"]), f"merge-{merge_id}", 0)
+    table = tables["status_totals"].table
+    table.add({"status_totals": one("status", ["status_code"]),
+               "minute_totals": one("minute", ["epoch_minute"]),
+               "location_totals": one("location", ["country", "city"])}, f"merge-{merge_id}", 0)
 
 
 def backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,3 +135,14 @@ def backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
     staging = job_dir(spark, "backfill_files")
     merge_file_reports(spark, lines, rng, tables, "log_files", staging)
     return _combined(tables)
+
+
+def event_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the stored messages into a typed event table and a quarantine; return the
+    event table as written."""
+    from logtally.streaming.ingest import EVENT_SCHEMA, read_ingested, start_event_ingest
+    root = job_dir(spark, "event_table_ingest")
+    q, _ = start_event_ingest(stream_table(spark, folder, LOG_MESSAGES), root + "/events",
+                              root + "/quarantine", root + "/checkpoint", trigger=REPLAY)
+    run_to_end(q)
+    return read_ingested(spark, root + "/events", EVENT_SCHEMA)

@@ -1,11 +1,13 @@
 """Running totals that stay right across replays, stops and restarts.
 
-A counter table keeps one delta partition per batch, ``<path>/stream_id=<s>/batch_id=<n>``,
-and its totals are the sum of all deltas on read. A batch that is run again after a failure
-overwrites its own partition instead of adding twice, and every stream (one per
-checkpoint) writes under its own ``stream_id``, because batch ids start again at 0 with a
-new checkpoint. Other sources, such as a one-off backfill, add their counts as a partition
-of their own under a stable name, so running them twice changes nothing.
+A report table keeps, for every batch, that batch's counts of each report as one
+partition, ``<path>/stream_id=<s>/batch_id=<n>/report=<name>``; totals are the sum of all
+partitions on read. All reports of a batch are written by one job into the batch's own
+folder, so they commit together, and a batch that runs again after a failure replaces
+its folder instead of adding twice. Every stream (one per checkpoint) writes under its
+own ``stream_id``, because batch ids start again at 0 with a new checkpoint. Other
+sources, such as a one-off backfill, add their counts under a stable ``stream_id`` of
+their own, so running them twice changes nothing.
 """
 
 from __future__ import annotations
@@ -17,52 +19,84 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.utils import AnalysisException
 
 VALUE = "total_count"
+SKETCH = "sketch"
 
 
-class CounterTable:
-    """Counts per key, stored as per-batch deltas under ``path``."""
+class ReportTable:
+    """Counts of several reports, each with its own key columns, stored per batch."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str], value: str = VALUE):
+    def __init__(self, spark: SparkSession, path: str, reports: Mapping[str, Mapping[str, str]],
+                 sketch: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.keys = dict(keys)
-        self.value = value
-        cols = [f"`{k}` {t}" for k, t in self.keys.items()]
-        self.schema = ", ".join(cols + [f"`{value}` bigint", "stream_id string", "batch_id bigint"])
+        self.reports = {name: dict(keys) for name, keys in reports.items()}
+        self.columns: dict[str, str] = {}
+        for keys in self.reports.values():
+            for k, t in keys.items():
+                if self.columns.setdefault(k, t) != t:
+                    raise ValueError(f"column {k} has two types: {self.columns[k]} and {t}")
+        self.sketch = sketch
+        cols = [f"`{k}` {t}" for k, t in self.columns.items()] + [f"`{VALUE}` bigint"]
+        if sketch:
+            cols.append(f"`{SKETCH}` binary")
+        self.data_schema = ", ".join(cols)
+        self.schema = self.data_schema + ", stream_id string, batch_id bigint, report string"
 
-    def create(self) -> "CounterTable":
+    def create(self) -> "ReportTable":
         """Create the table when absent; an existing table is left as it is."""
         empty = self.spark.createDataFrame([], self.schema)
-        empty.write.mode("ignore").partitionBy("stream_id", "batch_id").parquet(self.path)
+        empty.write.mode("ignore").partitionBy("stream_id", "batch_id", "report").parquet(self.path)
         return self
 
-    def add(self, counts: DataFrame, stream_id: str, batch_id: int) -> None:
-        """Store ``counts`` (key columns and the value) as the delta of one batch."""
-        cols = [F.col(k).cast(t).alias(k) for k, t in self.keys.items()]
-        cols.append(F.col(self.value).cast("bigint").alias(self.value))
-        counts.select(*cols).write.mode("overwrite").parquet(
-            f"{self.path}/stream_id={stream_id}/batch_id={int(batch_id)}")
-
-    def deltas(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
-
-    def totals(self, stream_id: str | None = None) -> DataFrame:
-        """One row per key with a positive total; with ``stream_id``, that stream's only."""
-        keys = list(self.keys)
-        d = self.deltas()
+    def _aligned(self, name: str, counts: DataFrame) -> DataFrame:
+        cols = []
+        for k, t in self.columns.items():
+            src = F.col(k) if k in self.reports[name] else F.lit(None)
+            cols.append(src.cast(t).alias(k))
+        cols.append(F.col(VALUE).cast("bigint").alias(VALUE))
+        if self.sketch:
+            cols.append((F.col(SKETCH) if SKETCH in counts.columns else F.lit(None)).cast("binary").alias(SKETCH))
+        return counts.select(*cols, F.lit(name).alias("report"))
+
+    def add(self, results: Mapping[str, DataFrame], stream_id: str, batch_id: int) -> None:
+        """Store the counts of one batch (a DataFrame per report) with one write job."""
+        frames = [self._aligned(name, df) for name, df in results.items()]
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        (union.write.mode("overwrite").partitionBy("report")
+         .parquet(f"{self.path}/stream_id={stream_id}/batch_id={int(batch_id)}"))
+
+    def deltas(self, name: str, stream_id: str | None = None) -> DataFrame:
+        d = (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+             .where(F.col("report") == name))
         if stream_id is not None:
             d = d.where(F.col("stream_id") == stream_id)
-        return (d.groupBy(*keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
-                .where(F.col(self.value) > 0))
-
-    def lookup(self, **key) -> DataFrame:
-        """The total of one key: one row when it has hits, none otherwise."""
-        cond = F.lit(True)
+        return d
+
+    def totals(self, name: str, stream_id: str | None = None) -> DataFrame:
+        """One row per key of report ``name`` with a positive total; with ``stream_id``,
+        that stream's batches only."""
+        keys = list(self.reports[name])
+        return (self.deltas(name, stream_id).groupBy(*keys)
+                .agg(F.sum(VALUE).cast("bigint").alias(VALUE)).where(F.col(VALUE) > 0))
+
+    def lookup(self, name: str, **key) -> DataFrame:
+        """The total of one key of report ``name``: one row when it has hits, none otherwise."""
+        keys = self.reports[name]
+        d = self.deltas(name)
         for k, v in key.items():
-            cond = cond & (F.col(k) == F.lit(v).cast(self.keys[k]))
-        d = self.deltas().where(cond)
-        return (d.groupBy(*self.keys).agg(F.sum(self.value).cast("bigint").alias(self.value))
-                .where(F.col(self.value) > 0))
+            d = d.where(F.col(k) == F.lit(v).cast(keys[k]))
+        return (d.groupBy(*keys).agg(F.sum(VALUE).cast("bigint").alias(VALUE))
+                .where(F.col(VALUE) > 0))
+
+    def estimates(self, name: str, out: str = "distinct_est") -> DataFrame:
+        """Per key: the total count and the distinct estimate of the unioned HyperLogLog
+        sketches, which stays right however the stream was cut into batches."""
+        keys = list(self.reports[name])
+        return (self.deltas(name).groupBy(*keys)
+                .agg(F.sum(VALUE).cast("bigint").alias(VALUE),
+                     F.hll_sketch_estimate(F.hll_union_agg(SKETCH, True)).alias(out)))
 
 
 def stream_identity(spark: SparkSession, checkpoint: str) -> str:
@@ -79,31 +113,3 @@ def stream_identity(spark: SparkSession, checkpoint: str) -> str:
     spark.createDataFrame([(uuid.uuid4().hex,)], "value string").coalesce(1) \
         .write.mode("ignore").text(marker)
     return spark.read.text(marker).first()[0]
-
-
-class SketchTable(CounterTable):
-    """Per-key exact counts plus a mergeable HyperLogLog sketch of distinct items.
-
-    Each batch stores, per key, its count and a sketch (``hll_sketch_agg``); totals add
-    the counts and union the sketches, so distinct estimates stay right however the
-    stream is cut into batches."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Mapping[str, str],
-                 value: str = VALUE, sketch: str = "sketch"):
-        super().__init__(spark, path, keys, value)
-        self.sketch = sketch
-        cols = [f"`{k}` {t}" for k, t in self.keys.items()]
-        self.schema = ", ".join(cols + [f"`{value}` bigint", f"`{sketch}` binary",
-                                        "stream_id string", "batch_id bigint"])
-
-    def add(self, counts: DataFrame, stream_id: str, batch_id: int) -> None:
-        cols = [F.col(k).cast(t).alias(k) for k, t in self.keys.items()]
-        cols += [F.col(self.value).cast("bigint").alias(self.value), F.col(self.sketch)]
-        counts.select(*cols).write.mode("overwrite").parquet(
-            f"{self.path}/stream_id={stream_id}/batch_id={int(batch_id)}")
-
-    def estimates(self, name: str = "distinct_est") -> DataFrame:
-        """Per key: the total count and the estimated number of distinct items."""
-        return (self.deltas().groupBy(*self.keys)
-                .agg(F.sum(self.value).cast("bigint").alias(self.value),
-                     F.hll_sketch_estimate(F.hll_union_agg(self.sketch, True)).alias(name)))

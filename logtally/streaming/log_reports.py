@@ -43,11 +43,6 @@ def _count(df: DataFrame, *cols) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("total_count"))
 
 
-def located_ranges(ranges: DataFrame) -> DataFrame:
-    """Bucketed ranges, cached for use in every batch (recomputed from the tables if lost)."""
-    return ranges.persist()
-
-
 def status_report() -> Report:
     return Report("status_totals", {"status_code": "int"}, lambda e: _count(e, "status_code"),
                   ("status_code",))
@@ -60,8 +55,10 @@ def minute_report() -> Report:
 
 
 def location_report(ranges: DataFrame) -> Report:
+    prepared = geo.prepare_ranges(ranges)
     return Report("location_totals", {"country": "string", "city": "string"},
-                  lambda e: _count(geo.locate(e, ranges), "country", "city"), ("country", "city"))
+                  lambda e: _count(geo.locate(e, None, prepared=prepared), "country", "city"),
+                  ("country", "city"))
 
 
 def per_batch_reports(ranges: DataFrame | None, batch_seconds: int = 5,
@@ -80,8 +77,9 @@ def per_batch_reports(ranges: DataFrame | None, batch_seconds: int = 5,
                                            "batch_end", "epoch_minute"),
                           ("batch_end", "epoch_minute")))
     if "location" in which and ranges is not None:
+        prepared = geo.prepare_ranges(ranges)
         out.append(Report("batch_location", {"batch_end": "timestamp", "country": "string", "city": "string"},
-                          lambda e: _count(geo.locate(e.withColumn("batch_end", be), ranges),
+                          lambda e: _count(geo.locate(e.withColumn("batch_end", be), None, prepared=prepared),
                                            "batch_end", "country", "city"),
                           ("batch_end", "country", "city")))
     return out

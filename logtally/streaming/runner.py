@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logtally.sinks.counters import CounterTable, SketchTable, stream_identity
+from logtally.sinks.counters import ReportTable, stream_identity
 from logtally.sinks.handlers import BatchHandler
 
 # How long a finite replay may run before it is treated as stuck.
@@ -28,12 +28,9 @@ class Report:
     sketch: bool = False
 
 
-def counter_tables(spark: SparkSession, root: str, reports: Sequence[Report]) -> dict[str, CounterTable]:
-    out: dict[str, CounterTable] = {}
-    for r in reports:
-        cls = SketchTable if r.sketch else CounterTable
-        out[r.name] = cls(spark, f"{root.rstrip('/')}/{r.name}", r.keys)
-    return out
+def report_table(spark: SparkSession, path: str, reports: Sequence[Report]) -> ReportTable:
+    """The table holding the counts of ``reports``."""
+    return ReportTable(spark, path, {r.name: r.keys for r in reports}, any(r.sketch for r in reports))
 
 
 def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
@@ -41,18 +38,16 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
                    handler: BatchHandler | None = None,
                    trigger: Mapping[str, object] | None = None,
                    query_name: str | None = None) -> tuple[StreamingQuery, str]:
-    """Start a streaming query that adds each batch's counts to counter tables under ``root``.
+    """Start a streaming query that adds each batch's counts to the report table ``root``.
 
     ``prepare`` turns a micro-batch into the rows the reports count; it runs once per
     batch and its result is cached while the reports are computed. The counter tables
-    are created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
+    is created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
     (default: a micro-batch as soon as the previous one ends). Returns the query and the
     stream's identity, under which its batches are stored.
     """
     spark = stream.sparkSession
-    tables = counter_tables(spark, root, reports)
-    for t in tables.values():
-        t.create()
+    table = report_table(spark, root, reports).create()
     stream_id = stream_identity(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -62,8 +57,7 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
             if handler is not None:
                 handler(datetime.now(timezone.utc), batch_id,
                         {r.name: results[r.name].drop("sketch").orderBy(*r.sort) for r in reports})
-            for r in reports:
-                tables[r.name].add(results[r.name], stream_id, batch_id)
+            table.add(results, stream_id, batch_id)
         finally:
             rows.unpersist()
 
@@ -82,3 +76,25 @@ def run_to_end(query: StreamingQuery, timeout_seconds: int = DEFAULT_REPLAY_TIME
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
     if query.exception() is not None:
         raise query.exception()
+
+
+class ReportView:
+    """One report of a report table."""
+
+    def __init__(self, table: ReportTable, name: str):
+        self.table, self.name = table, name
+
+    def totals(self, stream_id: str | None = None) -> DataFrame:
+        return self.table.totals(self.name, stream_id)
+
+    def lookup(self, **key) -> DataFrame:
+        return self.table.lookup(self.name, **key)
+
+    def estimates(self, out: str = "distinct_est") -> DataFrame:
+        return self.table.estimates(self.name, out)
+
+
+def counter_tables(spark: SparkSession, root: str, reports: Sequence[Report]) -> dict[str, ReportView]:
+    """Each report of the table ``root``, by name."""
+    table = report_table(spark, root, reports)
+    return {r.name: ReportView(table, r.name) for r in reports}
