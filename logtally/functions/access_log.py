@@ -62,62 +62,71 @@ def _days_in_month(year: Column, month: Column) -> Column:
              .when(month.isin(4, 6, 9, 11), F.lit(30)).otherwise(F.lit(31)))
 
 
-def with_log_time(df: DataFrame, text_col: str, out_col: str) -> DataFrame:
-    """Add ``out_col``: the instant of the log time in ``text_col`` (without brackets), or
-    NULL when it is not a real instant. Computed with epoch arithmetic, independent of the
-    session time zone; staged so that the generated code stays small."""
-    parts, nums = "__time_parts", "__time_nums"
-    months = F.create_map(*[x for k, v in MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
-    staged = df.withColumn(parts, log_time_parts(F.col(text_col)))
-
+def log_time_numbers(parts: Column) -> Column:
+    """The time field's numbers from ``log_time_parts``: day, month, year, hour, minute,
+    second, and the zone offset in seconds (NULL when the offset is out of range)."""
     def part(i: int) -> Column:
-        return F.get(F.col(parts), i)
+        return F.get(parts, i)
 
+    months = F.create_map(*[x for k, v in MONTH_NUMBERS.items() for x in (F.lit(k), F.lit(v))])
     zulu = part(6) == "Z"
     sign = F.when(part(7) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset = F.when(zulu, F.lit(0)).otherwise(
-        sign * (part(8).try_cast("int") * 3600 + part(9).try_cast("int") * 60))
-    offset_ok = zulu | ((part(8).try_cast("int") < 24) & (part(9).try_cast("int") < 60))
-    staged = staged.withColumn(nums, F.struct(
+    off_h, off_m = part(8).try_cast("int"), part(9).try_cast("int")
+    offset = F.when(zulu, F.lit(0)).when((off_h < 24) & (off_m < 60), sign * (off_h * 3600 + off_m * 60))
+    return F.struct(
         part(0).try_cast("int").alias("d"), F.try_element_at(months, F.lower(part(1))).alias("m"),
         part(2).try_cast("int").alias("y"), part(3).try_cast("int").alias("hh"),
-        part(4).try_cast("int").alias("mi"), part(5).try_cast("int").alias("ss"),
-        F.when(offset_ok, offset).alias("off")))
-    n = {k: F.col(f"{nums}.{k}") for k in ("d", "m", "y", "hh", "mi", "ss", "off")}
+        part(4).try_cast("int").alias("mi"), part(5).try_cast("int").alias("ss"), offset.alias("off"))
+
+
+def instant_from_numbers(nums: Column) -> Column:
+    """The instant of ``log_time_numbers``, or NULL when the date or time is not real.
+    Epoch arithmetic, independent of the session time zone."""
+    n = {k: nums.getField(k) for k in ("d", "m", "y", "hh", "mi", "ss", "off")}
     valid = (n["y"].isNotNull() & n["m"].isNotNull() & n["off"].isNotNull()
              & (n["d"] >= 1) & (n["d"] <= _days_in_month(n["y"], n["m"]))
              & (n["hh"] < 24) & (n["mi"] < 60) & (n["ss"] < 60))
     days = F.unix_date(F.make_date(n["y"], n["m"], n["d"])).cast("bigint")
     seconds = days * 86400 + n["hh"] * 3600 + n["mi"] * 60 + n["ss"] - n["off"]
-    return staged.withColumn(out_col, F.when(valid, F.timestamp_seconds(seconds))).drop(parts, nums)
+    return F.when(valid, F.timestamp_seconds(seconds))
+
+
+def parse_log_time(text: Column) -> Column:
+    """A log time (without brackets) to a TIMESTAMP, or NULL. For a single column; on a
+    table, ``with_parsed_log`` stages the same work so each step runs once."""
+    return instant_from_numbers(log_time_numbers(log_time_parts(text)))
 
 
 def with_parsed_log(df: DataFrame, line_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the struct of the ten event fields of ``line_col``, NULL when the
     line is rejected.
 
-    The work is staged in separate projections so that each regular expression runs
-    once per line; Catalyst keeps projections apart when merging them would repeat an
-    expensive expression.
+    The work is staged in a few projections so that each regular expression runs once
+    per line (Catalyst keeps projections apart when merging them would repeat an
+    expensive expression), and the plan stays small enough for whole-stage code
+    generation.
     """
-    r, ref, agent, p, ts = "__log_rewrite", "__log_ref", "__log_agent", "__log_parts", "__log_ts"
-    staged = df.withColumn(r, F.regexp_replace(F.col(line_col), _MATCH_OR_ALL, _REWRITE))
+    base = [F.col(c) for c in df.columns]
+    r, p, n, ts = "__log_rewrite", "__log_parts", "__log_time", "__log_ts"
+    staged = df.select(*base, F.regexp_replace(F.col(line_col), _MATCH_OR_ALL, _REWRITE).alias(r))
+    # Referrer and agent are the first two quote-separated pieces of the rewrite.
+    referrer = F.substring_index(F.col(r), '"', 1)
+    agent = F.substring_index(F.substring_index(F.col(r), '"', 2), '"', -1)
+    rest = F.col(r).substr(F.length(referrer) + F.length(agent) + 3, F.lit(1 << 30))
     matched = F.col(line_col).isNotNull() & ~F.col(r).startswith('"')
-    staged = (staged
-              .withColumn(ref, F.when(matched, F.substring_index(F.col(r), '"', 1)))
-              .withColumn(agent, F.substring_index(F.substring_index(F.col(r), '"', 2), '"', -1)))
-    rest = F.col(r).substr(F.length(F.col(ref)) + F.length(F.col(agent)) + 3, F.lit(1 << 30))
-    staged = staged.withColumn(p, F.when(F.col(ref).isNotNull(), F.split(rest, " ", 8)))
+    fields = F.concat(F.array(referrer, agent), F.split(rest, " ", 8))
+    staged = staged.select(*base, F.when(matched, fields).alias(p))
+    staged = staged.select(*base, p, log_time_numbers(log_time_parts(F.get(F.col(p), 9))).alias(n))
+    staged = staged.select(*base, p, instant_from_numbers(F.col(n)).alias(ts))
 
     def at(i: int) -> Column:
         return F.get(F.col(p), i)
 
-    staged = with_log_time(staged.withColumn(ts, at(7)), ts, ts)
-    size = at(1).try_cast("bigint")
-    fields = F.struct(
-        at(2).alias("ip"), at(3).alias("client_identity"), at(4).alias("user_id"),
-        F.col(ts).alias("ts"), at(5).alias("method"), at(6).alias("path"),
-        at(0).try_cast("int").alias("status_code"), size.alias("response_size"),
-        F.col(ref).alias("referrer"), F.col(agent).alias("user_agent"))
-    parsed = F.when(F.col(p).isNotNull() & F.col(ts).isNotNull() & size.isNotNull(), fields)
-    return staged.withColumn(out_col, parsed).drop(r, ref, agent, p, ts)
+    size = at(3).try_cast("bigint")
+    event = F.struct(
+        at(4).alias("ip"), at(5).alias("client_identity"), at(6).alias("user_id"),
+        F.col(ts).alias("ts"), at(7).alias("method"), at(8).alias("path"),
+        at(2).try_cast("int").alias("status_code"), size.alias("response_size"),
+        at(0).alias("referrer"), at(1).alias("user_agent"))
+    parsed = F.when(F.col(p).isNotNull() & F.col(ts).isNotNull() & size.isNotNull(), event)
+    return staged.select(*base, parsed.alias(out_col))

@@ -35,7 +35,7 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
     stream_id = stream_identity(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = ev.parse_lines(message_lines(batch), "line").persist()
+        parsed = batch.persist()
         try:
             part = f"stream_id={stream_id}/batch_id={batch_id}"
             ev.accepted_events(parsed, LINE_COLUMNS).write.mode("overwrite").parquet(
@@ -45,8 +45,8 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
         finally:
             parsed.unpersist()
 
-    writer = (dedupe_messages(messages, dedup_delay).writeStream.foreachBatch(each_batch)
-              .option("checkpointLocation", checkpoint))
+    parsed_stream = ev.parse_lines(message_lines(dedupe_messages(messages, dedup_delay)), "line")
+    writer = parsed_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(), stream_id

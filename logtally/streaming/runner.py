@@ -40,9 +40,10 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
                    query_name: str | None = None) -> tuple[StreamingQuery, str]:
     """Start a streaming query that adds each batch's counts to the report table ``root``.
 
-    ``prepare`` turns a micro-batch into the rows the reports count; it runs once per
-    batch and its result is cached while the reports are computed. The counter tables
-    is created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
+    ``prepare`` turns the stream into the rows the reports count (parsing, splitting);
+    it is applied to the stream itself, so its plan is built once for the query rather
+    than once per micro-batch, and each batch's rows are cached while the reports are
+    computed. The report table is created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
     (default: a micro-batch as soon as the previous one ends). Returns the query and the
     stream's identity, under which its batches are stored.
     """
@@ -51,7 +52,7 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
     stream_id = stream_identity(spark, checkpoint)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch).persist()
+        rows = batch.persist()
         try:
             results = {r.name: r.compute(rows) for r in reports}
             if handler is not None:
@@ -61,7 +62,7 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    writer = prepare(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:
