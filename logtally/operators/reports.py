@@ -52,6 +52,27 @@ def combined_reports(status: DataFrame, minute: DataFrame, location: DataFrame)
             .unionByName(as_report(location, "location")))
 
 
+# grouping_id() of each report in ``report_counts``: a bit is set for every column of
+# (status_code, epoch_minute, country, city) that the report does not group by.
+_REPORT_OF_GROUPING = {7: "status", 11: "minute", 12: "location"}
+
+
+def report_counts(located_left: DataFrame, ts_col: str = "ts") -> DataFrame:
+    """The status, minute and location reports in one aggregation, in the combined layout.
+
+    Takes events located with ``geo.locate(..., how="left")`` so every event is present
+    once; grouping sets count per status, per minute and per (country, city) with one
+    shuffle, and the location rows of events that were not located are dropped."""
+    e = with_minute(located_left, ts_col)
+    g = (e.groupingSets([["status_code"], ["epoch_minute"], ["country", "city"]],
+                        "status_code", "epoch_minute", "country", "city")
+         .agg(F.count(F.lit(1)).alias("total_count"), F.grouping_id().alias("_gid")))
+    report = F.create_map(*[x for k, v in _REPORT_OF_GROUPING.items() for x in (F.lit(k), F.lit(v))])[F.col("_gid")]
+    out = g.select(report.alias("report"), *[F.col(c) for c in REPORT_COLUMNS[1:]])
+    return out.where((F.col("report") != "location") | F.col("country").isNotNull()) \
+        .select(*[F.col(c).cast(REPORT_TYPES[c]).alias(c) for c in REPORT_COLUMNS])
+
+
 def client_activity(events: DataFrame) -> DataFrame:
     """Hits and latest event time per client address text."""
     return events.groupBy("ip").agg(F.max("ts").alias("last_seen"),

@@ -115,10 +115,7 @@ def run_log_reports(spark: SparkSession, lines: DataFrame, range_table: DataFram
     events = ev.accepted_events(ev.parse_lines(lines), ()).select("ip", "ts", "status_code")
     events.write.mode("overwrite").parquet(staged)
     events = spark.read.parquet(staged)
-    located = geo.locate(events, range_table)
-    combined = reports.combined_reports(reports.status_counts(events),
-                                        reports.minute_counts(events),
-                                        reports.location_counts(located))
+    combined = reports.report_counts(geo.locate(events, range_table, how="left"))
     combined.write.mode("overwrite").parquet(f"{output.rstrip('/')}/_reports")
     result = spark.read.parquet(f"{output.rstrip('/')}/_reports")
 

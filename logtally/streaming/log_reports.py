@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.functions.timekeys import batch_end, epoch_minute
-from logtally.operators import events as ev, geo
+from logtally.operators import events as ev, geo, reports as rp
 from logtally.operators.messages import MESSAGE_KEY, message_lines
 from logtally.sinks.handlers import BatchHandler
 from logtally.streaming.runner import Report, start_counting
@@ -99,6 +99,22 @@ def sliding_status_report(window_seconds: int, slide_seconds: int) -> Report:
 
 def total_reports(ranges: DataFrame | None,
                   which: Sequence[str] = ("status", "minute", "location")) -> list[Report]:
+    """Running totals per status, minute and location (those in ``which``).
+
+    All three together are counted in one aggregation with grouping sets; each report
+    reads its rows from that one result, which Spark computes once per batch."""
+    if ranges is not None and set(which) == {"status", "minute", "location"}:
+        prepared = geo.prepare_ranges(ranges)
+
+        def one(name: str, keys: Sequence[str]):
+            def compute(e: DataFrame) -> DataFrame:
+                counts = rp.report_counts(geo.locate(e, None, how="left", prepared=prepared))
+                return counts.where(F.col("report") == name).select(*keys, "total_count")
+            return compute
+        return [Report("status_totals", {"status_code": "int"}, one("status", ["status_code"]), ("status_code",)),
+                Report("minute_totals", {"epoch_minute": "bigint"}, one("minute", ["epoch_minute"]), ("epoch_minute",)),
+                Report("location_totals", {"country": "string", "city": "string"},
+                       one("location", ["country", "city"]), ("country", "city"))]
     out = []
     if "status" in which:
         out.append(status_report())

@@ -96,3 +96,14 @@ def test_rewriting_a_batch_counts_it_once(spark):
     assert sorted(tuple(r) for r in t.totals("r").collect()) == [(1, 10), (2, 2)]
     assert [tuple(r) for r in t.lookup("r", k=2).collect()] == [(2, 2)]
     assert t.lookup("r", k=3).count() == 0
+
+
+def test_stream_reports_equal_batch_reports_over_the_messages(spark, data_root):
+    from logtally.operators import geo
+    from logtally.plans import stored_logs, topic_streams
+    folder = str(data_root / "odd")
+    events = topic_logs.message_events(spark, folder)
+    located = geo.locate(events, stored_logs.ranges(spark, folder, check=False))
+    batch = rp.combined_reports(rp.status_counts(events), rp.minute_counts(events), rp.location_counts(located))
+    stream = topic_streams.log_reports_stream(spark, folder)
+    assert sorted(map(tuple, stream.collect()), key=repr) == sorted(map(tuple, batch.collect()), key=repr)
