@@ -177,3 +177,14 @@ def approx_visitors_per_location(located: DataFrame, rsd: float = 0.01) -> DataF
     return (located.groupBy("country", "city")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.approx_count_distinct("ip", rsd).alias("visitors_est")))
+
+
+def error_rates_per_minute(events: DataFrame) -> DataFrame:
+    """Per event minute: hits, client errors (4xx), server errors (5xx) and the share of
+    hits that are errors, for spotting error bursts."""
+    code = F.col("status_code")
+    return (with_minute(events).groupBy("epoch_minute")
+            .agg(F.count(F.lit(1)).alias("hits"),
+                 F.count(F.when((code >= 400) & (code < 500), 1)).alias("client_errors"),
+                 F.count(F.when((code >= 500) & (code < 600), 1)).alias("server_errors"))
+            .withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("hits")))

@@ -95,6 +95,11 @@ def approx_distinct_clients_per_location(spark: SparkSession, folder: str) -> Da
     return reports.approx_visitors_per_location(located)
 
 
+def error_rates_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Hits, 4xx and 5xx counts and the error share per event minute of the stored logs."""
+    return reports.error_rates_per_minute(file_events(spark, folder))
+
+
 def batch_reports(events: DataFrame, located: DataFrame) -> DataFrame:
     return reports.combined_reports(reports.status_counts(events),
                                     reports.minute_counts(events),

@@ -158,3 +158,11 @@ UNION ALL
 SELECT 'minute', NULL, {_MINUTE}, NULL, NULL, count(*) FROM events GROUP BY {_MINUTE}
 UNION ALL
 SELECT 'location', NULL, NULL, country, city, count(*) FROM located GROUP BY country, city"""
+
+
+ERROR_RATES_PER_MINUTE_SQL = _EVENTS + f"""
+SELECT {_MINUTE} AS epoch_minute, count(*) AS hits,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 499) AS client_errors,
+       count(*) FILTER (WHERE status_code BETWEEN 500 AND 599) AS server_errors,
+       (count(*) FILTER (WHERE status_code BETWEEN 400 AND 599)) / count(*) AS error_share
+FROM events GROUP BY ALL"""

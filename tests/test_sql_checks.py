@@ -14,7 +14,7 @@ PAIRS = {
     "first_seen_clients_per_minute": S.FIRST_SEEN_CLIENTS_PER_MINUTE_SQL, "top_clients": S.TOP_CLIENTS_SQL,
     "top_locations": S.TOP_LOCATIONS_SQL, "location_minute_counts": S.LOCATION_MINUTE_COUNTS_SQL,
     "unlocated_addresses": S.UNLOCATED_ADDRESSES_SQL, "log_file_quality": S.LOG_FILE_QUALITY_SQL,
-    "log_reports_batch": S.LOG_REPORTS_BATCH_SQL,
+    "log_reports_batch": S.LOG_REPORTS_BATCH_SQL, "error_rates_per_minute": S.ERROR_RATES_PER_MINUTE_SQL,
 }
 FUNCS = {name: getattr(stored_logs, name) for name in PAIRS}
 PAIRS["message_duplicates"] = topic_logs_sql.MESSAGE_DUPLICATES_SQL
