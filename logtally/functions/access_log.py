@@ -107,7 +107,7 @@ def with_parsed_log(df: DataFrame, line_col: str, out_col: str) -> DataFrame:
     generation.
     """
     base = [F.col(c) for c in df.columns]
-    r, p, n, ts = "__log_rewrite", "__log_parts", "__log_time", "__log_ts"
+    r, p, tp, n, ts = "__log_rewrite", "__log_parts", "__log_time_parts", "__log_time", "__log_ts"
     staged = df.select(*base, F.regexp_replace(F.col(line_col), _MATCH_OR_ALL, _REWRITE).alias(r))
     # Referrer and agent are the first two quote-separated pieces of the rewrite.
     referrer = F.substring_index(F.col(r), '"', 1)
@@ -116,7 +116,8 @@ def with_parsed_log(df: DataFrame, line_col: str, out_col: str) -> DataFrame:
     matched = F.col(line_col).isNotNull() & ~F.col(r).startswith('"')
     fields = F.concat(F.array(referrer, agent), F.split(rest, " ", 8))
     staged = staged.select(*base, F.when(matched, fields).alias(p))
-    staged = staged.select(*base, p, log_time_numbers(log_time_parts(F.get(F.col(p), 9))).alias(n))
+    staged = staged.select(*base, p, log_time_parts(F.get(F.col(p), 9)).alias(tp))
+    staged = staged.select(*base, p, log_time_numbers(F.col(tp)).alias(n))
     staged = staged.select(*base, p, instant_from_numbers(F.col(n)).alias(ts))
 
     def at(i: int) -> Column:
