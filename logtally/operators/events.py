@@ -26,10 +26,13 @@ def _rows_where(parsed: DataFrame, row: F.Column) -> DataFrame:
     return parsed.select(F.inline(F.array_compact(F.array(row))))
 
 
-def accepted_events(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Accepted lines of a parsed table as ``keep`` columns plus the ten event fields."""
-    fields = [F.col(k).alias(k) for k in keep] + [F.col(f"{PARSED}.{f}").alias(f) for f in EVENT_FIELDS]
-    return _rows_where(parsed, F.when(F.col(PARSED).isNotNull(), F.struct(*fields)))
+def accepted_events(parsed: DataFrame, keep: Sequence[str],
+                    fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Accepted lines of a parsed table as ``keep`` columns plus the event ``fields``
+    (all ten by default). Name only the columns a job uses: the generator that selects
+    the rows carries exactly these, so the scan reads no more than they need."""
+    cols = [F.col(k).alias(k) for k in keep] + [F.col(f"{PARSED}.{f}").alias(f) for f in fields]
+    return _rows_where(parsed, F.when(F.col(PARSED).isNotNull(), F.struct(*cols)))
 
 
 def rejected_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:

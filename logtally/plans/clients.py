@@ -44,7 +44,7 @@ def active_clients(spark: SparkSession, folder: str, on_stale: str = "drop") ->
     """The same live state computed from the stored messages in one batch job."""
     messages = read_table(spark, folder, LOG_MESSAGES)
     rule = cl.Expiry.of(5, 60, on_stale)
-    final = cl.final_states(cl.client_batches(events_of_messages(messages), 5), rule)
+    final = cl.final_states(cl.client_batches(events_of_messages(messages, ("msg_ts",), ("ip", "ts")), 5), rule)
     return cl.live_at(final, last_batch_end_us(messages, 5))
 
 
@@ -53,7 +53,7 @@ def live_client_counts(spark: SparkSession, folder: str, batch_seconds: int = 5,
     """After every batch, idle ones included, the number of live addresses and their hits."""
     messages = read_table(spark, folder, LOG_MESSAGES)
     rule = cl.Expiry.of(batch_seconds, ttl_seconds)
-    changes = cl.state_changes(cl.client_batches(events_of_messages(messages), batch_seconds), rule)
+    changes = cl.state_changes(cl.client_batches(events_of_messages(messages, ("msg_ts",), ("ip", "ts")), batch_seconds), rule)
     bounds = messages.select(F.unix_micros(F.min(batch_end(F.col("msg_ts"), batch_seconds))).alias("a"),
                              F.unix_micros(F.max(batch_end(F.col("msg_ts"), batch_seconds))).alias("b")).first()
     if bounds.a is None:

@@ -12,13 +12,22 @@ from logtally.sources.tables import GEO_BLOCKS, GEO_PLACES, LOG_FILES, read_tabl
 FILE_KEY = ("file_name", "line_no")
 
 
-def parsed_files(spark: SparkSession, folder: str) -> DataFrame:
+def parsed_files(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("file_name", "line_no", "value")
+                 ) -> DataFrame:
     """Every stored log line with its parsed event (NULL when rejected)."""
-    return ev.parse_lines(read_table(spark, folder, LOG_FILES))
+    return ev.parse_lines(read_table(spark, folder, LOG_FILES).select(*columns))
 
 
-def file_events(spark: SparkSession, folder: str) -> DataFrame:
-    return ev.accepted_events(parsed_files(spark, folder), FILE_KEY)
+def file_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = FILE_KEY,
+                fields: tuple[str, ...] = ev.EVENT_FIELDS) -> DataFrame:
+    """Accepted events of the stored lines: ``keep`` columns of the table and the event
+    ``fields`` a job needs."""
+    return ev.accepted_events(parsed_files(spark, folder, (*keep, "value")), keep, fields)
+
+
+# Event fields the aggregate reports read.
+IP_TS = ("ip", "ts")
+REPORT_FIELDS = ("ip", "ts", "status_code")
 
 
 def ranges(spark: SparkSession, folder: str, check: bool = True) -> DataFrame:
@@ -47,57 +56,57 @@ def geo_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def locate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events with country, city, latitude and longitude; unknown addresses dropped."""
-    located = geo.locate(file_events(spark, folder), ranges(spark, folder, check=False))
+    located = geo.locate(file_events(spark, folder, FILE_KEY, IP_TS), ranges(spark, folder, check=False))
     return located.select("file_name", "line_no", "ip", "ts", "country", "city", "lat", "lon")
 
 
 def client_activity(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.client_activity(file_events(spark, folder))
+    return reports.client_activity(file_events(spark, folder, (), IP_TS))
 
 
 def status_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.status_minute_counts(file_events(spark, folder))
+    return reports.status_minute_counts(file_events(spark, folder, (), ("ts", "status_code")))
 
 
 def distinct_clients_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.distinct_clients_per_minute(file_events(spark, folder))
+    return reports.distinct_clients_per_minute(file_events(spark, folder, (), IP_TS))
 
 
 def first_seen_clients_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.first_seen_clients_per_minute(file_events(spark, folder))
+    return reports.first_seen_clients_per_minute(file_events(spark, folder, (), IP_TS))
 
 
 def top_clients(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_clients(file_events(spark, folder), 10)
+    return reports.top_clients(file_events(spark, folder, (), ("ip",)), 10)
 
 
 def top_locations(spark: SparkSession, folder: str) -> DataFrame:
-    located = geo.locate(file_events(spark, folder), ranges(spark, folder, check=False))
+    located = geo.locate(file_events(spark, folder, (), IP_TS), ranges(spark, folder, check=False))
     return reports.top_locations(located, 10)
 
 
 def location_minute_counts(spark: SparkSession, folder: str) -> DataFrame:
-    located = geo.locate(file_events(spark, folder), ranges(spark, folder, check=False))
+    located = geo.locate(file_events(spark, folder, (), IP_TS), ranges(spark, folder, check=False))
     return reports.location_minute_counts(located)
 
 
 def unlocated_addresses(spark: SparkSession, folder: str) -> DataFrame:
-    located = geo.locate(file_events(spark, folder), ranges(spark, folder, check=False), how="left")
+    located = geo.locate(file_events(spark, folder, (), IP_TS), ranges(spark, folder, check=False), how="left")
     return reports.unlocated_addresses(located)
 
 
 def log_file_quality(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.file_quality(parsed_files(spark, folder))
+    return reports.file_quality(parsed_files(spark, folder, ("file_name", "value")))
 
 
 def approx_distinct_clients_per_location(spark: SparkSession, folder: str) -> DataFrame:
-    located = geo.locate(file_events(spark, folder), ranges(spark, folder, check=False))
+    located = geo.locate(file_events(spark, folder, (), IP_TS), ranges(spark, folder, check=False))
     return reports.approx_visitors_per_location(located)
 
 
 def error_rates_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     """Hits, 4xx and 5xx counts and the error share per event minute of the stored logs."""
-    return reports.error_rates_per_minute(file_events(spark, folder))
+    return reports.error_rates_per_minute(file_events(spark, folder, (), ("ts", "status_code")))
 
 
 def batch_reports(events: DataFrame, located: DataFrame) -> DataFrame:
@@ -117,7 +126,7 @@ def run_log_reports(spark: SparkSession, lines: DataFrame, range_table: DataFram
     cut at a durable point (an executor lost later does not re-parse the input).
     """
     staged = f"{output.rstrip('/')}/_events"
-    events = ev.accepted_events(ev.parse_lines(lines), ()).select("ip", "ts", "status_code")
+    events = ev.accepted_events(ev.parse_lines(lines), (), REPORT_FIELDS)
     events.write.mode("overwrite").parquet(staged)
     events = spark.read.parquet(staged)
     combined = reports.report_counts(geo.locate(events, range_table, how="left"))

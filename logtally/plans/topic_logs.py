@@ -18,9 +18,11 @@ def parsed_message_lines(messages: DataFrame) -> DataFrame:
     return ev.parse_lines(message_lines(distinct_messages(messages)), "line")
 
 
-def events_of_messages(messages: DataFrame) -> DataFrame:
-    """Typed events of the accepted lines with their message coordinates and arrival."""
-    return ev.accepted_events(parsed_message_lines(messages), LINE_COLUMNS)
+def events_of_messages(messages: DataFrame, keep: tuple[str, ...] = LINE_COLUMNS,
+                       fields: tuple[str, ...] = ev.EVENT_FIELDS) -> DataFrame:
+    """Typed events of the accepted lines: ``keep`` columns (message coordinates, line
+    index, arrival) and the event ``fields`` a job needs."""
+    return ev.accepted_events(parsed_message_lines(messages), keep, fields)
 
 
 def message_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,8 +65,10 @@ def message_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_settling(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.minute_settling(message_events(spark, folder))
+    events = events_of_messages(read_table(spark, folder, LOG_MESSAGES), ("msg_ts",), ("ts",))
+    return reports.minute_settling(events)
 
 
 def approx_distinct_clients_per_minute(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.approx_distinct_per_minute(message_events(spark, folder))
+    events = events_of_messages(read_table(spark, folder, LOG_MESSAGES), (), ("ip", "ts"))
+    return reports.approx_distinct_per_minute(events)

@@ -36,7 +36,7 @@ def dedupe_messages(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
 def batch_events(batch: DataFrame) -> DataFrame:
     """Accepted events of one batch of messages, with the arrival time of their message."""
     parsed = ev.parse_lines(message_lines(batch), "line")
-    return ev.accepted_events(parsed, ("msg_ts",)).select("msg_ts", "ip", "ts", "status_code")
+    return ev.accepted_events(parsed, ("msg_ts",), ("ip", "ts", "status_code"))
 
 
 def _count(df: DataFrame, *cols) -> DataFrame:
