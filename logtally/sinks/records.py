@@ -1,4 +1,4 @@
-"""Text records, one per line, in the ``Name(field,field)`` layout of the original reports."""
+"""Text records, one per line, in the ``Name(field,field)`` layout, such as ``StatusCount(200,385)``."""
 
 from __future__ import annotations
 
