@@ -109,12 +109,6 @@ def error_rates_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return reports.error_rates_per_minute(file_events(spark, folder, (), ("ts", "status_code")))
 
 
-def batch_reports(events: DataFrame, located: DataFrame) -> DataFrame:
-    return reports.combined_reports(reports.status_counts(events),
-                                    reports.minute_counts(events),
-                                    reports.location_counts(located))
-
-
 def run_log_reports(spark: SparkSession, lines: DataFrame, range_table: DataFrame,
                     output: str) -> DataFrame:
     """Parse the lines once, count per status, minute and location, and write the three

@@ -61,10 +61,3 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job ``name`` under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the shared folder and return it."""
-    folder = shared_dir(spark) + "/rdd-checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder

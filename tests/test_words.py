@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from logtally.operators import words as wd
 from logtally.plans import corpus
