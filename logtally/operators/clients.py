@@ -21,7 +21,6 @@ by Spark between micro-batches) and the replay over stored data (one group per a
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
