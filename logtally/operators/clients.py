@@ -24,6 +24,7 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
@@ -173,15 +174,20 @@ def update_state_stream(rule: Expiry):
                                 "expires_us": [0], "live": [False]})
             return
         # Reduce chunk by chunk, so memory is bounded by the batches, not the events.
-        per_batch = None
+        per_batch: dict[int, list[int]] = {}
         for pdf in pdfs:
-            part = pdf.groupby("batch_us").agg(h=("ts_us", "size"), m_us=("ts_us", "max"))
-            per_batch = part if per_batch is None else (
-                pd.concat([per_batch, part]).groupby(level=0).agg(h=("h", "sum"), m_us=("m_us", "max")))
-        per_batch = per_batch.reset_index().sort_values("batch_us")
+            b = pdf["batch_us"].to_numpy()
+            t = pdf["ts_us"].to_numpy()
+            order = np.argsort(b, kind="stable")
+            b, t = b[order], t[order]
+            ends, starts, sizes = np.unique(b, return_index=True, return_counts=True)
+            latest = np.maximum.reduceat(t, starts)
+            for e, n, m in zip(ends.tolist(), sizes.tolist(), latest.tolist()):
+                acc = per_batch.get(e)
+                per_batch[e] = [n, m] if acc is None else [acc[0] + n, max(acc[1], m)]
+        batches = [(e, hm[0], hm[1]) for e, hm in sorted(per_batch.items())]
         prior = tuple(int(v) for v in state.get) if state.exists else None
-        s = fold(prior, zip(per_batch["batch_us"].tolist(), per_batch["h"].tolist(),
-                            per_batch["m_us"].tolist()), rule)
+        s = fold(prior, batches, rule)
         if s is None:
             if state.exists:
                 state.remove()
