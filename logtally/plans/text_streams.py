@@ -17,12 +17,18 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, TEXT_LINES).select("value", "arrival_ts")
 
 
+def _spread(spark: SparkSession) -> int:
+    """Tasks to spread a replayed table over: the cluster's cores."""
+    return spark.sparkContext.defaultParallelism
+
+
 def live_word_count(spark: SparkSession, folder: str, batch_seconds: int = 5) -> DataFrame:
     """Normalised words per fixed batch of arrival time, each batch counted on its own."""
     root = job_dir(spark, "live_word_count")
     report = sw.batch_word_report(batch_seconds)
     q, _ = sw.start_line_word_counts(_lines(spark, folder), report, root + "/tables",
-                                     root + "/checkpoint", trigger=REPLAY)
+                                     root + "/checkpoint", trigger=REPLAY,
+                                     spread_to=_spread(spark))
     run_to_end(q)
     t = counter_tables(spark, root + "/tables", [report])[report.name]
     return t.totals().select("batch_end", "word", F.col("total_count").alias("count"))
@@ -35,7 +41,8 @@ def socket_windowed_word_count(spark: SparkSession, folder: str, window_seconds:
     root = job_dir(spark, "socket_windowed_word_count")
     report = sw.window_word_report(window_seconds, slide_seconds)
     q, _ = sw.start_line_word_counts(_lines(spark, folder), report, root + "/tables",
-                                     root + "/checkpoint", trigger=REPLAY)
+                                     root + "/checkpoint", trigger=REPLAY,
+                                     spread_to=_spread(spark))
     run_to_end(q)
     counts = counter_tables(spark, root + "/tables", [report])[report.name].totals()
     return wd.keep_departed(counts.withColumnRenamed("total_count", "count"), ["word"], slide_seconds)
@@ -59,7 +66,8 @@ def approx_distinct_words_per_window(spark: SparkSession, folder: str, window_se
     root = job_dir(spark, "approx_distinct_words_per_window")
     report = sw.window_distinct_report(window_seconds, slide_seconds)
     q, _ = sw.start_line_word_counts(_lines(spark, folder), report, root + "/tables",
-                                     root + "/checkpoint", trigger=REPLAY)
+                                     root + "/checkpoint", trigger=REPLAY,
+                                     spread_to=_spread(spark))
     run_to_end(q)
     t = counter_tables(spark, root + "/tables", [report])[report.name]
     return t.estimates().select("window_end", F.col("total_count").alias("words"), "distinct_est")
@@ -73,7 +81,8 @@ def recoverable_token_count(spark: SparkSession, folder: str, batch_seconds: int
     root = job_dir(spark, "recoverable_token_count")
     report = sw.batch_token_report(batch_seconds)
     q, stream_id = sw.start_token_counts(_lines(spark, folder), report, root + "/journal",
-                                         root + "/checkpoint", split_on="space", trigger=REPLAY)
+                                         root + "/checkpoint", split_on="space", trigger=REPLAY,
+                                         spread_to=_spread(spark))
     run_to_end(q)
     t = counter_tables(spark, root + "/journal", [report])[report.name]
     return t.totals(stream_id).select("batch_end", "token", F.col("total_count").alias("count"))

@@ -37,7 +37,8 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
                    reports: Sequence[Report], root: str, checkpoint: str,
                    handler: BatchHandler | None = None,
                    trigger: Mapping[str, object] | None = None,
-                   query_name: str | None = None) -> tuple[StreamingQuery, str]:
+                   query_name: str | None = None,
+                   spread_to: int | None = None) -> tuple[StreamingQuery, str]:
     """Start a streaming query that adds each batch's counts to the report table ``root``.
 
     ``prepare`` turns the stream into the rows the reports count (parsing, splitting);
@@ -45,7 +46,9 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
     than once per micro-batch, and each batch's rows are cached while the reports are
     computed. The report table is created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
     (default: a micro-batch as soon as the previous one ends). Returns the query and the
-    stream's identity, under which its batches are stored.
+    stream's identity, under which its batches are stored. ``spread_to`` spreads each
+    batch over that many tasks before ``prepare``, for sources with few partitions (a
+    replayed file); a topic brings its own partitions and needs no spreading.
     """
     spark = stream.sparkSession
     table = report_table(spark, root, reports).create()
@@ -62,7 +65,8 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
         finally:
             rows.unpersist()
 
-    writer = prepare(stream).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    source = stream.repartition(spread_to) if spread_to else stream
+    writer = prepare(source).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:

@@ -67,9 +67,11 @@ def line_words(stop_words: Iterable[str] = DEFAULT_STOP_WORDS, time_col: str = "
 def start_line_word_counts(lines: DataFrame, report: Report, root: str, checkpoint: str,
                            handler: BatchHandler | None = None,
                            trigger: Mapping[str, object] | None = None,
-                           stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> tuple[StreamingQuery, str]:
+                           stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
+                           spread_to: int | None = None) -> tuple[StreamingQuery, str]:
     """Count the normalised words of a line stream (``value, arrival_ts``) with ``report``."""
-    return start_counting(lines, line_words(stop_words), [report], root, checkpoint, handler, trigger)
+    return start_counting(lines, line_words(stop_words), [report], root, checkpoint, handler, trigger,
+                          spread_to=spread_to)
 
 
 def start_message_word_counts(messages: DataFrame, report: Report, root: str, checkpoint: str,
@@ -90,11 +92,11 @@ def start_message_word_counts(messages: DataFrame, report: Report, root: str, ch
 def start_token_counts(lines: DataFrame, report: Report, root: str, checkpoint: str,
                        split_on: str, handler: BatchHandler | None = None,
                        trigger: Mapping[str, object] | None = None,
-                       time_col: str = "arrival_ts") -> tuple[StreamingQuery, str]:
+                       time_col: str = "arrival_ts", spread_to: int | None = None) -> tuple[StreamingQuery, str]:
     """Count raw tokens of a line stream (``value`` text and ``time_col``)."""
     def prepare(batch: DataFrame) -> DataFrame:
         return wd.tokens(batch, "value", keep=[time_col], split_on=split_on)
-    return start_counting(lines, prepare, [report], root, checkpoint, handler, trigger)
+    return start_counting(lines, prepare, [report], root, checkpoint, handler, trigger, spread_to=spread_to)
 
 
 def shard_lines(records: DataFrame, delay: str = "1 hour") -> DataFrame:
