@@ -165,14 +165,20 @@ def minute_settling(message_events: DataFrame, late_after_seconds: int = 60) ->
                  F.count(F.when(late, 1)).alias("late_hits")))
 
 
-def approx_distinct_per_minute(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+# Relative standard deviation of the distinct-address estimates: 2% keeps about 99% of
+# estimates within 5% of the truth and all within 15%, with a quarter of the sketch
+# memory of 1%.
+DISTINCT_RSD = 0.02
+
+
+def approx_distinct_per_minute(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact hits and a HyperLogLog++ estimate of distinct addresses per event minute."""
     return (with_minute(events).groupBy("epoch_minute")
             .agg(F.count(F.lit(1)).alias("hits"),
                  F.approx_count_distinct("ip", rsd).alias("clients_est")))
 
 
-def approx_visitors_per_location(located: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_visitors_per_location(located: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Exact hits and a HyperLogLog++ estimate of distinct addresses per location."""
     return (located.groupBy("country", "city")
             .agg(F.count(F.lit(1)).alias("hits"),
