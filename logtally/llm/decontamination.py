@@ -19,13 +19,13 @@ from pyspark.sql import DataFrame, functions as F
 from logtally.llm.tables import stored
 from logtally.llm.word_hashes import LETTERS_ONLY, slices, text_bytes, word_hashes
 
-FEATURES = 1 << 16
+FEATURES = 1 << 14
 STEP = 16
 ITEMS_PER_BLOCK = 4096
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(48)).astype(np.int64)
+    return (hashes >> np.uint64(50)).astype(np.int64)
 
 
 def _pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def _passages(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
         return np.zeros((0, values.shape[1]), values.dtype), row, first
     sums = np.add.reduceat(values, first, axis=0)
     follows = np.concatenate([row[1:] == row[:-1], [False]])
-    sums[:-1][follows[:-1]] += np.add.reduceat(values, first, axis=0)[1:][follows[:-1]]
+    sums[:-1] += sums[1:] * follows[:-1, None]
     return sums, row, first
 
 
@@ -56,7 +56,7 @@ class LatentSpace:
         self.idf, self.words = idf, (vectors * idf[:, None]).astype(np.float32)
 
     @classmethod
-    def fit(cls, passages: DataFrame, rank: int = 96, rounds: int = 2, seed: int = 3) -> LatentSpace:
+    def fit(cls, passages: DataFrame, rank: int = 64, rounds: int = 2, seed: int = 3) -> LatentSpace:
         """Decompose ``passages`` (text, weight) by randomised subspace iteration.
 
         Each round multiplies the current vectors by A'A in one pass: every partition sends
@@ -140,17 +140,14 @@ def covers(item: np.ndarray, text: np.ndarray, share: float, answer: int) -> flo
 
 def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: float, share: float, answer: int):
     queries = np.stack([space.words[_features(words)].sum(axis=0) for _, words in items])
-    lengths = np.array([np.sqrt(_square(space.idf, words)) for _, words in items])
-    queries = (queries / lengths[:, None]).T.astype(np.float32)
+    queries = (queries / np.maximum(np.linalg.norm(queries, axis=1), 1e-9)[:, None]).T.astype(np.float32)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf_squares = (space.idf ** 2)[:, None].astype(np.float32)
         for batch in slices(batches):
             hashes, at = word_hashes(*text_bytes(batch.column(1)), LETTERS_ONLY)
             features = _features(hashes)
             latent, row, first = _passages(space.words[features], at)
-            squares, _, _ = _passages(idf_squares[features], at)
-            close = latent @ queries >= cosine * np.sqrt(squares)
+            close = latent @ queries >= cosine * np.linalg.norm(latent, axis=1)[:, None]
             found: dict[tuple[int, int], float] = {}
             for passage, item in zip(*np.nonzero(close)):
                 words = items[item][1]
@@ -167,11 +164,7 @@ def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: flo
     return run
 
 
-def _square(idf: np.ndarray, words: np.ndarray) -> float:
-    return float((idf[_features(words)] ** 2).sum())
-
-
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.4, share: float = 0.8,
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7, share: float = 0.8,
                     answer: int = 5, least_words: int = 8, sample: int = 20_000) -> DataFrame:
     """Pairs (doc_id, item_id, coverage) where a document holds a benchmark item or a paraphrase.
 
