@@ -9,23 +9,26 @@ Large groups cost no more per document than small ones. Documents with equal set
 class. Within a band's bucket every class is compared with one pivot, the class that meets
 most others, which joins most of a group in one step. Only classes left in different
 groups are then compared with each other, and only where their distances to the pivot
-allow a link (the Jaccard distance obeys the triangle inequality).
+allow a link (the Jaccard distance obeys the triangle inequality) and where a sketch of
+their signatures does not rule it out.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from logtally.llm.tables import connected_components, stored
 from logtally.llm.word_hashes import BASE, mix, shingle_sets, slices, text_bytes
 
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
+PLANES = 4
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -65,6 +68,21 @@ def super_minhash(hashes: np.ndarray, offsets: np.ndarray, slots: int = SLOTS) -
     return signature
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """The lowest ``PLANES`` bits of every signature value, as two bigints per bit."""
+    bits = np.zeros((len(signature), PLANES, 128), np.uint8)
+    for plane in range(PLANES):
+        bits[:, plane, :signature.shape[1]] = (signature >> np.uint64(plane)) & np.uint64(1)
+    return np.packbits(bits, axis=2).reshape(-1).view(np.int64)
+
+
+def unlike_slots(a: str, b: str) -> Column:
+    """How many signature values differ for certain, from the sketches in columns ``a`` and ``b``."""
+    halves = [" | ".join(f"({a}[{2 * plane + half}] ^ {b}[{2 * plane + half}])" for plane in range(PLANES))
+              for half in (0, 1)]
+    return F.expr(" + ".join(f"bit_count({half})" for half in halves))
+
+
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.array([pow(BASE, 2 * i + 3, 1 << 64) for i in range(ROWS)], np.uint64)
@@ -76,8 +94,10 @@ def _signatures(words: int):
             digests = [hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest() for a, b in zip(at[:-1], at[1:])]
             bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32),
                                              keys.reshape(-1).view(np.int64))
-            yield pa.record_batch([batch.column(0), pa.array(np.diff(at)), pa.array(digests, pa.binary()), bands],
-                                  names=["doc_id", "n_shingles", "digest", "bands"])
+            packed = pa.ListArray.from_arrays(np.arange(0, 2 * PLANES * len(signature) + 1, 2 * PLANES, dtype=np.int32),
+                                              sketches(signature))
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(at)), pa.array(digests, pa.binary()), bands, packed],
+                                  names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
     return run
 
 
@@ -116,7 +136,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signatures(words),
-                                     "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"),
+                                     "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, "
+                                     "sketch array<bigint>"),
                     "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
@@ -143,16 +164,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     placed = (buckets.join(unsettled, "band").join(distance, ["id", "pivot"], "left")
               .join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "id", "n", F.coalesce("distance", F.lit(0.0)).alias("distance"),
-                      F.coalesce("component_id", "id").alias("component")))
+                      F.coalesce("component_id", "id").alias("component"))
+              .join(first.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"]), "id"))
     placed = stored(placed, "placed")
+    # Values that differ at the least similarity, and four and a half standard deviations more.
+    expected = (100 - percent) / 100 * (1 - 2 ** -PLANES)
+    most_unlike = SLOTS * expected + 4.5 * math.sqrt(SLOTS * expected * (1 - expected))
     reach = (100 - percent) / 100 + 1e-9
     far = placed.where(F.col("distance") > reach).select(
         "band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a"),
-        F.col("component").alias("c_a"))
+        F.col("component").alias("c_a"), F.col("sketch").alias("sketch_a"))
     rest = far.join(placed, "band").where(
         (F.col("c_a") != F.col("component")) & ((F.col("distance") <= reach) | (F.col("a") < F.col("id")))
         & (F.abs(F.col("d_a") - F.col("distance")) <= reach)
         & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & (F.col("distance") > 0)
+        & (unlike_slots("sketch", "sketch_a") <= most_unlike)
     ).select("a", F.col("id").alias("b")).distinct()
     more = stored(_compare(rest, texts, words).where(linked), "compared")
     if not more.isEmpty():
