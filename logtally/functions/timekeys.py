@@ -22,8 +22,3 @@ def batch_end(ts: Column, seconds: int) -> Column:
     step = seconds * MICROS_PER_SECOND
     us = F.unix_micros(ts)
     return F.timestamp_micros(us - F.pmod(us, F.lit(step)) + F.lit(step))
-
-
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Exact difference in microseconds between two timestamps."""
-    return F.unix_micros(later) - F.unix_micros(earlier)

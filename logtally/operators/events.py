@@ -7,14 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 
 from logtally.functions.access_log import EVENT_FIELDS, with_parsed_log
-from logtally.operators.partitions import spread
 
 PARSED = "_event"
 
 
 def parse_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """Add the parsed event struct (NULL for a rejected line) to every line."""
-    return with_parsed_log(spread(lines), line_col, PARSED)
+    return with_parsed_log(lines, line_col, PARSED)
 
 
 def _rows_where(parsed: DataFrame, row: F.Column) -> DataFrame:

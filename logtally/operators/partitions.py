@@ -11,7 +11,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     Input made of a few large splits would otherwise parse in a few tasks. Tables read
     as many splits, the usual case at scale, are returned as they are, with no shuffle.
-    Only for batch DataFrames; a stream is returned unchanged.
+    Call it on a table as read: behind a shuffle, asking for the number of partitions would
+    run that shuffle. Only for batch DataFrames; a stream is returned unchanged.
     """
     if df.isStreaming:
         return df

@@ -194,3 +194,75 @@ def error_rates_per_minute(events: DataFrame) -> DataFrame:
                  F.count(F.when((code >= 400) & (code < 500), 1)).alias("client_errors"),
                  F.count(F.when((code >= 500) & (code < 600), 1)).alias("server_errors"))
             .withColumn("error_share", (F.col("client_errors") + F.col("server_errors")) / F.col("hits")))
+
+
+def visitor_sessions(events: DataFrame, idle_seconds: int) -> DataFrame:
+    """Visits of each ``ip``: start, end, hits, bytes, and the paths of the first and last hit.
+
+    A visit ends when no hit follows within ``idle_seconds``. Hits of one instant are ordered
+    by file name and line. They are reduced per address and instant before an address's
+    history is ordered, so a crawler's history is bounded by the time span, not its hits.
+    """
+    place = F.struct("file_name", "line_no", "path")
+    moments = events.groupBy("ip", "ts").agg(
+        F.count(F.lit(1)).alias("hits"), F.sum(F.col("response_size").cast("decimal(28,0)")).alias("bytes"),
+        F.min(place)["path"].alias("entry_path"), F.max(place)["path"].alias("exit_path"))
+    history = Window.partitionBy("ip").orderBy("ts")
+    idle = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(history))
+    visits = (moments.withColumn("opens", F.coalesce((idle > idle_seconds * 1_000_000).cast("int"), F.lit(0)))
+              .withColumn("visit", F.sum("opens").over(history)))
+    return (visits.groupBy("ip", "visit")
+            .agg(F.min("ts").alias("started"), F.max("ts").alias("ended"), F.sum("hits").alias("hits"),
+                 F.coalesce(F.sum("bytes"), F.lit(0)).cast("decimal(38,0)").alias("bytes"),
+                 F.min_by("entry_path", "ts").alias("entry_path"), F.max_by("exit_path", "ts").alias("exit_path"))
+            .drop("visit"))
+
+
+#: Shares of the events, per thousand, whose largest lag is reported.
+LAG_SHARES = {"p50_lag_us": 500, "p90_lag_us": 900, "p99_lag_us": 990, "p999_lag_us": 999}
+
+
+def message_lag(events: DataFrame) -> DataFrame:
+    """Exact quantiles of ``msg_ts - ts`` in microseconds per topic and partition.
+
+    Lags are first counted by whole second, which tells the second each quantile lies in;
+    only those seconds are then counted by microsecond. No partition's lags are gathered.
+    """
+    key = ["topic", "partition_id"]
+    lags = events.select(*key, (F.unix_micros("msg_ts") - F.unix_micros("ts")).alias("lag")) \
+        .withColumn("second", F.floor(F.col("lag") / 1_000_000))
+    seconds = lags.groupBy(*key, "second").agg(F.count(F.lit(1)).alias("n"), F.min("lag").alias("least"),
+                                               F.max("lag").alias("most"))
+    totals = seconds.groupBy(*key).agg(F.sum("n").alias("events"), F.min("least").alias("min_lag_us"),
+                                       F.max("most").alias("max_lag_us"))
+    by_second = Window.partitionBy(*key).orderBy("second")
+    shares = F.explode(F.create_map(*[F.lit(x) for pair in LAG_SHARES.items() for x in pair])).alias("name", "share")
+    wanted = (seconds.withColumn("upto", F.sum("n").over(by_second)).join(totals.select(*key, "events"), key)
+              .select("*", shares).withColumn("need", F.expr("(events * share + 999) div 1000"))
+              .where((F.col("upto") >= F.col("need")) & (F.col("upto") - F.col("n") < F.col("need")))
+              .select(*key, "second", "name", (F.col("need") - F.col("upto") + F.col("n")).alias("rank")))
+    within = Window.partitionBy(*key, "second").orderBy("lag")
+    fine = (lags.join(wanted.select(*key, "second").distinct(), [*key, "second"], "left_semi")
+            .groupBy(*key, "second", "lag").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", F.sum("n").over(within)))
+    found = (fine.join(wanted, [*key, "second"])
+             .where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank")))
+             .groupBy(*key).agg(*[F.max(F.when(F.col("name") == n, F.col("lag"))).alias(n) for n in LAG_SHARES]))
+    return totals.join(found, key).select(*key, "events", "min_lag_us", *LAG_SHARES, "max_lag_us")
+
+
+def shard_load(records: DataFrame) -> DataFrame:
+    """Per shard: records, bytes, their peaks within one second, and the key with the most bytes.
+
+    One record per shard and sequence number; they are reduced per second and key first.
+    """
+    parts = (records.dropDuplicates(["shard_id", "seq_no"])
+             .groupBy("shard_id", "partition_key", F.date_trunc("second", "arrival_ts").alias("second"))
+             .agg(F.count(F.lit(1)).alias("records"), F.sum(F.length("data")).cast("bigint").alias("bytes")))
+    peaks = (parts.groupBy("shard_id", "second").agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"))
+             .groupBy("shard_id").agg(F.sum("records").alias("records"), F.sum("bytes").alias("bytes"),
+                                      F.max("records").alias("peak_records"), F.max("bytes").alias("peak_bytes")))
+    keys = (parts.groupBy("shard_id", "partition_key").agg(F.sum("records").alias("n"), F.sum("bytes").alias("size"))
+            .groupBy("shard_id").agg(F.min(F.struct((-F.col("size")).alias("less"), "partition_key", "n")).alias("hot")))
+    return peaks.join(keys, "shard_id").select(
+        "shard_id", "records", "bytes", "peak_records", "peak_bytes", F.col("hot.partition_key").alias("hot_key"),
+        F.col("hot.n").alias("hot_key_records"), (-F.col("hot.less")).alias("hot_key_bytes"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtally.operators import events as ev, geo, reports
+from logtally.operators.partitions import spread
 from logtally.session import job_dir
 from logtally.sinks.records import write_report_records
 from logtally.sources.tables import GEO_BLOCKS, GEO_PLACES, LOG_FILES, read_table
@@ -15,7 +16,7 @@ FILE_KEY = ("file_name", "line_no")
 def parsed_files(spark: SparkSession, folder: str, columns: tuple[str, ...] = ("file_name", "line_no", "value")
                  ) -> DataFrame:
     """Every stored log line with its parsed event (NULL when rejected)."""
-    return ev.parse_lines(read_table(spark, folder, LOG_FILES).select(*columns))
+    return ev.parse_lines(spread(read_table(spark, folder, LOG_FILES).select(*columns)))
 
 
 def file_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = FILE_KEY,
@@ -109,6 +110,12 @@ def error_rates_per_minute(spark: SparkSession, folder: str) -> DataFrame:
     return reports.error_rates_per_minute(file_events(spark, folder, (), ("ts", "status_code")))
 
 
+def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each address's visits, a visit ending when it is idle for more than 30 minutes."""
+    events = file_events(spark, folder, FILE_KEY, ("ip", "ts", "path", "response_size"))
+    return reports.visitor_sessions(events, idle_seconds=1800)
+
+
 def run_log_reports(spark: SparkSession, lines: DataFrame, range_table: DataFrame,
                     output: str) -> DataFrame:
     """Parse the lines once, count per status, minute and location, and write the three
@@ -120,7 +127,7 @@ def run_log_reports(spark: SparkSession, lines: DataFrame, range_table: DataFram
     cut at a durable point (an executor lost later does not re-parse the input).
     """
     staged = f"{output.rstrip('/')}/_events"
-    events = ev.accepted_events(ev.parse_lines(lines), (), REPORT_FIELDS)
+    events = ev.accepted_events(ev.parse_lines(spread(lines)), (), REPORT_FIELDS)
     events.write.mode("overwrite").parquet(staged)
     events = spark.read.parquet(staged)
     combined = reports.report_counts(geo.locate(events, range_table, how="left"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtally.operators import events as ev, reports
 from logtally.operators.messages import MESSAGE_KEY, distinct_messages, message_lines
 from logtally.session import job_dir
-from logtally.sources.tables import LOG_MESSAGES, read_table
+from logtally.sources.tables import LOG_MESSAGES, SHARD_RECORDS, read_table
 
 LINE_KEY = MESSAGE_KEY + ("line_index",)
 LINE_COLUMNS = LINE_KEY + ("msg_ts",)
@@ -64,6 +64,19 @@ def message_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return duplicate_delivery(read_table(spark, folder, LOG_MESSAGES))
 
 
+def message_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """How far events lag behind their arrival, per topic and partition."""
+    out = job_dir(spark, "message_lag") + "/events"
+    events_of_messages(read_table(spark, folder, LOG_MESSAGES), ("topic", "partition_id", "msg_ts"), ("ts",)) \
+        .write.parquet(out)
+    return reports.message_lag(spark.read.parquet(out))
+
+
+def shard_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How evenly the sharded stream's records are spread."""
+    return reports.shard_load(read_table(spark, folder, SHARD_RECORDS))
+
+
 def minute_settling(spark: SparkSession, folder: str) -> DataFrame:
     events = events_of_messages(read_table(spark, folder, LOG_MESSAGES), ("msg_ts",), ("ts",))
     return reports.minute_settling(events)

@@ -20,6 +20,8 @@ def build_session(master: str | None = None, app_name: str = "logtally",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(CHECKPOINT_DIR_KEY, tempfile.mkdtemp(prefix="logtally-"))
     builder = (builder
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
@@ -42,20 +44,13 @@ def build_session(master: str | None = None, app_name: str = "logtally",
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and job state.
 
-    It is read from ``spark.checkpoint.dir``. When that is unset and the session runs
-    in local mode (tests, a laptop), a fresh local folder is made and recorded in the
-    session; on a cluster an unset value is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    It is read from ``spark.checkpoint.dir``, which must be set when the session is built;
+    ``build_session`` sets it to a fresh local folder for local masters.
     """
     value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if value:
-        return value.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not value:
         raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder every executor can reach")
-    value = tempfile.mkdtemp(prefix="logtally-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, value)
-    return value
+    return value.rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:

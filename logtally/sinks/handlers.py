@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 BatchHandler = Callable[[datetime, int, Mapping[str, DataFrame]], None]
 
 
-def print_batch(limit: int = 10) -> BatchHandler:
-    """A handler that prints up to ``limit`` rows of each report with the batch time."""
+def print_batch(limit: int | None = None) -> BatchHandler:
+    """A handler that prints each report (its first ``limit`` rows, if given) with the batch time."""
     def handle(batch_time: datetime, batch_id: int, results: Mapping[str, DataFrame]) -> None:
         for name, df in results.items():
-            rows = df.limit(limit).collect()
+            rows = df if limit is None else df.limit(limit)
             print(f"-- {name} at {batch_time.isoformat()} (batch {batch_id})")
-            for r in rows:
+            for r in rows.toLocalIterator():
                 print("   ", ", ".join(str(v) for v in r))
     return handle

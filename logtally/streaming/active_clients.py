@@ -12,7 +12,7 @@ from logtally.functions.timekeys import batch_end
 from logtally.operators.clients import (STREAM_OUTPUT_SCHEMA, STREAM_STATE_SCHEMA, Expiry,
                                         update_state_stream)
 from logtally.sinks.counters import stream_identity
-from logtally.streaming.log_reports import DEFAULT_DEDUP_DELAY, batch_events, dedupe_messages
+from logtally.streaming.log_reports import batch_events, dedupe_messages
 
 STATE_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expires_us long, live boolean"
 
@@ -20,17 +20,18 @@ STATE_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expire
 def start_active_clients(messages: DataFrame, table: str, checkpoint: str,
                          batch_seconds: int = 5, ttl_seconds: int = 60, on_stale: str = "drop",
                          show_rows: int = 0, trigger: Mapping[str, object] | None = None,
-                         dedup_delay: str = DEFAULT_DEDUP_DELAY) -> tuple[StreamingQuery, str]:
+                         late_by: str = "1 hour") -> tuple[StreamingQuery, str]:
     """Track every address's state through a stream of topic messages.
 
     The messages' access-log events are keyed by address and fixed batch of arrival
     time; Spark keeps each address's state in the checkpoint. Each micro-batch's new
     states (and removals) are written to ``table`` as that batch's partition, so a
     replayed micro-batch overwrites its own output. With ``show_rows``, up to that many
-    rows of each micro-batch's updates are printed.
+    rows of each micro-batch's updates are printed. Expiry needs a clock: it follows the
+    newest arrival less ``late_by``, and events behind it no longer count.
     """
     rule = Expiry.of(batch_seconds, ttl_seconds, on_stale)
-    events = batch_events(dedupe_messages(messages, dedup_delay))
+    events = batch_events(dedupe_messages(messages).withWatermark("msg_ts", late_by))
     rows = events.select("ip", F.unix_micros(batch_end(F.col("msg_ts"), batch_seconds)).alias("batch_us"),
                          F.unix_micros("ts").alias("ts_us"), "msg_ts")
     states = rows.groupBy("ip").applyInPandasWithState(

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators import events as ev
 from logtally.operators.messages import MESSAGE_KEY, message_lines
 from logtally.sinks.counters import stream_identity
-from logtally.streaming.log_reports import DEFAULT_DEDUP_DELAY, dedupe_messages
+from logtally.streaming.log_reports import dedupe_messages
 
 LINE_COLUMNS = MESSAGE_KEY + ("line_index", "msg_ts")
 EVENT_SCHEMA = ("topic string, partition_id int, msg_offset bigint, line_index int, msg_ts timestamp, "
@@ -21,8 +21,7 @@ REJECT_SCHEMA = ("topic string, partition_id int, msg_offset bigint, line_index
 
 
 def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table: str,
-                       checkpoint: str, trigger: Mapping[str, object] | None = None,
-                       dedup_delay: str = DEFAULT_DEDUP_DELAY) -> tuple[StreamingQuery, str]:
+                       checkpoint: str, trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
     """Append each batch's accepted lines to ``events_table`` and rejected lines to
     ``quarantine_table``.
 
@@ -44,7 +43,7 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
         finally:
             parsed.unpersist()
 
-    parsed_stream = ev.parse_lines(message_lines(dedupe_messages(messages, dedup_delay)), "line")
+    parsed_stream = ev.parse_lines(message_lines(dedupe_messages(messages)), "line")
     writer = parsed_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

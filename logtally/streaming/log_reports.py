@@ -20,17 +20,13 @@ from logtally.operators.messages import MESSAGE_KEY, message_lines
 from logtally.sinks.handlers import BatchHandler
 from logtally.streaming.runner import Report, start_counting
 
-# Default re-read horizon: copies of a message further apart in arrival time than this
-# are no longer recognised as copies.
-DEFAULT_DEDUP_DELAY = "1 hour"
 
+def dedupe_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
+    """One row per message key, however far apart and in whatever order the copies arrive.
 
-def dedupe_messages(messages: DataFrame, delay: str = DEFAULT_DEDUP_DELAY,
-                    time_col: str = "msg_ts", key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
-    """One row per message key on a stream, with state bounded by a watermark on arrival."""
-    if not messages.isStreaming:
-        return messages.dropDuplicates(list(key))
-    return messages.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(key))
+    On a stream the keys seen are kept in the state store for as long as the stream lives,
+    and no message is dropped for being late."""
+    return messages.dropDuplicates(list(key))
 
 
 def batch_events(batch: DataFrame) -> DataFrame:
@@ -127,11 +123,10 @@ def total_reports(ranges: DataFrame | None,
 
 def start_log_reports(messages: DataFrame, reports: Sequence[Report], root: str, checkpoint: str,
                       handler: BatchHandler | None = None,
-                      trigger: Mapping[str, object] | None = None,
-                      dedup_delay: str = DEFAULT_DEDUP_DELAY) -> tuple[StreamingQuery, str]:
+                      trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
     """Start the streaming log reports over a stream of topic messages.
 
     Copies of a message (same topic, partition and offset) count once; each batch is
     parsed once for all ``reports``; counts go to counter tables under ``root``."""
-    return start_counting(dedupe_messages(messages, dedup_delay), batch_events, reports,
+    return start_counting(dedupe_messages(messages), batch_events, reports,
                           root, checkpoint, handler, trigger)

@@ -6,15 +6,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logtally.sinks.counters import ReportTable, stream_identity
 from logtally.sinks.handlers import BatchHandler
 
-# How long a finite replay may run before it is treated as stuck.
-DEFAULT_REPLAY_TIMEOUT_SECONDS = 3600
-
 
 @dataclass
 class Report:
@@ -44,7 +41,9 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
     ``prepare`` turns the stream into the rows the reports count (parsing, splitting);
     it is applied to the stream itself, so its plan is built once for the query rather
     than once per micro-batch, and each batch's rows are cached while the reports are
-    computed. The report table is created when absent. ``trigger`` is passed to ``DataStreamWriter.trigger``
+    computed. The report table is created when absent. ``handler`` gets, for every key a
+    micro-batch adds to, the stream's total after adding it, so a batch or window spread
+    over several micro-batches is reported whole in the end. ``trigger`` is passed to ``DataStreamWriter.trigger``
     (default: a micro-batch as soon as the previous one ends). Returns the query and the
     stream's identity, under which its batches are stored. ``spread_to`` spreads each
     batch over that many tasks before ``prepare``, for sources with few partitions (a
@@ -58,10 +57,10 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
         rows = batch.persist()
         try:
             results = {r.name: r.compute(rows) for r in reports}
+            table.add(results, stream_id, batch_id)
             if handler is not None:
                 handler(datetime.now(timezone.utc), batch_id,
-                        {r.name: results[r.name].drop("sketch").orderBy(*r.sort) for r in reports})
-            table.add(results, stream_id, batch_id)
+                        {r.name: _changed_totals(table, r, stream_id, batch_id) for r in reports})
         finally:
             rows.unpersist()
 
@@ -74,11 +73,18 @@ def start_counting(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame],
     return writer.start(), stream_id
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = DEFAULT_REPLAY_TIMEOUT_SECONDS) -> None:
-    """Wait for a finite (``availableNow``) query to finish; fail if it errs or hangs."""
-    if not query.awaitTermination(timeout_seconds):
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_seconds}s")
+def _changed_totals(table: ReportTable, report: Report, stream_id: str, batch_id: int) -> DataFrame:
+    """The stream's totals of the keys that batch ``batch_id`` holds, sorted."""
+    keys = list(report.keys)
+    deltas = table.deltas(report.name, stream_id)
+    changed = F.max((F.col("batch_id") == batch_id).cast("int"))
+    return (deltas.groupBy(*keys).agg(F.sum("total_count").cast("bigint").alias("total_count"), changed.alias("changed"))
+            .where("changed = 1").drop("changed").orderBy(*report.sort))
+
+
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for a finite (``availableNow``) query to finish, however long it takes; fail if it errs."""
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 

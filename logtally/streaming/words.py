@@ -99,8 +99,8 @@ def start_token_counts(lines: DataFrame, report: Report, root: str, checkpoint:
     return start_counting(lines, prepare, [report], root, checkpoint, handler, trigger, spread_to=spread_to)
 
 
-def shard_lines(records: DataFrame, delay: str = "1 hour") -> DataFrame:
+def shard_lines(records: DataFrame) -> DataFrame:
     """Records of a sharded stream as text lines: one record per (shard, sequence number),
     data decoded as UTF-8 (a byte-order mark stays a character)."""
-    deduped = dedupe_messages(records, delay, "arrival_ts", ("shard_id", "seq_no"))
+    deduped = dedupe_messages(records, ("shard_id", "seq_no"))
     return deduped.select(decode_utf8(F.col("data")).alias("value"), "arrival_ts")

@@ -45,13 +45,40 @@ def test_one_batch_of_words_sorted(spark, tmp_path):
     assert seen == [[("a", 1), ("b", 2), ("hello", 2), ("world", 1)]]
 
 
-def message_files(spark, folder, tmp_path, parts=3):
-    """The stored messages cut into ``parts`` files by arrival time, oldest first."""
+def test_callbacks_see_the_whole_window(spark, tmp_path):
+    src, seen = str(tmp_path / "lines"), []
+    for _ in range(2):
+        lines = spark.createDataFrame([("word", T0)], "value string, arrival_ts timestamp")
+        lines.coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(lines.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    root = job_dir(spark, "test-window-callback")
+    q, _ = sw.start_line_word_counts(
+        stream, sw.batch_word_report(5), root + "/t", root + "/c", trigger={"availableNow": True}, stop_words=(),
+        handler=lambda time, batch, results: seen.append(results["batch_words"].first().total_count))
+    run_to_end(q)
+    assert seen == [1, 2]
+
+
+def test_late_messages_count_however_the_stream_is_cut(spark, data_root, tmp_path):
+    folder = str(data_root / "sf0.001")
+    expected = {tuple(r) for r in rp.status_counts(topic_logs.message_events(spark, folder)).collect()}
+    src, schema = message_files(spark, folder, tmp_path, order=(3, 1, 2))
+    root = job_dir(spark, "test-late")
+    reports = lr.total_reports(None, ["status"])
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+    q, _ = lr.start_log_reports(stream, reports, root + "/t", root + "/c", trigger={"availableNow": True})
+    run_to_end(q)
+    assert {tuple(r) for r in counter_tables(spark, root + "/t", reports)["status_totals"].totals().collect()} == expected
+
+
+def message_files(spark, folder, tmp_path, order=(1, 2, 3)):
+    """The stored messages cut into files by arrival time, written in ``order``."""
+    parts = len(order)
     msgs = spark.read.parquet(f"{folder}/log_messages.parquet")
     cut = msgs.withColumn("_p", F.ntile(parts).over(
         __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("msg_ts", "msg_offset")))
     src = tmp_path / f"msgs-{uuid.uuid4().hex[:6]}"
-    for i in range(1, parts + 1):
+    for i in order:
         cut.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(str(src / f"part{i}"))
     return str(src), msgs.schema
 
