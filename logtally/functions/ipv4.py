@@ -9,7 +9,8 @@ _CIDR = r"\A(\d+)\.(\d+)\.(\d+)\.(\d+)/(\d+)\z"
 
 
 def _quad_number(text: Column, pattern: str) -> Column:
-    parts = [F.regexp_extract(text, pattern, i).try_cast("bigint") for i in (1, 2, 3, 4)]
+    pieces = F.split(text, "[./]")
+    parts = [F.get(pieces, F.lit(i)).try_cast("bigint") for i in range(4)]
     ok = text.rlike(pattern)
     for p in parts:
         ok = ok & p.isNotNull() & (p <= 255)

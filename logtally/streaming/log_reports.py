@@ -97,15 +97,24 @@ def total_reports(ranges: DataFrame | None,
                   which: Sequence[str] = ("status", "minute", "location")) -> list[Report]:
     """Running totals per status, minute and location (those in ``which``).
 
-    All three together are counted in one aggregation with grouping sets; each report
-    reads its rows from that one result, which Spark computes once per batch."""
+    All three together are counted in one aggregation with grouping sets; its small result
+    is kept while a batch is stored, and each report reads its rows from it."""
     if ranges is not None and set(which) == {"status", "minute", "location"}:
         prepared = geo.prepare_ranges(ranges)
 
+        held: dict[str, DataFrame] = {}
+
+        def counted(e: DataFrame) -> DataFrame:
+            """The three reports of a batch, counted once; the batch before is released."""
+            if held.get("events") is not e:
+                if held:
+                    held["counts"].unpersist()
+                held.update(events=e, counts=rp.report_counts(geo.locate(e, None, how="left", prepared=prepared)).persist())
+            return held["counts"]
+
         def one(name: str, keys: Sequence[str]):
             def compute(e: DataFrame) -> DataFrame:
-                counts = rp.report_counts(geo.locate(e, None, how="left", prepared=prepared))
-                return counts.where(F.col("report") == name).select(*keys, "total_count")
+                return counted(e).where(F.col("report") == name).select(*keys, "total_count")
             return compute
         return [Report("status_totals", {"status_code": "int"}, one("status", ["status_code"]), ("status_code",)),
                 Report("minute_totals", {"epoch_minute": "bigint"}, one("minute", ["epoch_minute"]), ("epoch_minute",)),
