@@ -105,9 +105,11 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
     while not tree.where("moved").isEmpty():
         above = tree.where("depth > 0").select("channel", F.col("position").alias("up"), F.col("up").alias("top"),
                                                F.col("depth").alias("more"))
-        tree = stored(tree.join(above, ["channel", "up"], "left").select(
+        # Messages already under their conversation's first one are carried over as they are.
+        raised = tree.where("moved").join(above, ["channel", "up"], "left").select(
             "channel", "position", F.coalesce("top", "up").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("top").isNotNull().alias("moved")), "tree")
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("top").isNotNull().alias("moved"))
+        tree = stored(raised.unionByName(tree.where("not moved")), "tree")
     placed = tree.select("channel", "position", F.col("up").alias("conversation"), "depth")
     return links.join(placed, ["channel", "position"], "left").select(
         "channel", "position", "parent", "conversation", F.coalesce("depth", F.lit(0)).alias("depth"), "body")
