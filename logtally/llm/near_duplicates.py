@@ -9,8 +9,8 @@ Large groups cost no more per document than small ones. Documents with equal set
 class. Within a band's bucket every class is compared with one pivot, the class that meets
 most others, which joins most of a group in one step. Only classes left in different
 groups are then compared with each other, and only where their distances to the pivot
-allow a link (the Jaccard distance obeys the triangle inequality) and where a sketch of
-their signatures does not rule it out.
+allow a link (the Jaccard distance obeys the triangle inequality) and where neither a
+sketch of their signatures nor the parity bits of their sets rule it out.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from logtally.llm.word_hashes import BASE, mix, shingle_sets, slices, text_bytes
 BANDS, ROWS = 25, 5
 SLOTS = BANDS * ROWS
 PLANES = 4
+PARITY_WORDS = 8
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -83,6 +84,27 @@ def unlike_slots(a: str, b: str) -> Column:
     return F.expr(" + ".join(f"bit_count({half})" for half in halves))
 
 
+def parity_bits(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Whether an odd number of each set's hashes falls on each of 512 bits, as ``PARITY_WORDS`` bigints a set.
+
+    Two sets differ in at least as many elements as their parity bits differ in places.
+    """
+    bits = np.zeros((len(offsets) - 1) * PARITY_WORDS, np.uint64)
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    word = (hashes >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    np.bitwise_xor.at(bits, owner * PARITY_WORDS + word.astype(np.int64), np.uint64(1) << (hashes & np.uint64(63)))
+    return bits.view(np.int64)
+
+
+def least_difference(a: str, b: str) -> Column:
+    """A number of elements by which two sets differ at least, from the parity bits in columns ``a`` and ``b``."""
+    return F.expr(" + ".join(f"bit_count({a}[{i}] ^ {b}[{i}])" for i in range(PARITY_WORDS)))
+
+
+def _bigint_lists(values: np.ndarray, size: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, size, dtype=np.int32), values)
+
+
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.array([pow(BASE, 2 * i + 3, 1 << 64) for i in range(ROWS)], np.uint64)
@@ -92,12 +114,11 @@ def _signatures(words: int):
             keys = mix((signature.reshape(-1, BANDS, ROWS) * weights).sum(axis=2, dtype=np.uint64)
                        + np.arange(BANDS, dtype=np.uint64))
             digests = [hashlib.blake2b(sets[a:b].tobytes(), digest_size=16).digest() for a, b in zip(at[:-1], at[1:])]
-            bands = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, BANDS, dtype=np.int32),
-                                             keys.reshape(-1).view(np.int64))
-            packed = pa.ListArray.from_arrays(np.arange(0, 2 * PLANES * len(signature) + 1, 2 * PLANES, dtype=np.int32),
-                                              sketches(signature))
-            yield pa.record_batch([batch.column(0), pa.array(np.diff(at)), pa.array(digests, pa.binary()), bands, packed],
-                                  names=["doc_id", "n_shingles", "digest", "bands", "sketch"])
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(at)), pa.array(digests, pa.binary()),
+                                   _bigint_lists(keys.reshape(-1).view(np.int64), BANDS),
+                                   _bigint_lists(sketches(signature), 2 * PLANES),
+                                   _bigint_lists(parity_bits(sets, at), PARITY_WORDS)],
+                                  names=["doc_id", "n_shingles", "digest", "bands", "sketch", "parity"])
     return run
 
 
@@ -137,7 +158,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_signatures(words),
                                      "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, "
-                                     "sketch array<bigint>"),
+                                     "sketch array<bigint>, parity array<bigint>"),
                     "signatures")
     known = signed.where("doc_id is not null and n_shingles > 0")
     classes = stored(known.groupBy("digest").agg(F.min("doc_id").alias("class_id")), "classes")
@@ -165,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
               .join(groups.withColumnRenamed("node", "id"), "id", "left")
               .select("band", "id", "n", F.coalesce("distance", F.lit(0.0)).alias("distance"),
                       F.coalesce("component_id", "id").alias("component"))
-              .join(first.select(F.col("doc_id").alias("id"), "sketch").dropDuplicates(["id"]), "id"))
+              .join(first.select(F.col("doc_id").alias("id"), "sketch", "parity").dropDuplicates(["id"]), "id"))
     placed = stored(placed, "placed")
     # Values that differ at the least similarity, and four and a half standard deviations more.
     expected = (100 - percent) / 100 * (1 - 2 ** -PLANES)
@@ -173,11 +194,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     reach = (100 - percent) / 100 + 1e-9
     far = placed.where(F.col("distance") > reach).select(
         "band", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("distance").alias("d_a"),
-        F.col("component").alias("c_a"), F.col("sketch").alias("sketch_a"))
+        F.col("component").alias("c_a"), F.col("sketch").alias("sketch_a"), F.col("parity").alias("parity_a"))
     rest = far.join(placed, "band").where(
         (F.col("c_a") != F.col("component")) & ((F.col("distance") <= reach) | (F.col("a") < F.col("id")))
         & (F.abs(F.col("d_a") - F.col("distance")) <= reach)
         & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")) & (F.col("distance") > 0)
+        & ((100 + percent) * least_difference("parity", "parity_a") <= (100 - percent) * (F.col("n") + F.col("n_a")))
         & (unlike_slots("sketch", "sketch_a") <= most_unlike)
     ).select("a", F.col("id").alias("b")).distinct()
     more = stored(_compare(rest, texts, words).where(linked), "compared")

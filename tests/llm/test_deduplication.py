@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from logtally.llm.embeddings import near_duplicate_vectors
-from logtally.llm.near_duplicates import near_duplicate_groups, super_minhash
+from logtally.llm.near_duplicates import near_duplicate_groups, parity_bits, super_minhash
 from logtally.llm.repeated_text import LENGTH, remove_repeated_text
 
 SCHEMA = "doc_id bigint, text string, lang string, component_id string, band string, digest string"
@@ -71,6 +71,16 @@ def test_document_groups_equal_brute_force(spark, words, percent):
     assert all(r["kept"] == (i == expected[i]) for i, r in found.items())
 
 
+def test_parity_bits_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    for size, changed in ((0, 5), (30, 4), (150, 60), (3000, 900)):
+        common, a, b = (draw.integers(0, 1 << 63, n, np.uint64) for n in (size, changed, changed + 1))
+        one, other = parity_bits(np.concatenate([common, a, common, b]),
+                                 np.array([0, size + changed, 2 * size + 2 * changed + 1])).reshape(2, -1)
+        found = int(np.bitwise_count((one ^ other).view(np.uint64)).sum())
+        assert 0 < found <= 2 * changed + 1 and found % 2 == 1
+
+
 def test_document_groups_of_odd_rows(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
     rows = [(1, "same words here"), (1, "same words here"), (None, "same words here"), (2, None)]
