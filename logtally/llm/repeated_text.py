@@ -10,13 +10,16 @@ order, so sorting suffixes finds all repeats. To sort only suffixes that can hav
   sorted deep and shallow: by their first bytes first, and then, where those are equal, by
   a blind trie that looks only at the positions where the strings branch.
 * An anchor with very many different fragments (text around a passage that countless
-  documents quote) would be too large a group. Its strings are grouped one by one by hash.
+  documents quote) would be too large a group. Its strings are judged by hash in blocks of
+  neighbours: all at once where the whole stretch occurs again or where their common part
+  does not, and in smaller blocks elsewhere, down to single strings.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +32,12 @@ LENGTH, ANCHOR = 200, 32
 SPAN = LENGTH - ANCHOR + 1
 SHALLOW = 2
 CROWDED = 1000
+BLOCKS = (64, 8, 1)
 PART = 1 << 23
 PLACE = np.uint64((1 << 24) - 1)
-FRAGMENT = "anchor bigint, digest bigint, doc_id bigint, version int, start bigint, n int"
+FRAGMENT = "anchor bigint, digest bigint, doc_id bigint, version int, start bigint, n int, lead int"
+BLOCK = ("anchor bigint, digest bigint, copies bigint, lead int, body binary, first int, last int, "
+         "core bigint, hull bigint")
 
 
 def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -46,9 +52,9 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Anchor hash, fragment digest, row, first byte and number of strings of every fragment."""
+    """Anchor hash, digest, row, first byte, number of strings and bytes before the anchor of every fragment."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64, np.int64, np.int64))
+        return tuple(np.zeros(0, t) for t in (np.uint64, np.uint64, *[np.int64] * 4))
     rolling = RollingHash(data)
     begin = np.arange(len(data) - ANCHOR + 1)
     hashes = rolling(begin, begin + ANCHOR)
@@ -61,7 +67,8 @@ def fragments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
                       offsets[row[start] + 1] - LENGTH + 1)
     anchor = places[start]
     shape = ((anchor - start) << 8 | (stop - start)).astype(np.uint64)
-    return hashes[anchor], mix(rolling(start, stop + LENGTH - 1) + shape), row[start], start - offsets[row[start]], stop - start
+    return (hashes[anchor], mix(rolling(start, stop + LENGTH - 1) + shape), row[start], start - offsets[row[start]],
+            stop - start, anchor - start)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,35 +76,67 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data, offsets = text_bytes(batch.column(2))
         for at in range(0, max(1, len(data)), PART):
             part = data[at:at + PART + LENGTH - 1]
-            anchor, digest, row, start, n = fragments(part, np.clip(offsets - at, 0, len(part)))
+            anchor, digest, row, start, n, lead = fragments(part, np.clip(offsets - at, 0, len(part)))
             yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(digest.view(np.int64)),
                                    batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                                   pa.array(start + (at if batch.num_rows == 1 else 0)), pa.array(n, pa.int32())],
+                                   pa.array(start + (at if batch.num_rows == 1 else 0)), pa.array(n, pa.int32()),
+                                   pa.array(lead, pa.int32())],
                                   names=[c.split()[0] for c in FRAGMENT.split(", ")])
 
 
 def _read_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy wanted fragments out of their documents; crowded ones as hashes of their single strings."""
+    """Copy wanted fragments out of their documents."""
     for batch in slices(batches):
         data, offsets = text_bytes(batch.column(0))
         wanted = batch.column(1)
         row = np.repeat(np.arange(batch.num_rows), np.diff(wanted.offsets.to_numpy()))
-        fields = wanted.flatten().flatten()
-        anchor, digest, copies, start, n, crowded = (f.to_numpy(zero_copy_only=False) for f in fields)
-        start = start + offsets[row]
-        plain = np.flatnonzero(~crowded)
-        texts = [data[start[i]:start[i] + n[i] + LENGTH - 1].tobytes() for i in plain]
-        nothing = np.zeros(len(plain), np.int32)
-        many = np.flatnonzero(crowded)
-        again = np.repeat(many, n[many])
-        shift = np.arange(len(again)) - np.repeat(np.cumsum(n[many]) - n[many], n[many])
-        single = RollingHash(data)(start[again] + shift, start[again] + shift + LENGTH) if len(again) else again
-        for chosen, key, at, bodies in ((plain, anchor[plain], nothing, pa.array(texts, pa.binary())),
-                                        (again, single.view(np.int64), shift, pa.nulls(len(again), pa.binary()))):
-            yield pa.record_batch([pa.array(key), pa.array(anchor[chosen]), pa.array(digest[chosen]),
-                                   pa.array(copies[chosen]), pa.array(n[chosen].astype(np.int32)),
-                                   pa.array(at.astype(np.int32)), bodies],
-                                  names=["key", "anchor", "digest", "copies", "n", "at", "body"])
+        anchor, digest, copies, start, n, lead, crowded = wanted.flatten().flatten()
+        start = start.to_numpy() + offsets[row]
+        bodies = [data[a:b].tobytes() for a, b in zip(start, start + n.to_numpy() + LENGTH - 1)]
+        yield pa.record_batch([anchor, digest, copies, n, lead, crowded, pa.array(bodies, pa.binary())],
+                              names=["anchor", "digest", "copies", "n", "lead", "crowded", "body"])
+
+
+def _blocks(width: int):
+    """Cut the strings ``first`` to ``last`` of fragments into blocks of ``width``, counted from the anchor.
+
+    ``core`` is a hash of the bytes that all strings of the block have in common, ``hull``
+    one of all bytes they cover.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lead, first, last = (batch[c].to_numpy().astype(np.int64) for c in ("lead", "first", "last"))
+            data, offsets = text_bytes_of(pa.chunked_array([batch["body"]]))
+            low, high = (first - lead + SPAN - 1) // width, (last - lead + SPAN - 2) // width
+            count = high - low + 1
+            owner = np.repeat(np.arange(len(count)), count)
+            block = low[owner] + np.arange(len(owner)) - (np.cumsum(count) - count)[owner]
+            begin = block * width - SPAN + 1 + lead[owner]
+            first, last = np.maximum(begin, first[owner]), np.minimum(begin + width, last[owner])
+            rolling, at = RollingHash(data), offsets[owner]
+            core = mix(rolling(at + begin + width - 1, at + begin + LENGTH) + block.astype(np.uint64))
+            shape = (block << 16 | (first - begin) << 8 | (last - begin)).astype(np.uint64)
+            hull = mix(rolling(at + first, at + last + LENGTH - 1) + shape)
+            kept = [batch[c].take(pa.array(owner)) for c in ("anchor", "digest", "copies", "lead", "body")]
+            yield pa.record_batch([*kept, pa.array(first, pa.int32()), pa.array(last, pa.int32()),
+                                   pa.array(core.view(np.int64)), pa.array(hull.view(np.int64))],
+                                  names=[c.split()[0] for c in BLOCK.split(", ")])
+    return run
+
+
+def _crowded_repeats(left: DataFrame) -> DataFrame:
+    """Which strings of crowded fragments occur more than once: (anchor, digest, first, last)."""
+    found = []
+    for width in BLOCKS:
+        blocks = stored(left.mapInArrow(_blocks(width), BLOCK), "blocks")
+        cores = blocks.groupBy("anchor", "core").agg(F.sum("copies").alias("uses")).where("uses > 1").drop("uses")
+        hulls = (blocks.groupBy("anchor", "hull").agg(F.sum("copies").alias("uses"), F.min("digest").alias("witness"))
+                 .where("uses > 1").drop("uses"))
+        judged = blocks.join(cores, ["anchor", "core"]).join(hulls, ["anchor", "hull"], "left")
+        found.append(judged.where("witness is not null").select("anchor", "digest", "first", "last"))
+        # One fragment of each repeated stretch stays, as others may share only a part of it.
+        left = judged.where("witness is null or witness = digest").select(left.columns)
+    return reduce(DataFrame.union, found)
 
 
 def deep_shallow_groups(strings: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -225,21 +264,22 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     anchors = cut.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
     repeated = stored(cut.join(anchors, "anchor"), "fragments")
     distinct = stored(repeated.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "n")).alias("one")), "distinct")
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "n", "lead")).alias("one")), "distinct")
     crowded = distinct.groupBy("anchor").agg((F.count("*") > CROWDED).alias("crowded"))
     wanted = (distinct.join(crowded, "anchor").groupBy("one.doc_id", "one.version").agg(F.collect_list(F.struct(
-        "anchor", "digest", "copies", F.col("one.start").alias("start"), F.col("one.n").alias("n"), "crowded"))
+        "anchor", "digest", "copies", F.col("one.start").alias("start"), F.col("one.n").alias("n"),
+        F.col("one.lead").alias("lead"), "crowded"))
         .alias("wanted")))
     same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["version"] == wanted["version"])
     once = texts.join(wanted, same).select("text", "wanted")
-    strings = stored(once.mapInArrow(_read_strings, "key bigint, anchor bigint, digest bigint, copies bigint, n int, "
-                                     "at int, body binary"), "strings")
-    sorted_ = (strings.where("body is not null").select("anchor", "digest", "copies", "n", "body").distinct()
+    strings = stored(once.mapInArrow(_read_strings, "anchor bigint, digest bigint, copies bigint, n int, lead int, "
+                                     "crowded boolean, body binary"), "strings")
+    sorted_ = (strings.where("not crowded").select("anchor", "digest", "copies", "n", "body").distinct()
                .repartition("anchor").sortWithinPartitions("anchor")
                .mapInArrow(_sort_strings, "anchor bigint, digest bigint, first int, last int"))
-    single = strings.where("body is null").select("key", "anchor", "digest", "copies", "at").distinct()
-    often = single.groupBy("key").agg(F.sum("copies").alias("uses")).where("uses > 1").select("key")
-    found = sorted_.union(single.join(often, "key").select("anchor", "digest", F.col("at"), F.col("at") + 1))
+    crowds = strings.where("crowded").select("anchor", "digest", "copies", "lead", "body", F.lit(0).alias("first"),
+                                             F.col("n").alias("last")).distinct()
+    found = sorted_.union(_crowded_repeats(crowds))
     spans = (repeated.join(found, ["anchor", "digest"]).groupBy(F.col("doc_id").alias("id"), F.col("version").alias("v"))
              .agg(F.collect_list(F.struct((F.col("start") + F.col("first")).alias("first"),
                                           (F.col("start") + F.col("last")).alias("last"))).alias("spans")))
