@@ -90,18 +90,50 @@ def _latest_before(timeline: DataFrame) -> DataFrame:
             .select("row", "level", F.coalesce("near", "before").alias("source")).where("source is not null"))
 
 
+def _top_in_slot(rows: Column) -> Column:
+    """Point each (position, up, depth) of one slot to its highest message within the slot, or to the first one outside.
+
+    ``depth`` counts the replies up to there. Every round doubles the distance covered, so
+    the rounds needed are the binary logarithm of a slot's size.
+    """
+    placed = F.transform(F.array(rows), lambda all_: F.transform(all_, lambda r: F.struct(
+        r["position"].alias("position"), r["up"].alias("up"), r["depth"].alias("depth"),
+        F.when(r["depth"] > 0, F.array_position(F.transform(all_, lambda o: o["position"]), r["up"]))
+        .otherwise(F.lit(0)).cast("int").alias("at"))))[0]
+
+    def doubled(reached: Column, _: Column) -> Column:
+        return F.transform(reached, lambda r: F.when(r["at"] > 0, F.struct(
+            r["position"].alias("position"), F.get(reached, r["at"] - 1)["up"].alias("up"),
+            (r["depth"] + F.get(reached, r["at"] - 1)["depth"]).alias("depth"),
+            F.get(reached, r["at"] - 1)["at"].alias("at"))).otherwise(r))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(SLOT.bit_length() - 1)), placed, doubled)
+
+
 def reply_conversations(messages: DataFrame) -> DataFrame:
     """Messages as reply-ordered conversations without quotes.
 
     Returns channel, position, parent, conversation (the position of its first message),
     depth (replies between the two) and body. Sorting by channel, conversation, depth and
     position gives every message after the one it answers. See ``reply_links`` for odd rows.
+
+    Replies are first followed within slots of neighbouring messages. Only the messages
+    that replies of later slots lead to are then followed from slot to slot, so a long
+    conversation costs little more per message than a short one.
     """
     links = stored(reply_links(messages), "replies")
     known = links.where("channel is not null and position is not null")
-    tree = stored(known.groupBy("channel", "position").agg(F.min("parent").alias("up")).select(
-        "channel", "position", F.coalesce("up", "position").alias("up"), F.col("up").isNotNull().cast("int").alias("depth"),
-        F.col("up").isNotNull().alias("moved")), "tree")
+    slot = F.floor(F.col("position") / SLOT)
+    local = stored(
+        known.groupBy("channel", "position").agg(F.min("parent").alias("parent"))
+        .groupBy("channel", slot.alias("slot")).agg(F.collect_list(F.struct(
+            "position", F.coalesce("parent", "position").alias("up"),
+            F.col("parent").isNotNull().cast("int").alias("depth"))).alias("rows"))
+        .select("channel", "slot", F.explode(_top_in_slot(F.col("rows"))).alias("r"))
+        .select("channel", "r.position", "r.up", "r.depth", (F.floor(F.col("r.up") / SLOT) != F.col("slot")).alias("moved")),
+        "slots")
+    gates = local.where("moved").select("channel", F.col("up").alias("position")).distinct()
+    tree = stored(local.join(gates, ["channel", "position"], "left_semi"), "tree")
     while not tree.where("moved").isEmpty():
         above = tree.where("depth > 0").select("channel", F.col("position").alias("up"), F.col("up").alias("top"),
                                                F.col("depth").alias("more"))
@@ -110,6 +142,10 @@ def reply_conversations(messages: DataFrame) -> DataFrame:
             "channel", "position", F.coalesce("top", "up").alias("up"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("top").isNotNull().alias("moved"))
         tree = stored(raised.unionByName(tree.where("not moved")), "tree")
-    placed = tree.select("channel", "position", F.col("up").alias("conversation"), "depth")
+    tops = tree.where("depth > 0").select("channel", F.col("position").alias("up"), F.col("up").alias("top"),
+                                          F.col("depth").alias("more"))
+    placed = local.join(tops, ["channel", "up"], "left").select(
+        "channel", "position", F.coalesce("top", "up").alias("conversation"),
+        (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
     return links.join(placed, ["channel", "position"], "left").select(
         "channel", "position", "parent", "conversation", F.coalesce("depth", F.lit(0)).alias("depth"), "body")
