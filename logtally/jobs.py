@@ -110,7 +110,7 @@ def main(argv: list[str] | None = None) -> None:
                                             handler=print_batch(), trigger={"processingTime": f"{SLIDE} seconds"})
     elif args.job == "active-clients":
         msgs = topic_messages(spark, args.source, _options(args.option))
-        q, _ = start_active_clients(msgs, args.state + "/states", args.state + "/checkpoint", show_rows=10,
+        q, _ = start_active_clients(msgs, args.state + "/states", args.state + "/checkpoint", handler=print_batch(10),
                                     trigger={"processingTime": f"{LOG_REPORT_BATCH} seconds"})
     elif args.job == "shard-token-count":
         raw = spark.readStream.format("kinesis").options(**_options(args.option)).load()

@@ -24,7 +24,6 @@ import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window, functions as F
@@ -159,48 +158,44 @@ def running_totals(deltas: DataFrame, start_us: int, end_us: int, step_us: int,
                     (F.col("hits") + F.col("oh")).cast("bigint").alias("live_hits")))
 
 
+PART_SCHEMA = "ip string, batch_us long, h long, m_us long"
+
+
+def reduce_chunks(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut chunks of events (ip, batch_us, ts_us) to one row per address and batch, before any shuffle."""
+    for pdf in pdfs:
+        yield (pdf.groupby(["ip", "batch_us"], as_index=False, sort=False)
+               .agg(h=("ts_us", "size"), m_us=("ts_us", "max")))
+
+
+def merge_parts(parts: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Add up the parts ``(batch_end_us, hits, latest_ts_us)`` of each batch, in time order."""
+    merged: dict[int, tuple[int, int]] = {}
+    for t, h, m in parts:
+        hits, latest = merged.get(t, (0, m))
+        merged[t] = (hits + h, max(latest, m))
+    return [(t, *merged[t]) for t in sorted(merged)]
+
+
 def update_state_stream(rule: Expiry):
     """The ``applyInPandasWithState`` function for a stream of per-address batch rows.
 
-    Each call reduces the address's rows in this micro-batch per batch end, folds them
-    into the stored state in time order, and emits the new state with its expiry (or a
-    removal). An event-time timeout set at the expiry removes addresses that stop
-    sending once the watermark passes it."""
+    The state is the address's batches so far. Each call adds the new parts and folds all
+    batches in time order, so the outcome is the same however the stream is cut and in
+    whatever order its messages come. It emits the new state with its expiry, or
+    ``live = false`` where the last events were lost."""
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        ip = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame({"ip": [ip], "last_seen_us": [0], "hits": [0], "touched_us": [0],
-                                "expires_us": [0], "live": [False]})
-            return
-        # Reduce chunk by chunk, so memory is bounded by the batches, not the events.
-        per_batch: dict[int, list[int]] = {}
+        parts = list(zip(*state.get)) if state.exists else []
         for pdf in pdfs:
-            b = pdf["batch_us"].to_numpy()
-            t = pdf["ts_us"].to_numpy()
-            order = np.argsort(b, kind="stable")
-            b, t = b[order], t[order]
-            ends, starts, sizes = np.unique(b, return_index=True, return_counts=True)
-            latest = np.maximum.reduceat(t, starts)
-            for e, n, m in zip(ends.tolist(), sizes.tolist(), latest.tolist()):
-                acc = per_batch.get(e)
-                per_batch[e] = [n, m] if acc is None else [acc[0] + n, max(acc[1], m)]
-        batches = [(e, hm[0], hm[1]) for e, hm in sorted(per_batch.items())]
-        prior = tuple(int(v) for v in state.get) if state.exists else None
-        s = fold(prior, batches, rule)
-        if s is None:
-            if state.exists:
-                state.remove()
-            yield pd.DataFrame({"ip": [ip], "last_seen_us": [0], "hits": [0], "touched_us": [0],
-                                "expires_us": [0], "live": [False]})
-            return
-        x = rule.expires_at(s[2], s[0])
-        state.update(s)
-        state.setTimeoutTimestamp(x // 1000)
-        yield pd.DataFrame({"ip": [ip], "last_seen_us": [s[0]], "hits": [s[1]], "touched_us": [s[2]],
-                            "expires_us": [x], "live": [True]})
+            parts += zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist())
+        parts = merge_parts(parts)
+        state.update(tuple(list(column) for column in zip(*parts)))
+        s = fold(None, parts, rule)
+        last, hits, touched = s or (0, 0, parts[-1][0])
+        yield pd.DataFrame({"ip": [key[0]], "last_seen_us": [last], "hits": [hits], "touched_us": [touched],
+                            "expires_us": [rule.expires_at(touched, last) if s else 0], "live": [s is not None]})
     return update
 
 
 STREAM_OUTPUT_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expires_us long, live boolean"
-STREAM_STATE_SCHEMA = "last_seen_us long, hits long, touched_us long"
+STREAM_STATE_SCHEMA = "batch_us array<long>, h array<long>, m_us array<long>"

@@ -8,6 +8,7 @@ from logtally.functions.timekeys import batch_end
 from logtally.operators import clients as cl
 from logtally.plans.topic_logs import events_of_messages
 from logtally.session import job_dir
+from logtally.sinks.handlers import print_batch
 from logtally.sources.tables import LOG_MESSAGES, read_table, stream_table
 from logtally.streaming.active_clients import live_states, start_active_clients
 from logtally.streaming.runner import run_to_end
@@ -23,7 +24,8 @@ def last_batch_end_us(messages: DataFrame, batch_seconds: int):
 def _stream_clients(spark: SparkSession, folder: str, name: str, on_stale: str) -> DataFrame:
     root = job_dir(spark, name)
     q, stream_id = start_active_clients(stream_table(spark, folder, LOG_MESSAGES), root + "/states",
-                                        root + "/checkpoint", on_stale=on_stale, trigger=REPLAY)
+                                        root + "/checkpoint", on_stale=on_stale, handler=print_batch(10),
+                                        trigger=REPLAY)
     run_to_end(q)
     end = last_batch_end_us(read_table(spark, folder, LOG_MESSAGES), 5)
     return live_states(spark, root + "/states", stream_id, end)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from logtally.functions.timekeys import batch_end
-from logtally.operators.clients import (STREAM_OUTPUT_SCHEMA, STREAM_STATE_SCHEMA, Expiry,
-                                        update_state_stream)
+from logtally.operators.clients import (MICROS, PART_SCHEMA, STREAM_OUTPUT_SCHEMA, STREAM_STATE_SCHEMA, Expiry,
+                                        reduce_chunks, update_state_stream)
 from logtally.sinks.counters import stream_identity
+from logtally.sinks.handlers import BatchHandler
 from logtally.streaming.log_reports import batch_events, dedupe_messages
 
 STATE_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expires_us long, live boolean"
@@ -19,33 +21,35 @@ STATE_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expire
 
 def start_active_clients(messages: DataFrame, table: str, checkpoint: str,
                          batch_seconds: int = 5, ttl_seconds: int = 60, on_stale: str = "drop",
-                         show_rows: int = 0, trigger: Mapping[str, object] | None = None,
-                         late_by: str = "1 hour") -> tuple[StreamingQuery, str]:
+                         handler: BatchHandler | None = None,
+                         trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
     """Track every address's state through a stream of topic messages.
 
-    The messages' access-log events are keyed by address and fixed batch of arrival
-    time; Spark keeps each address's state in the checkpoint. Each micro-batch's new
-    states (and removals) are written to ``table`` as that batch's partition, so a
-    replayed micro-batch overwrites its own output. With ``show_rows``, up to that many
-    rows of each micro-batch's updates are printed. Expiry needs a clock: it follows the
-    newest arrival less ``late_by``, and events behind it no longer count.
+    The messages' access-log events are reduced per address and fixed batch of arrival
+    time; Spark keeps each address's batches in the checkpoint, a few numbers for each, so
+    that late messages still count in their own batch. Each micro-batch's new states are
+    written to ``table`` as that batch's partition, so a replayed micro-batch overwrites
+    its own output. After each micro-batch ``handler`` is given the whole live state,
+    latest addresses first, with the end of the newest batch; this reads the stored states.
     """
     rule = Expiry.of(batch_seconds, ttl_seconds, on_stale)
-    events = batch_events(dedupe_messages(messages).withWatermark("msg_ts", late_by))
-    rows = events.select("ip", F.unix_micros(batch_end(F.col("msg_ts"), batch_seconds)).alias("batch_us"),
-                         F.unix_micros("ts").alias("ts_us"), "msg_ts")
-    states = rows.groupBy("ip").applyInPandasWithState(
+    rows = batch_events(dedupe_messages(messages)).select(
+        "ip", F.unix_micros(batch_end(F.col("msg_ts"), batch_seconds)).alias("batch_us"),
+        F.unix_micros("ts").alias("ts_us"))
+    states = rows.mapInPandas(reduce_chunks, PART_SCHEMA).groupBy("ip").applyInPandasWithState(
         update_state_stream(rule), STREAM_OUTPUT_SCHEMA, STREAM_STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+        GroupStateTimeout.NoTimeout)
     spark = messages.sparkSession
     stream_id = stream_identity(spark, checkpoint)
     root = table.rstrip("/")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/stream_id={stream_id}/batch_id={batch_id}")
-        if show_rows:
-            for r in batch.where("live").limit(show_rows).collect():
-                print(r.ip, r.last_seen_us, r.hits)
+        if handler:
+            end = latest_states(batch.sparkSession, root, stream_id).agg(F.max("touched_us")).first()[0]
+            if end is not None:
+                live = live_states(batch.sparkSession, root, stream_id, end).orderBy(F.desc("last_seen"), "ip")
+                handler(datetime.fromtimestamp(end / MICROS, timezone.utc), batch_id, {"active_clients": live})
 
     writer = states.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import uuid
+
+from pyspark.sql import Window, functions as F
 
 # Java's \s, \S and . (which excludes the Java line terminators), spelled out for Python.
 _WS = r"[ \t\n\x0b\f\r]"
@@ -77,3 +80,13 @@ def words(line: str, stops=("a", "an", "the")) -> list[str]:
         if w and w not in stops:
             out.append(w)
     return out
+
+
+def message_files(spark, folder, tmp_path, order=(1, 2, 3)):
+    """The stored messages cut into files by arrival time, written in ``order``."""
+    msgs = spark.read.parquet(f"{folder}/log_messages.parquet")
+    cut = msgs.withColumn("_p", F.ntile(len(order)).over(Window.orderBy("msg_ts", "msg_offset")))
+    src = tmp_path / f"msgs-{uuid.uuid4().hex[:6]}"
+    for i in order:
+        cut.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(str(src / f"part{i}"))
+    return str(src), msgs.schema

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from logtally.operators.clients import Expiry, fold
 from logtally.plans import clients, topic_logs
+from logtally.session import job_dir
+from logtally.streaming.active_clients import live_states, start_active_clients
+from logtally.streaming.runner import run_to_end
+from tests.helpers import message_files
 
 S = 1_000_000
 
@@ -62,7 +66,21 @@ def simulate(events, first, last, restart=False, batch=5 * S, ttl=60 * S):
     return state, series
 
 
-def test_stream_fold_and_series_match_a_batch_by_batch_walk(spark, data_root):
+def cut_stream(spark, folder, tmp_path, on_stale, end):
+    """The live state after the messages came in four files, out of order, one per micro-batch."""
+    src, schema = message_files(spark, folder, tmp_path, order=(3, 1, 4, 2))
+    root, shown = job_dir(spark, "test-cut"), []
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+    query, stream_id = start_active_clients(
+        stream, root + "/states", root + "/checkpoint", on_stale=on_stale, trigger={"availableNow": True},
+        handler=lambda time, batch, results: shown.append(results["active_clients"].collect()))
+    run_to_end(query)
+    found = live_states(spark, root + "/states", stream_id, end).collect()
+    assert len(shown) == 4 and sorted(shown[-1]) == sorted(found)
+    return found
+
+
+def test_stream_fold_and_series_match_a_batch_by_batch_walk(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     ev = topic_logs.message_events(spark, folder).select(
         "ip", F.unix_micros("msg_ts").alias("a"), F.unix_micros("ts").alias("t")).collect()
@@ -76,8 +94,10 @@ def test_stream_fold_and_series_match_a_batch_by_batch_walk(spark, data_root):
         expected = {ip: (dt.datetime.fromtimestamp(m / S, dt.timezone.utc).replace(tzinfo=None), h)
                     for ip, (m, h) in state.items()}
         stream = clients._stream_clients(spark, folder, "test-clients", on_stale).collect()
+        cut = cut_stream(spark, folder, tmp_path, on_stale, last)
         batch = clients.active_clients(spark, folder, on_stale).collect()
         assert {r.ip: (r.last_seen, r.hits) for r in stream} == expected
+        assert {r.ip: (r.last_seen, r.hits) for r in cut} == expected
         assert {r.ip: (r.last_seen, r.hits) for r in batch} == expected
     _, series = simulate(events, first, last)
     got = clients.live_client_counts(spark, folder).orderBy("batch_end").collect()

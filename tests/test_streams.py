@@ -1,7 +1,6 @@
 """Streaming jobs: windows, per-batch counts, and totals that survive cuts and restarts."""
 
 import datetime as dt
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from logtally.session import job_dir
 from logtally.sinks.counters import ReportTable
 from logtally.streaming import log_reports as lr, words as sw
 from logtally.streaming.runner import counter_tables, run_to_end
+from tests.helpers import message_files
 
 T0 = dt.datetime(2026, 3, 2, 9, 0, 0)
 
@@ -71,18 +71,6 @@ def test_late_messages_count_however_the_stream_is_cut(spark, data_root, tmp_pat
     assert {tuple(r) for r in counter_tables(spark, root + "/t", reports)["status_totals"].totals().collect()} == expected
 
 
-def message_files(spark, folder, tmp_path, order=(1, 2, 3)):
-    """The stored messages cut into files by arrival time, written in ``order``."""
-    parts = len(order)
-    msgs = spark.read.parquet(f"{folder}/log_messages.parquet")
-    cut = msgs.withColumn("_p", F.ntile(parts).over(
-        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("msg_ts", "msg_offset")))
-    src = tmp_path / f"msgs-{uuid.uuid4().hex[:6]}"
-    for i in order:
-        cut.where(F.col("_p") == i).drop("_p").coalesce(1).write.parquet(str(src / f"part{i}"))
-    return str(src), msgs.schema
-
-
 def test_totals_do_not_depend_on_cuts_and_survive_a_failed_batch(spark, data_root, tmp_path):
     folder = str(data_root / "sf0.001")
     expected = {tuple(r) for r in rp.status_counts(topic_logs.message_events(spark, folder)).collect()}
