@@ -261,7 +261,8 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("version"),
                         F.col("text").cast("string").alias("text"))
     cut = texts.mapInArrow(_cut, FRAGMENT)
-    anchors = cut.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor")
+    # Written first, so that Spark can split the fragments of a very common anchor over tasks in the join.
+    anchors = stored(cut.groupBy("anchor").agg(F.count("*").alias("uses")).where("uses > 1").select("anchor"), "anchors")
     repeated = stored(cut.join(anchors, "anchor"), "fragments")
     distinct = stored(repeated.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "version", "start", "n", "lead")).alias("one")), "distinct")
