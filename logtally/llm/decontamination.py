@@ -2,15 +2,17 @@
 
 Texts are cut into overlapping passages of words. A distributed randomised singular value
 decomposition of the passages' TF-IDF matrix, the benchmark's own included, gives a latent
-space in which passages and items are compared by cosine. Every passage close to an item is
-then checked in its document: the longest common subsequence of words must cover most of
-the item within a span not much longer than it, and so must that of the item's answer, its
-last words.
+space in which passages and items are compared by cosine. A space of few dimensions blurs
+short items among thousands, so passages are also looked up by each item's rarest words: as
+many as a match cannot do without. Every passage found either way is then checked in its
+document: the longest common subsequence of words must cover most of the item within a span
+not much longer than it, and so must that of the item's answer, its last words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -123,13 +125,18 @@ def common_words(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def span_size(words: int) -> int:
+    """The most words of a text among which an item of ``words`` words is looked for."""
+    return words + max(4, words // 4)
+
+
 def covers(item: np.ndarray, text: np.ndarray, share: float, answer: int) -> float:
     """The largest part of ``item`` found in order in a span of ``text`` about as long as the
     item, or 0 where that is under ``share`` or the item's last ``answer`` words are not there."""
     best = 0.0
-    if len(np.intersect1d(item, text)) < share * len(np.unique(item)) * 0.8:
+    if len(np.intersect1d(item, text)) < len(np.unique(item)) - spared(len(item), share):
         return best
-    size = len(item) + max(4, len(item) // 4)
+    size = span_size(len(item))
     for at in range(0, max(1, len(text) - size + max(2, len(item) // 8)), max(2, len(item) // 8)):
         span = text[at:at + size]
         found = common_words(item, span) / len(item)
@@ -138,9 +145,69 @@ def covers(item: np.ndarray, text: np.ndarray, share: float, answer: int) -> flo
     return best
 
 
-def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: float, share: float, answer: int):
+def spared(words: int, share: float) -> int:
+    """How many of an item's ``words`` words a text may lack and still hold ``share`` of them."""
+    return next(n for n in range(words, -1, -1) if (words - n) / words >= share)
+
+
+def holds(item: np.ndarray, text: np.ndarray) -> bool:
+    """Whether ``text`` has the words of ``item`` one after the other."""
+    return len(text) >= len(item) and bool(
+        (np.lib.stride_tricks.sliding_window_view(text, len(item)) == item).all(axis=1).any())
+
+
+class RareWords:
+    """Looks up the places of texts that hold enough of an item's rarest words to match it.
+
+    Where a match may lack k words of an item, it has at least m of any k + m. The rarest
+    are taken, so few places are left to check, and none that matches is passed over.
+    """
+
+    def __init__(self, items: list[np.ndarray], rarity: np.ndarray, shares: list[float]):
+        self.least = np.array([min(len(w) - spared(len(w), s), 2 + len(w) // 16) for w, s in zip(items, shares)])
+        self.sizes = np.array([span_size(len(w)) for w in items])
+        chosen = [np.unique(w[np.argsort(-rarity[_features(w)], kind="stable")[:spared(len(w), s) + m]])
+                  for w, s, m in zip(items, shares, self.least)]
+        words, owners = np.concatenate(chosen), np.repeat(np.arange(len(items)), [len(c) for c in chosen])
+        order = np.argsort(words, kind="stable")
+        self.owners = owners[order]
+        self.words, self.first, self.counts = np.unique(words[order], return_index=True, return_counts=True)
+        self.possible = np.zeros(1 << 20, bool)
+        self.possible[self.words >> np.uint64(44)] = True
+
+    def places(self, hashes: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item, begin, end) of every stretch of ``hashes`` that may hold an item."""
+        where = np.flatnonzero(self.possible[hashes >> np.uint64(44)])
+        word = np.minimum(np.searchsorted(self.words, hashes[where]), len(self.words) - 1)
+        same = self.words[word] == hashes[where]
+        where, word = where[same], word[same]
+        counts = self.counts[word]
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        item, where = self.owners[np.repeat(self.first[word], counts) + nth], np.repeat(where, counts)
+        order = np.argsort(item, kind="stable")
+        item, where = item[order], where[order]
+        row = np.searchsorted(at, where, "right") - 1
+        last = np.arange(len(item)) + self.least[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        enough = (item[last] == item[inside]) & (row[last] == row[inside]) \
+            & (where[last] - where[inside] < self.sizes[item[inside]])
+        inside, last = inside[enough], last[enough]
+        item, row, size = item[inside], row[inside], self.sizes[item[inside]]
+        begin, end = np.maximum(at[row], where[last] - size + 1), np.minimum(at[row + 1], where[inside] + size)
+        new = np.ones(len(item), bool)
+        new[1:] = (item[1:] != item[:-1]) | (row[1:] != row[:-1]) | (begin[1:] > end[:-1])
+        starts = np.flatnonzero(new)
+        ends = np.append(starts[1:], len(item))[:len(starts)] - 1
+        return zip(row[starts].tolist(), item[starts].tolist(), begin[starts].tolist(), end[ends].tolist())
+
+
+def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: float, share: float, answer: int,
+            least_words: int):
     queries = np.stack([space.words[_features(words)].sum(axis=0) for _, words in items])
     queries = (queries / np.maximum(np.linalg.norm(queries, axis=1), 1e-9)[:, None]).T.astype(np.float32)
+    shares = [share if len(words) >= least_words else 1.0 for _, words in items]
+    rare = RareWords([words for _, words in items], space.idf, shares)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -149,12 +216,18 @@ def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: flo
             latent, row, first = _passages(space.words[features], at)
             close = latent @ queries >= cosine * np.linalg.norm(latent, axis=1)[:, None]
             found: dict[tuple[int, int], float] = {}
-            for passage, item in zip(*np.nonzero(close)):
-                words = items[item][1]
-                begin = max(at[row[passage]], first[passage] - len(words))
-                end = min(at[row[passage] + 1], first[passage] + 2 * STEP + len(words))
-                key = int(row[passage]), int(item)
-                if found.get(key, 0.0) < 1.0 and (part := covers(words, hashes[begin:end], share, answer)):
+            near = ((int(row[passage]), int(item), max(at[row[passage]], first[passage] - len(items[item][1])),
+                     min(at[row[passage] + 1], first[passage] + 2 * STEP + len(items[item][1])))
+                    for passage, item in zip(*np.nonzero(close)))
+            for text, item, begin, end in chain(rare.places(hashes, at), near):
+                words, key = items[item][1], (text, item)
+                if found.get(key, 0.0) == 1.0:
+                    continue
+                if len(words) < least_words:
+                    part = float(holds(words, hashes[begin:end]))
+                else:
+                    part = covers(words, hashes[begin:end], share, answer)
+                if part:
                     found[key] = max(part, found.get(key, 0.0))
             ids = batch.column(0).to_pylist()
             yield pa.record_batch([pa.array([ids[r] for r, _ in found], pa.int64()),
@@ -172,8 +245,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7,
     of the item's words found in order, at least ``share``. The space is fitted on the
     benchmark and about ``sample`` documents; every passage of every document is searched.
     Benchmarks of any size are searched in blocks of items. Items with fewer than
-    ``least_words`` words are matched by nothing, as are null and empty texts. Words are
-    letters and digits, A-Z in lower case. A repeated item or document repeats its pairs once.
+    ``least_words`` words must stand in a document word for word; leave out items too short
+    to mean anything, as one word is found wherever it is used. Null and empty texts match
+    nothing. Words are letters and digits, A-Z in lower case. A repeated item or document
+    repeats its pairs once.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -197,8 +272,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7,
         for batch in part.to_batches():
             hashes, at = word_hashes(*text_bytes(batch.column(1)), LETTERS_ONLY)
             queries += [(i, hashes[a:b]) for i, a, b in zip(batch.column(0).to_pylist(), at[:-1], at[1:])
-                        if b - a >= least_words]
+                        if b > a]
         if queries:
-            found = found.union(texts.mapInArrow(_search(space, queries, cosine, share, answer),
+            found = found.union(texts.mapInArrow(_search(space, queries, cosine, share, answer, least_words),
                                                  "doc_id bigint, item_id bigint, coverage double"))
     return found.groupBy("doc_id", "item_id").agg(F.max("coverage").alias("coverage"))
