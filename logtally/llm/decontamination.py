@@ -30,9 +30,9 @@ def _features(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(50)).astype(np.int64)
 
 
-def _pieces(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows cut into pieces of STEP words: each piece's first word, and its row."""
-    starts = [np.arange(a, b, STEP) for a, b in zip(offsets[:-1], offsets[1:])]
+def _pieces(offsets: np.ndarray, size: int = STEP) -> tuple[np.ndarray, np.ndarray]:
+    """Rows cut into pieces of ``size`` words: each piece's first word, and its row."""
+    starts = [np.arange(a, b, size) for a, b in zip(offsets[:-1], offsets[1:])]
     return (np.concatenate(starts) if starts else np.zeros(0, np.int64)), \
         np.repeat(np.arange(len(starts)), [len(s) for s in starts])
 
@@ -58,21 +58,21 @@ class LatentSpace:
         self.idf, self.words = idf, (vectors * idf[:, None]).astype(np.float32)
 
     @classmethod
-    def fit(cls, passages: DataFrame, rank: int = 64, rounds: int = 2, seed: int = 3) -> LatentSpace:
-        """Decompose ``passages`` (text, weight) by randomised subspace iteration.
+    def fit(cls, texts: DataFrame, rank: int = 64, rounds: int = 2, seed: int = 3) -> LatentSpace:
+        """Decompose the passages of ``texts`` (text, weight) by randomised subspace iteration.
 
-        Each round multiplies the current vectors by A'A in one pass: every partition sends
-        one bounded block per feature range, and the blocks are added up by Spark.
+        A text's weight is shared by its passages. Each round multiplies the current vectors
+        by A'A in one pass: every partition sends one bounded block, and the blocks are added
+        up by Spark.
         """
-        counts = (passages.mapInArrow(_document_frequencies, "feature bigint, n bigint")
+        counts = (texts.mapInArrow(_passage_frequencies, "feature bigint, n bigint")
                   .groupBy("feature").agg(F.sum("n").alias("n")).toPandas())
-        total = max(1, passages.count())
-        seen = np.zeros(FEATURES)
+        seen = np.zeros(FEATURES + 1)
         seen[counts["feature"]] = counts["n"]
-        idf = np.log((1 + total) / (1 + seen)) + 0.1
+        idf = np.log((1 + seen[FEATURES]) / (1 + seen[:FEATURES])) + 0.1
         vectors = np.random.default_rng(seed).standard_normal((FEATURES, rank)).astype(np.float32)
         for _ in range(rounds):
-            parts = (passages.mapInArrow(_multiply(idf.astype(np.float32), vectors), "feature bigint, value array<float>")
+            parts = (texts.mapInArrow(_multiply(idf.astype(np.float32), vectors), "feature bigint, value array<float>")
                      .groupBy("feature").agg(F.array(*[F.sum(F.get("value", F.lit(i))) for i in range(rank)])
                                              .alias("value")))
             moved = np.zeros((FEATURES, rank))
@@ -83,29 +83,43 @@ class LatentSpace:
         return cls(idf, vectors)
 
 
-def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(FEATURES, np.int64)
+def _entries(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The passages of ``texts`` as a sparse matrix: passage, feature and count of each entry,
+    in order of passages, and each passage's row."""
+    hashes, at = word_hashes(*text_bytes(texts), LETTERS_ONLY)
+    first, row = _pieces(at, 2 * STEP)
+    passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(hashes))))
+    entries, counts = np.unique(passage * FEATURES + _features(hashes), return_counts=True)
+    return entries // FEATURES, entries % FEATURES, counts, row
+
+
+def _passage_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages with each feature, and the number of all passages as that of feature FEATURES."""
+    counts = np.zeros(FEATURES + 1, np.int64)
     for batch in slices(batches):
-        hashes, at = word_hashes(*text_bytes(batch.column(0)), LETTERS_ONLY)
-        features = _features(hashes)
-        for a, b in zip(at[:-1], at[1:]):
-            counts[np.unique(features[a:b])] += 1
+        _, features, _, row = _entries(batch.column(0))
+        counts += np.bincount(features, minlength=FEATURES + 1)
+        counts[FEATURES] += len(row)
     used = np.flatnonzero(counts)
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], names=["feature", "n"])
 
 
 def _multiply(idf: np.ndarray, vectors: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        moved = np.zeros_like(vectors)
-        weighted = vectors * idf[:, None]
+        columns = np.ascontiguousarray(vectors.T, np.float64)
+        moved = np.zeros_like(columns)
         for batch in slices(batches):
-            hashes, at = word_hashes(*text_bytes(batch.column(0)), LETTERS_ONLY)
-            features = _features(hashes)
-            for a, b, weight in zip(at[:-1], at[1:], batch.column(1).to_numpy()):
-                if b > a:
-                    f = features[a:b]
-                    norm = (np.bincount(np.unique(f, return_inverse=True)[1]) ** 2 * idf[np.unique(f)] ** 2).sum()
-                    np.add.at(moved, f, idf[f, None] * (weighted[f].sum(axis=0) * np.float32(weight / norm)))
+            passage, feature, counts, row = _entries(batch.column(0))
+            if not len(row):
+                continue
+            values = counts * idf[feature].astype(np.float64)
+            starts = np.searchsorted(passage, np.arange(len(row)))
+            weights = (batch.column(1).to_numpy() / np.maximum(1, np.bincount(row, minlength=batch.num_rows)))[row]
+            weights /= np.add.reduceat(values ** 2, starts)
+            for column, total in zip(columns, moved):
+                sums = np.add.reduceat(values * column[feature], starts) * weights
+                total += np.bincount(feature, values * sums[passage], FEATURES)
+        moved = moved.T.astype(np.float32)
         used = np.flatnonzero(moved.any(axis=1))
         yield pa.record_batch([pa.array(used), pa.ListArray.from_arrays(
             np.arange(0, len(used) * vectors.shape[1] + 1, vectors.shape[1], dtype=np.int32),
@@ -238,12 +252,12 @@ def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: flo
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7, share: float = 0.8,
-                    answer: int = 5, least_words: int = 8, sample: int = 20_000) -> DataFrame:
+                    answer: int = 5, least_words: int = 8) -> DataFrame:
     """Pairs (doc_id, item_id, coverage) where a document holds a benchmark item or a paraphrase.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. ``coverage`` is the part
-    of the item's words found in order, at least ``share``. The space is fitted on the
-    benchmark and about ``sample`` documents; every passage of every document is searched.
+    of the item's words found in order, at least ``share``. The space is fitted on all
+    passages of the benchmark and the documents, and every passage is searched.
     Benchmarks of any size are searched in blocks of items. Items with fewer than
     ``least_words`` words must stand in a document word for word; leave out items too short
     to mean anything, as one word is found wherever it is used. Null and empty texts match
@@ -260,10 +274,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, cosine: float = 0.7,
     empty = spark.createDataFrame([], "doc_id bigint, item_id bigint, coverage double")
     if not n_items:
         return empty
-    some = texts.where("text is not null").sample(min(1.0, sample / max(1, texts.count())), seed=7)
-    rows = stored(items.select("text", F.lit(4.0).cast("float").alias("weight"))
-                  .union(some.select(F.substring("text", 1, 200), F.lit(0.05).cast("float"))), "passages")
-    space = LatentSpace.fit(rows.coalesce(8))
+    each = 0.05 * min(1.0, 20_000 / max(1, texts.count()))
+    space = LatentSpace.fit(items.select("text", F.lit(4.0).cast("float").alias("weight"))
+                            .union(texts.select("text", F.lit(each).cast("float"))))
     blocks = -(-n_items // ITEMS_PER_BLOCK)
     found = empty
     for block in range(blocks):
