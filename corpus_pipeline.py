@@ -22,12 +22,16 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text is in no recognisable language; correct the language of the rest."""
+    """Drop documents whose text is in no recognisable language; correct the language of the rest.
+
+    Documents without a doc_id are kept as they are.
+    """
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("declared"),
                        F.lit(None).cast("string").alias("suffix"), F.col("source").alias("host"))
     found = identify_languages(rows, LanguageModel.fit(docs)).where(F.col("language") != UNKNOWN) \
         .groupBy("id").agg(F.min("language").alias("found"))
-    return docs.join(found, docs["doc_id"] == found["id"]).withColumn("lang", F.col("found")).select(*COLUMNS)
+    return docs.join(found, docs["doc_id"] == found["id"], "left").where("found is not null or doc_id is null") \
+        .withColumn("lang", F.coalesce("found", "lang")).select(*COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
