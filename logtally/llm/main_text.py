@@ -32,9 +32,17 @@ BLOCKS = frozenset("address article aside blockquote body caption center dd deta
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 CONTAINERS = frozenset(("article", "main"))
 CLOSED_BY_NEXT = {"p": BLOCKS, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "option": {"option"}}
+#: Words that make a name say what a layout has or lacks, as in has-sidebar, not what the element is.
+LAYOUT_FLAGS = frozenset("has no with without".split())
 WORD = "#word"
 
 
+def outside_words(name: str) -> set[str]:
+    """The words of a class, id or role that mark left-out content."""
+    words = set(re.split(r"[^a-z]+", name))
+    return set() if words & LAYOUT_FLAGS else words & OUTSIDE_NAMES
+
+
 class PageReader(HTMLParser):
     """Blocks of a page's text, and its words and tags in order.
 
@@ -68,10 +76,10 @@ class PageReader(HTMLParser):
                 self.depth += tag == self.left_out
                 return
         names = {n for key, value in attrs if key in ("class", "id", "role") and value
-                 for n in re.split(r"[^a-z]+", value.lower())}
+                 for name in value.lower().split() for n in outside_words(name)}
         header = tag == "header" and not self.containers
         if tag not in VOID and tag not in ("html", "body") and (
-                tag in OUTSIDE or header or (names & OUTSIDE_NAMES and tag not in CONTAINERS)):
+                tag in OUTSIDE or header or (names and tag not in CONTAINERS)):
             self.left_out, self.depth = tag, 1
             return
         if tag in CONTAINERS:
