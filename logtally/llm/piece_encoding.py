@@ -3,17 +3,18 @@
 A text starts as single characters. An agenda holds every adjacent pair of symbols that
 together form a piece, best score first and leftmost among equals; the first pair is merged,
 its new neighbours join the agenda, and so on until no pair is left. What is no piece by
-then is written as its bytes. Words that occur again are looked up. Every batch is compared
-with what the sentencepiece library makes of it, and the library decodes it.
+then is written as its bytes. Words that occur again are looked up. Every word that is new
+in a batch is compared with what the sentencepiece library makes of it, and the library
+decodes the batch.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -24,7 +25,8 @@ from logtally.llm.word_hashes import slices
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
 #: Words remembered by a worker, and the longest that it remembers.
-KNOWN_WORDS, KNOWN_LENGTH = 1 << 17, 40
+KNOWN_WORDS, KNOWN_LENGTH = 1 << 19, 40
+NO_PIECE = float("inf")
 
 
 class PieceEncoder:
@@ -36,19 +38,46 @@ class PieceEncoder:
         if read.trainer_spec.model_type != read.trainer_spec.BPE or not read.trainer_spec.byte_fallback or special:
             raise ValueError("needs a merge-type vocabulary with bytes for unknown characters and plain pieces only")
         self.library = SentencePieceProcessor(model_proto=model)
-        self.pieces = {p.piece: (-p.score, i) for i, p in enumerate(read.pieces) if p.type == p.NORMAL}
+        self.prefix = int(read.normalizer_spec.add_dummy_prefix)
+        self.pieces = {p.piece: i for i, p in enumerate(read.pieces) if p.type == p.NORMAL}
+        self.order = {p.piece: -p.score for p in read.pieces if p.type == p.NORMAL}
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         # Where no piece has a space after another character, words can be encoded one by one.
         alone = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if alone else r"(?s).+").findall
         self.known: dict[str, list[int]] = {}
+        self.new: list[tuple[str, list[int]]] = []
 
     def merge(self, word: str) -> list[int]:
         """The piece numbers of ``word``, by merging adjacent symbols in order of score."""
-        pieces, symbols = self.pieces, list(word)
+        found: list[int] = []
+        for symbol in self._merge_short(word) if len(word) <= KNOWN_LENGTH else self._merge_long(word):
+            if symbol in self.pieces:
+                found.append(self.pieces[symbol])
+            else:
+                found += [self.bytes[b] for b in symbol.encode()]
+        return found
+
+    def _merge_short(self, word: str) -> list[str]:
+        """Merge with the agenda as a list: the score of each pair at the place of its left symbol."""
+        score, symbols = self.order.get, list(word)
+        agenda = [score(left + right, NO_PIECE) for left, right in zip(word, word[1:])]
+        while agenda and (best := min(agenda)) != NO_PIECE:
+            at = agenda.index(best)
+            symbols[at] = pair = symbols[at] + symbols.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = score(pair + symbols[at + 1], NO_PIECE)
+            if at:
+                agenda[at - 1] = score(symbols[at - 1] + pair, NO_PIECE)
+        return symbols
+
+    def _merge_long(self, word: str) -> Iterator[str]:
+        """Merge with the agenda as a heap, whose time hardly grows faster than the word."""
+        order, symbols = self.order, list(word)
         before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
-        agenda = [(pieces[pair][0], left, left + 1, pair) for left in range(len(word) - 1)
-                  if (pair := symbols[left] + symbols[left + 1]) in pieces]
+        agenda = [(order[pair], left, left + 1, pair) for left in range(len(word) - 1)
+                  if (pair := symbols[left] + symbols[left + 1]) in order]
         heapify(agenda)
         while agenda:
             _, left, right, pair = heappop(agenda)
@@ -58,32 +87,41 @@ class PieceEncoder:
             after[left] = end = after[right]
             if end < len(word):
                 before[end] = left
-                if (joined := pair + symbols[end]) in pieces:
-                    heappush(agenda, (pieces[joined][0], left, end, joined))
-            if (start := before[left]) >= 0 and (joined := symbols[start] + pair) in pieces:
-                heappush(agenda, (pieces[joined][0], start, left, joined))
-        found: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in pieces:
-                found.append(pieces[symbol][1])
-            else:
-                found += [self.bytes[b] for b in symbol.encode()]
-        return found
+                if (joined := pair + symbols[end]) in order:
+                    heappush(agenda, (order[joined], left, end, joined))
+            if (start := before[left]) >= 0 and (joined := symbols[start] + pair) in order:
+                heappush(agenda, (order[joined], start, left, joined))
+        return filter(None, symbols)
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> list[int]:
         """The piece numbers of ``text``, without marks for its begin and end."""
-        found, known = array("i"), self.known
+        found: list[int] = []
+        known = self.known
         for word in self.words(self.library.normalize(text)):
             numbers = known.get(word)
             if numbers is None:
                 numbers = self.merge(word)
+                self.new.append((word, numbers))
                 if len(word) <= KNOWN_LENGTH:
                     if len(known) >= KNOWN_WORDS:
                         known.clear()
                     known[word] = numbers
-            found.extend(numbers)
+            found += numbers
         return found
 
+    def check(self) -> None:
+        """Compare the words that were new since the last check with the library's encoding.
+
+        They are put together to texts of some hundred words. Only a run of spaces would join
+        the word that follows, so it ends its text."""
+        cuts = [0, *(i for i, (word, _) in enumerate(self.new, 1) if i % 256 == 0 or word.endswith(SPACE)), len(self.new)]
+        parts = [self.new[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+        texts = ["".join(word for word, _ in part) for part in parts]
+        numbers = [list(chain.from_iterable(n for _, n in part)) for part in parts]
+        if self.library.encode([text[self.prefix:] for text in texts], num_threads=1) != numbers:
+            raise ValueError("ids differ from those of the sentencepiece library")
+        self.new.clear()
+
 
 @lru_cache(maxsize=2)
 def encoder(model: bytes) -> PieceEncoder:
@@ -96,15 +134,14 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
     ``model`` holds the bytes of a sentencepiece model of the merge type. A null or empty text
     has no ids and an empty decoded text. Rows are neither merged nor dropped. Fails where
-    the ids of a text differ from the library's own.
+    the ids of a word differ from the library's own.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = encoder(model)
         for batch in slices(batches):
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            found = [pieces.encode(text).tolist() for text in texts]
-            if found != pieces.library.encode(texts, num_threads=1):
-                raise ValueError("ids differ from those of the sentencepiece library")
+            found = [pieces.encode(text) for text in texts]
+            pieces.check()
             yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.int32())),
                                    pa.array(pieces.library.decode(found, num_threads=1), pa.string())],
                                   names=["doc_id", "ids", "decoded"])

@@ -86,10 +86,10 @@ def odd_texts():
 def test_pieces_equal_those_of_the_library(vocabulary):
     library, pieces = SentencePieceProcessor(model_proto=vocabulary), PieceEncoder(vocabulary)
     for text in odd_texts():
-        assert pieces.encode(text).tolist() == library.encode(text)
+        assert pieces.encode(text) == library.encode(text)
     pieces.words = lambda text: [text] if text else []
     for text in odd_texts():
-        assert pieces.encode(text).tolist() == library.encode(text)
+        assert pieces.encode(text) == library.encode(text)
 
 
 def test_encoded_texts_decode_to_themselves(spark, vocabulary):
