@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 from logtally.llm.word_hashes import BASE, LETTERS_ONLY, mix, slices, text_bytes, word_hashes
 
 BITS = 20
+#: The bias of a model that has seen no labels.
+NO_EVIDENCE = -30.0
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -38,19 +40,25 @@ class ToxicityModel:
         self.features, self.weights, self.bias = features, weights, bias
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample: int = 20_000, rounds: int = 2, alpha: float = 1.0,
+    def fit(cls, docs: DataFrame, labels: DataFrame, sample: int = 20_000, rounds: int = 2, alpha: float = 1.0,
             beta: float = 1.0, l1: float = 8.0, l2: float = 0.1) -> ToxicityModel:
-        """Learn from at most about ``sample`` rows of ``labelled`` (text, label 0 or 1), in one task.
+        """Learn from at most about ``sample`` of ``labels`` (doc_id, label 0 or 1), in one task.
 
-        Rows without a label or text are left out. With one class only, every text gets
-        that class's share.
+        The labels are drawn by a hash of their doc_id before their texts are read from ``docs``
+        (doc_id, text), so only the drawn texts are moved. Rows without a doc_id, label or text
+        are left out, and a document with both labels counts as 1. With one class only, every
+        text gets that class's share; without any labels nothing is known to be toxic and
+        every score is close to 0.
         """
-        rows = labelled.where("text is not null and label is not null").select("text", F.col("label").cast("int"))
-        n = rows.count()
-        part = rows.sample(min(1.0, sample / n), seed=11) if n else rows
+        known = (labels.where("doc_id is not null and label is not null")
+                 .groupBy("doc_id").agg(F.max(F.col("label").cast("int")).alias("label")))
+        share = min(1.0, sample / max(1, known.count()))
+        drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+        part = docs.where("text is not null").select("doc_id", F.col("text").cast("string").alias("text")) \
+            .join(F.broadcast(drawn), "doc_id").select("text", "label")
         learned = (part.repartition(1).mapInArrow(_learn(rounds, alpha, beta, l1, l2), "feature bigint, weight double")
                    .toPandas().sort_values("feature"))
-        bias = learned.loc[learned["feature"] < 0, "weight"].sum()
+        bias = learned.loc[learned["feature"] < 0, "weight"].sum() if len(learned) else NO_EVIDENCE
         learned = learned[learned["feature"] >= 0]
         return cls(learned["feature"].to_numpy(), learned["weight"].to_numpy(), float(bias))
 
@@ -74,6 +82,8 @@ def _learn(rounds: int, alpha: float, beta: float, l1: float, l2: float):
             cuts = np.searchsorted(pairs >> BITS, np.arange(batch.num_rows + 1))
             examples += [((pairs[a:b] & ((1 << BITS) - 1)).astype(np.int32), float(y))
                          for a, b, y in zip(cuts[:-1], cuts[1:], batch.column(1).to_pylist())]
+        if not examples:
+            return
         size = 1 << BITS
         z, n = np.zeros(size + 1), np.zeros(size + 1)
 
@@ -115,7 +125,6 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_report(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Learn from three quarters of the labelled documents, score all, and mark the rest as held out."""
     fold = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
-    known = labels.where(~fold).select("doc_id", F.col("toxic").alias("label")).distinct()
-    model = ToxicityModel.fit(docs.select("doc_id", "text").join(known, "doc_id"))
+    model = ToxicityModel.fit(docs, labels.where(~fold).select("doc_id", F.col("toxic").alias("label")))
     return toxicity_scores(docs, model).select(
         "doc_id", fold.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
