@@ -19,11 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from logtally.llm.tables import stored
-from logtally.llm.word_hashes import LETTERS_ONLY, slices, text_bytes, word_hashes
+from logtally.llm.word_hashes import BASE, LETTERS_ONLY, slices, text_bytes, word_hashes
 
 FEATURES = 1 << 14
 STEP = 16
 ITEMS_PER_BLOCK = 4096
+TASKS_PER_CORE = 4
+#: Words of candidate stretches judged at a time.
+WORDS_AT_ONCE = 1 << 20
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -62,9 +65,11 @@ class LatentSpace:
         """Decompose the passages of ``texts`` (text, weight) by randomised subspace iteration.
 
         A text's weight is shared by its passages. Each round multiplies the current vectors
-        by A'A in one pass: every partition sends one bounded block, and the blocks are added
-        up by Spark.
+        by A'A in one pass: every task sends one bounded block, and the blocks are added up by
+        Spark. Partitions are merged into a few tasks per core first, so that the blocks grow
+        with the cluster and not with the number of partitions.
         """
+        texts = texts.coalesce(TASKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
         counts = (texts.mapInArrow(_passage_frequencies, "feature bigint, n bigint")
                   .groupBy("feature").agg(F.sum("n").alias("n")).toPandas())
         seen = np.zeros(FEATURES + 1)
@@ -216,12 +221,48 @@ class RareWords:
         return zip(row[starts].tolist(), item[starts].tolist(), begin[starts].tolist(), end[ends].tolist())
 
 
+class ItemWords:
+    """Rules out, many at a time, stretches of text without enough of an item's words close together.
+
+    Words of items are looked up in a table of hashed places, which may take a word for one of
+    the item's but never misses one, so no stretch that holds its item is ruled out.
+    """
+
+    def __init__(self, items: list[np.ndarray], shares: list[float]):
+        self.needed = np.array([len(w) - spared(len(w), s) for w, s in zip(items, shares)])
+        self.spans = np.array([span_size(len(w)) for w in items])
+        self.table = np.zeros(1 << 22, bool)
+        self.table[self._places(np.concatenate(items), np.repeat(np.arange(len(items)), [len(w) for w in items]))] = True
+
+    @staticmethod
+    def _places(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return (words ^ items.astype(np.uint64) * np.uint64(BASE)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(42)
+
+    def possible(self, hashes: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Which stretches ``hashes[begin:end]`` have a span with as many words of ``item`` as a match needs."""
+        kept, sizes = np.zeros(len(item), bool), end - begin
+        cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + WORDS_AT_ONCE, WORDS_AT_ONCE), "right")
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            part = slice(low, high)
+            if low == high:
+                continue
+            ends = np.cumsum(sizes[part])
+            owner = np.repeat(np.arange(high - low), sizes[part])
+            at = np.arange(ends[-1])
+            words = hashes[at + (end[part] - ends)[owner]]
+            counts = np.concatenate([[0], np.cumsum(self.table[self._places(words, item[part][owner])])])
+            inside = counts[np.minimum(at + self.spans[item[part]][owner], ends[owner])] - counts[at]
+            kept[low + owner[inside >= self.needed[item[part]][owner]]] = True
+        return kept
+
+
 def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: float, share: float, answer: int,
             least_words: int):
     queries = np.stack([space.words[_features(words)].sum(axis=0) for _, words in items])
     queries = (queries / np.maximum(np.linalg.norm(queries, axis=1), 1e-9)[:, None]).T.astype(np.float32)
     shares = [share if len(words) >= least_words else 1.0 for _, words in items]
     rare = RareWords([words for _, words in items], space.idf, shares)
+    wanted, lengths = ItemWords([words for _, words in items], shares), np.array([len(words) for _, words in items])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -230,9 +271,12 @@ def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: flo
             latent, row, first = _passages(space.words[features], at)
             close = latent @ queries >= cosine * np.linalg.norm(latent, axis=1)[:, None]
             found: dict[tuple[int, int], float] = {}
-            near = ((int(row[passage]), int(item), max(at[row[passage]], first[passage] - len(items[item][1])),
-                     min(at[row[passage] + 1], first[passage] + 2 * STEP + len(items[item][1])))
-                    for passage, item in zip(*np.nonzero(close)))
+            passage, item = np.nonzero(close)
+            text, size = row[passage], lengths[item]
+            begin = np.maximum(at[text], first[passage] - size)
+            end = np.minimum(at[text + 1], first[passage] + 2 * STEP + size)
+            left = wanted.possible(hashes, item, begin, end)
+            near = zip(*(column[left].tolist() for column in (text, item, begin, end)))
             for text, item, begin, end in chain(rare.places(hashes, at), near):
                 words, key = items[item][1], (text, item)
                 if found.get(key, 0.0) == 1.0:
