@@ -11,7 +11,7 @@ decodes the batch.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -29,6 +29,23 @@ KNOWN_WORDS, KNOWN_LENGTH = 1 << 19, 40
 NO_PIECE = float("inf")
 
 
+class KnownWords(dict[str, list[int]]):
+    """The piece numbers of words; ``new`` has the words merged since it was last cleared."""
+
+    def __init__(self, merge: Callable[[str], list[int]]):
+        super().__init__()
+        self.merge, self.new = merge, []
+
+    def __missing__(self, word: str) -> list[int]:
+        numbers = self.merge(word)
+        self.new.append((word, numbers))
+        if len(word) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_WORDS:
+                self.clear()
+            self[word] = numbers
+        return numbers
+
+
 class PieceEncoder:
     """The pieces of a vocabulary, given as the bytes of a sentencepiece model of the merge type."""
 
@@ -44,9 +61,9 @@ class PieceEncoder:
         self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         # Where no piece has a space after another character, words can be encoded one by one.
         alone = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if alone else r"(?s).+").findall
-        self.known: dict[str, list[int]] = {}
-        self.new: list[tuple[str, list[int]]] = []
+        self.split = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if alone else r"(?s).+").findall
+        self.simple = alone and self.prefix and read.normalizer_spec.escape_whitespaces
+        self.known = KnownWords(self.merge)
 
     def merge(self, word: str) -> list[int]:
         """The piece numbers of ``word``, by merging adjacent symbols in order of score."""
@@ -93,34 +110,29 @@ class PieceEncoder:
                 heappush(agenda, (order[joined], start, left, joined))
         return filter(None, symbols)
 
+    def words(self, text: str) -> list[str]:
+        """The stretches of a normalised text that no piece reaches across."""
+        if self.simple and SPACE * 2 not in text:
+            return text.replace(SPACE, " " + SPACE).split(" ")[1:]
+        return self.split(text)
+
     def encode(self, text: str) -> list[int]:
         """The piece numbers of ``text``, without marks for its begin and end."""
-        found: list[int] = []
-        known = self.known
-        for word in self.words(self.library.normalize(text)):
-            numbers = known.get(word)
-            if numbers is None:
-                numbers = self.merge(word)
-                self.new.append((word, numbers))
-                if len(word) <= KNOWN_LENGTH:
-                    if len(known) >= KNOWN_WORDS:
-                        known.clear()
-                    known[word] = numbers
-            found += numbers
-        return found
+        return list(chain.from_iterable(map(self.known.__getitem__, self.words(self.library.normalize(text)))))
 
     def check(self) -> None:
         """Compare the words that were new since the last check with the library's encoding.
 
         They are put together to texts of some hundred words. Only a run of spaces would join
         the word that follows, so it ends its text."""
-        cuts = [0, *(i for i, (word, _) in enumerate(self.new, 1) if i % 256 == 0 or word.endswith(SPACE)), len(self.new)]
-        parts = [self.new[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
+        new = self.known.new
+        cuts = [0, *(i for i, (word, _) in enumerate(new, 1) if i % 256 == 0 or word.endswith(SPACE)), len(new)]
+        parts = [new[a:b] for a, b in zip(cuts, cuts[1:]) if a < b]
         texts = ["".join(word for word, _ in part) for part in parts]
         numbers = [list(chain.from_iterable(n for _, n in part)) for part in parts]
         if self.library.encode([text[self.prefix:] for text in texts], num_threads=1) != numbers:
             raise ValueError("ids differ from those of the sentencepiece library")
-        self.new.clear()
+        new.clear()
 
 
 @lru_cache(maxsize=2)

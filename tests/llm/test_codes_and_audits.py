@@ -87,7 +87,7 @@ def test_pieces_equal_those_of_the_library(vocabulary):
     library, pieces = SentencePieceProcessor(model_proto=vocabulary), PieceEncoder(vocabulary)
     for text in odd_texts():
         assert pieces.encode(text) == library.encode(text)
-    pieces.words = lambda text: [text] if text else []
+    pieces.simple, pieces.split = False, lambda text: [text] if text else []
     for text in odd_texts():
         assert pieces.encode(text) == library.encode(text)
 
