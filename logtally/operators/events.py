@@ -34,6 +34,12 @@ def accepted_events(parsed: DataFrame, keep: Sequence[str],
     return _rows_where(parsed, F.when(F.col(PARSED).isNotNull(), F.struct(*cols)))
 
 
+def all_lines(parsed: DataFrame, keep: Sequence[str], fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Every line of a parsed table as ``keep`` columns plus the event ``fields``, NULL for a rejected line."""
+    return parsed.select(F.inline(F.array(F.struct(*[F.col(k) for k in keep],
+                                                   *[F.col(f"{PARSED}.{f}").alias(f) for f in fields]))))
+
+
 def rejected_lines(parsed: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Rejected lines of a parsed table, as ``keep`` columns."""
     return _rows_where(parsed, F.when(F.col(PARSED).isNull(), F.struct(*[F.col(k) for k in keep])))

@@ -16,13 +16,16 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 
-def message_lines(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY + ("msg_ts",)) -> DataFrame:
+def message_lines(messages: DataFrame, keep: tuple[str, ...] = MESSAGE_KEY + ("msg_ts",),
+                  every_message: bool = False) -> DataFrame:
     """One row per line of each message: ``keep`` columns, ``line_index`` (0-based) and ``line``.
 
     The value is decoded as UTF-8 (invalid bytes become U+FFFD) and split at each line
     feed, trailing empty pieces dropped: an empty value gives one empty line, a NULL value
-    none, and a carriage return before a line feed stays in its line.
+    none, and a carriage return before a line feed stays in its line. With ``every_message`` a
+    message without lines has one row, its ``line`` NULL.
     """
+    explode = F.posexplode_outer if every_message else F.posexplode
     pieces = split_lines(decode_utf8(F.col("value")))
-    return messages.select(*keep, F.posexplode(pieces).alias("line_index", "line")) \
+    return messages.select(*keep, explode(pieces).alias("line_index", "line")) \
         .withColumn("line_index", F.col("line_index").cast("int"))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from logtally.functions.encoding import space_tokens, whitespace_tokens
 from logtally.functions.text import DEFAULT_STOP_WORDS, is_counted_word, normalise_piece, text_pieces
+from logtally.functions.timekeys import MICROS_PER_SECOND, batch_end
 
 
 def words(lines: DataFrame, text_col: str = "value", keep: Sequence[str] = (),
@@ -66,13 +68,75 @@ def corpus_totals(lines: DataFrame, text_col: str = "value",
                              total.alias("total_words"))
 
 
+@dataclass(frozen=True)
+class Slices:
+    """Stretches of ``seconds`` of arrival time, aligned to the epoch; the column ``end`` holds the
+    end of a row's slice. ``per_window`` slices make a window, which slides by one slice."""
+    end: str
+    seconds: int
+    per_window: int = 1
+
+    @classmethod
+    def of_window(cls, window_seconds: int, slide_seconds: int) -> Slices:
+        if window_seconds % slide_seconds:
+            raise ValueError("the slide must divide the window")
+        return cls("slice_end", slide_seconds, window_seconds // slide_seconds)
+
+    @property
+    def window_end(self) -> str:
+        """The column that holds the end of a window."""
+        return self.end if self.per_window == 1 else "window_end"
+
+
+def in_windows(slices: DataFrame, how: Slices, departed: bool = False) -> DataFrame:
+    """Each row of ``slices`` once per window that holds its slice, with the window's end in place
+    of the slice's. With ``departed``, also once in the next window, with ``left`` true."""
+    if how.per_window == 1:
+        return slices
+    end = F.unix_micros(how.end)
+    ends = F.array(*[F.struct(F.timestamp_micros(end + i * how.seconds * MICROS_PER_SECOND).alias(how.window_end),
+                              F.lit(i == how.per_window).alias("left")) for i in range(how.per_window + departed)])
+    rest = [c for c in slices.columns if c != how.end]
+    spread = slices.select(*rest, F.inline(ends)).select(how.window_end, *rest, "left")
+    return spread if departed else spread.drop("left")
+
+
+def window_counts(slices: DataFrame, keys: Sequence[str], how: Slices, name: str = "count",
+                  departed: bool = False) -> DataFrame:
+    """Merge counts per slice and key into counts per window and key.
+
+    Rows are dealt by key once and merged where they lie, so each crosses the network once and
+    not once per window. With ``departed``, a key that has just left the window has a row with 0."""
+    dealt = slices.repartition(*keys) if keys else slices
+    value = F.when(F.col("left"), F.lit(0)).otherwise(F.col(name)) if departed and how.per_window > 1 else F.col(name)
+    return (in_windows(dealt, how, departed).groupBy(how.window_end, *keys)
+            .agg(F.sum(value).cast("bigint").alias(name)))
+
+
+def rising(slices: DataFrame, key: str, how: Slices, top: int) -> DataFrame:
+    """Per window, the ``top`` keys whose count rose most against the window that ends where it begins.
+
+    ``slices`` has counts per slice and key in ``total_count``. Returns window_end, rank, the key,
+    count and previous; only keys that rose, equal rises in order of the key."""
+    both = Slices(how.end, how.seconds, 2 * how.per_window)
+    step = how.seconds * MICROS_PER_SECOND
+    dealt = slices.select(key, "total_count", how.end, F.unix_micros(how.end).alias("at")).repartition(key)
+    inside = F.unix_micros("window_end") - F.col("at") < how.per_window * step
+    n = F.col("total_count")
+    counts = (in_windows(dealt, both).groupBy("window_end", key)
+              .agg(F.sum(F.when(inside, n).otherwise(0)).alias("count"), F.sum(F.when(inside, 0).otherwise(n)).alias("previous"))
+              .where("count > previous"))
+    rank = F.row_number().over(Window.partitionBy("window_end").orderBy(F.desc(F.col("count") - F.col("previous")), key))
+    return counts.withColumn("rank", rank).where(F.col("rank") <= top).select("window_end", "rank", key, "count", "previous")
+
+
 def windowed_counts(rows: DataFrame, time_col: str, keys: Sequence[str],
                     window_seconds: int, slide_seconds: int, name: str = "count") -> DataFrame:
     """Occurrences per key in windows of ``window_seconds`` sliding every ``slide_seconds``,
-    aligned to the epoch: the window ending at E holds [E − window, E). Works on streams."""
-    w = F.window(F.col(time_col), f"{window_seconds} seconds", f"{slide_seconds} seconds")
-    return (rows.groupBy(w.alias("_w"), *keys).agg(F.count(F.lit(1)).alias(name))
-            .select(F.col("_w.end").alias("window_end"), *keys, name))
+    aligned to the epoch: the window ending at E holds [E − window, E)."""
+    how = Slices.of_window(window_seconds, slide_seconds)
+    per_slice = counts(rows.select(batch_end(F.col(time_col), slide_seconds).alias(how.end), *keys), [how.end, *keys], name)
+    return window_counts(per_slice, keys, how, name)
 
 
 def keep_departed(window_counts: DataFrame, keys: Sequence[str], slide_seconds: int,

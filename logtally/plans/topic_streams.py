@@ -14,20 +14,26 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtally.operators import reports as rp
 from logtally.plans.stored_logs import ranges as stored_ranges, run_log_reports
 from logtally.session import job_dir
-from logtally.sources.tables import LOG_FILES, LOG_MESSAGES, read_table, stream_table
+from logtally.sinks.handlers import BatchHandler, print_batch
+from logtally.sources.tables import LOG_FILES, LOG_MESSAGES, read_table, stream_in_parts, stream_table
 from logtally.streaming import log_reports as lr
-from logtally.streaming.runner import Report, ReportView, counter_tables, run_to_end
+from logtally.streaming.runner import Report, ReportView, counter_tables, hand_on_rest, run_to_end
 
 REPLAY = {"availableNow": True}
+#: Rows printed of each batch's counts.
+PREVIEW = 10
 
 
-def replay_reports(spark: SparkSession, folder: str, name: str,
-                   reports: Sequence[Report]) -> dict[str, ReportView]:
-    """Run the streaming log reports over the stored messages; return their tables."""
-    root = job_dir(spark, name)
-    q, _ = lr.start_log_reports(stream_table(spark, folder, LOG_MESSAGES), reports,
-                             root + "/tables", root + "/checkpoint", trigger=REPLAY)
+def replay_reports(spark: SparkSession, folder: str, name: str, reports: Sequence[Report],
+                   handler: BatchHandler | None = None) -> dict[str, ReportView]:
+    """Run the streaming log reports over the stored messages; return their tables.
+
+    ``handler`` is given each batch's counts; by default their first rows are printed."""
+    root, handler = job_dir(spark, name), handler or print_batch(PREVIEW)
+    q, stream_id = lr.start_log_reports(stream_table(spark, folder, LOG_MESSAGES), reports,
+                                        root + "/tables", root + "/checkpoint", handler, trigger=REPLAY)
     run_to_end(q)
+    hand_on_rest(spark, root + "/tables", stream_id, reports, handler)
     return counter_tables(spark, root + "/tables", reports)
 
 
@@ -137,6 +143,21 @@ def backfill_totals(spark: SparkSession, folder: str) -> DataFrame:
     return _combined(tables)
 
 
+def compact_report_tables(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """The running totals of the topic, kept as one snapshot that takes the place of all batches' counts.
+
+    The messages come in ``parts`` batches by arrival. The tables are compacted after every second
+    one, while messages are still to come, and once more after the last."""
+    root, reports = job_dir(spark, "compact_report_tables"), lr.total_reports(_ranges(spark, folder))
+    messages = stream_in_parts(read_table(spark, folder, LOG_MESSAGES), "msg_ts", parts, root + "/messages")
+    q, _ = lr.start_log_reports(messages, reports, root + "/tables", root + "/checkpoint", print_batch(PREVIEW),
+                                trigger=REPLAY, compact_every=2)
+    run_to_end(q)
+    tables = counter_tables(spark, root + "/tables", reports)
+    tables["status_totals"].table.compact()
+    return _combined(tables)
+
+
 def event_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the stored messages into a typed event table and a quarantine; return the
     event table as written."""

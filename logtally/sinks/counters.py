@@ -8,6 +8,12 @@ its folder instead of adding twice. Every stream (one per checkpoint) writes und
 own ``stream_id``, because batch ids start again at 0 with a new checkpoint. Other
 sources, such as a one-off backfill, add their counts under a stable ``stream_id`` of
 their own, so running them twice changes nothing.
+
+Compaction sums all parts into one snapshot, ``<path>_snapshots/version=<v>``. Next to it,
+``<path>_versions/version=<v>`` names the last batch of each stream that the snapshot holds. That
+is one file, written last, so readers pass from the parts to the snapshot in one step and see
+every count once. They leave out the parts of batches that their snapshot holds, also of one
+that runs again later.
 """
 
 from __future__ import annotations
@@ -41,6 +47,8 @@ class ReportTable:
             cols.append(f"`{SKETCH}` binary")
         self.data_schema = ", ".join(cols)
         self.schema = self.data_schema + ", stream_id string, batch_id bigint, report string"
+        self._written: list[str] = []
+        self._replaced: list[str] = []
 
     def create(self) -> "ReportTable":
         """Create the table when absent; an existing table is left as it is."""
@@ -64,15 +72,76 @@ class ReportTable:
         union = frames[0]
         for f in frames[1:]:
             union = union.unionByName(f)
-        (union.write.mode("overwrite").partitionBy("report")
-         .parquet(f"{self.path}/stream_id={stream_id}/batch_id={int(batch_id)}"))
-
-    def deltas(self, name: str, stream_id: str | None = None) -> DataFrame:
-        d = (self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
-             .where(F.col("report") == name))
-        if stream_id is not None:
-            d = d.where(F.col("stream_id") == stream_id)
-        return d
+        self.store(union, stream_id, batch_id)
+
+    def _part(self, stream_id: str, batch_id: int) -> str:
+        return f"{self.path}/stream_id={stream_id}/batch_id={int(batch_id)}"
+
+    def store(self, counts: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Store the counts of one batch, all reports in one table told apart by ``report``."""
+        path = self._part(stream_id, batch_id)
+        counts.select(*self.columns, VALUE, *([SKETCH] if self.sketch else []), "report") \
+            .write.mode("overwrite").partitionBy("report").parquet(path)
+        self._written.append(path)
+
+    def part(self, name: str, stream_id: str, batch_id: int) -> DataFrame:
+        """What one batch added to report ``name``: its keys and ``total_count``."""
+        rows = self.spark.read.schema(self.data_schema + ", report string").parquet(self._part(stream_id, batch_id))
+        return rows.where(F.col("report") == name).select(*self.reports[name], VALUE)
+
+    def _version(self) -> tuple[int, dict[str, int]]:
+        """The newest snapshot's number (0: none) and the last batch of each stream that it holds."""
+        try:
+            versions = self.spark.read.schema("stream_id string, last_batch bigint, version int").parquet(
+                self.path + "_versions")
+        except AnalysisException:
+            return 0, {}
+        newest = versions.where(F.col("version") == versions.select(F.max("version")).scalar()).collect()
+        return max((r["version"] for r in newest), default=0), {r["stream_id"]: r["last_batch"] for r in newest}
+
+    def _parts_since(self, last: Mapping[str, int]) -> DataFrame:
+        """The parts of all batches but those up to the ``last`` of their stream."""
+        rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
+        for stream, batch in last.items():
+            rows = rows.where((F.col("stream_id") != stream) | (F.col("batch_id") > batch))
+        return rows
+
+    def deltas(self, name: str | None = None, stream_id: str | None = None) -> DataFrame:
+        """The stored counts of report ``name`` (default: of all), several rows for a key: those of
+        the newest snapshot and of every batch since. Parts that the snapshot replaces are not opened."""
+        version, last = self._version()
+        rows = self._parts_since(last)
+        if version:
+            rows = rows.unionByName(
+                self.spark.read.schema(self.data_schema + ", stream_id string, report string")
+                .parquet(f"{self.path}_snapshots/version={version}"), allowMissingColumns=True)
+        if name is not None:
+            rows = rows.where(F.col("report") == name)
+        return rows if stream_id is None else rows.where(F.col("stream_id") == stream_id)
+
+    def compact(self) -> None:
+        """Replace all parts by one snapshot with one row per stream, report and key.
+
+        Run it between the batches of the streams that write here, one compaction at a time.
+        Parts that this object wrote are deleted one compaction after they were replaced, when
+        readers have moved on; those of earlier runs stay until their owner removes them."""
+        version, last = self._version()
+        new = self._parts_since(last).groupBy("stream_id").agg(F.max("batch_id").alias("last")).collect()
+        if not new:
+            return
+        ends = last | {r["stream_id"]: r["last"] for r in new}
+        keys = ["stream_id", "report", *self.columns]
+        sums = [F.sum(VALUE).cast("bigint").alias(VALUE)]
+        if self.sketch:
+            sums.append(F.hll_union_agg(SKETCH, True).alias(SKETCH))
+        self.deltas().groupBy(*keys).agg(*sums).write.mode("overwrite").partitionBy("stream_id", "report").parquet(
+            f"{self.path}_snapshots/version={version + 1}")
+        self.spark.createDataFrame(list(ends.items()), "stream_id string, last_batch bigint").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}_versions/version={version + 1}")
+        for path in self._replaced:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self._replaced, self._written = self._written, []
 
     def totals(self, name: str, stream_id: str | None = None) -> DataFrame:
         """One row per key of report ``name`` with a positive total; with ``stream_id``,
@@ -90,13 +159,12 @@ class ReportTable:
         return (d.groupBy(*keys).agg(F.sum(VALUE).cast("bigint").alias(VALUE))
                 .where(F.col(VALUE) > 0))
 
-    def estimates(self, name: str, out: str = "distinct_est") -> DataFrame:
+    @staticmethod
+    def merge_sketches(rows: DataFrame, keys: list[str], out: str) -> DataFrame:
         """Per key: the total count and the distinct estimate of the unioned HyperLogLog
         sketches, which stays right however the stream was cut into batches."""
-        keys = list(self.reports[name])
-        return (self.deltas(name).groupBy(*keys)
-                .agg(F.sum(VALUE).cast("bigint").alias(VALUE),
-                     F.hll_sketch_estimate(F.hll_union_agg(SKETCH, True)).alias(out)))
+        return rows.groupBy(*keys).agg(F.sum(VALUE).cast("bigint").alias(VALUE),
+                                       F.hll_sketch_estimate(F.hll_union_agg(SKETCH, True)).alias(out))
 
 
 def stream_identity(spark: SparkSession, checkpoint: str) -> str:

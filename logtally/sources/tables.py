@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 LOG_MESSAGES = "log_messages"
 LOG_FILES = "log_files"
@@ -34,3 +34,16 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
+
+
+def stream_in_parts(table: DataFrame, time_col: str, parts: int, folder: str) -> DataFrame:
+    """Replay ``table`` as a stream of up to ``parts`` batches in order of ``time_col``.
+
+    Its rows are first written to ``folder``, a file for each stretch of time; stretches hold about
+    the same number of rows. Rows without a time come with the first."""
+    spark, time = table.sparkSession, F.unix_micros(time_col)
+    cuts = table.select(F.percentile_approx(time, [i / parts for i in range(1, parts)], 10_000)).first()[0] or []
+    part = sum((F.coalesce(time > cut, F.lit(False)).cast("int") for cut in sorted(set(cuts))), F.lit(0))
+    for i in range(len(set(cuts)) + 1):
+        table.where(part == i).coalesce(1).write.parquet(f"{folder}/part={i}")
+    return (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/part=*"))

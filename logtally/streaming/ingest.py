@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.operators import events as ev
 from logtally.operators.messages import MESSAGE_KEY, message_lines
 from logtally.sinks.counters import stream_identity
-from logtally.streaming.log_reports import dedupe_messages
+from logtally.streaming.log_reports import dedupe_messages, numbered
+from logtally.streaming.seen import SeenMessages
 
 LINE_COLUMNS = MESSAGE_KEY + ("line_index", "msg_ts")
 EVENT_SCHEMA = ("topic string, partition_id int, msg_offset bigint, line_index int, msg_ts timestamp, "
@@ -32,18 +33,24 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
     spark = messages.sparkSession
     stream_id = stream_identity(spark, checkpoint)
 
+    by_offset = numbered(messages)
+    seen = SeenMessages(spark, f"{events_table.rstrip('/')}_memory/{stream_id}") if by_offset else None
+
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
+        parsed = (seen.new_rows(batch, batch_id, ("line_index",)) if seen else batch).persist()
         try:
             part = f"stream_id={stream_id}/batch_id={batch_id}"
             ev.accepted_events(parsed, LINE_COLUMNS).write.mode("overwrite").parquet(
                 f"{events_table.rstrip('/')}/{part}")
-            ev.rejected_lines(parsed, LINE_COLUMNS + ("line",)).write.mode("overwrite").parquet(
+            ev.rejected_lines(parsed, LINE_COLUMNS + ("line",)).where("line is not null").write.mode("overwrite").parquet(
                 f"{quarantine_table.rstrip('/')}/{part}")
+            if seen:
+                seen.remember(parsed, batch_id)
         finally:
             parsed.unpersist()
 
-    parsed_stream = ev.parse_lines(message_lines(dedupe_messages(messages)), "line")
+    once = messages if by_offset else dedupe_messages(messages)
+    parsed_stream = ev.parse_lines(message_lines(once, every_message=True), "line")
     writer = parsed_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)

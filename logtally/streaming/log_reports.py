@@ -17,18 +17,33 @@ from pyspark.sql.streaming import StreamingQuery
 from logtally.functions.timekeys import batch_end, epoch_minute
 from logtally.operators import events as ev, geo, reports as rp
 from logtally.operators.messages import MESSAGE_KEY, message_lines
+from logtally.operators.words import Slices
 from logtally.sinks.handlers import BatchHandler
-from logtally.streaming.runner import Report, start_counting
+from logtally.streaming.runner import Arrivals, JointReports, Report, start_counting
 
 
 def dedupe_messages(messages: DataFrame, key: Sequence[str] = MESSAGE_KEY) -> DataFrame:
     """One row per message key, however far apart and in whatever order the copies arrive.
 
-    On a stream the keys seen are kept in the state store for as long as the stream lives,
-    and no message is dropped for being late."""
+    On a stream the keys seen are kept in the state store for as long as the stream lives, and
+    no message is dropped for being late. Where messages are numbered, ``SeenMessages`` does
+    the same with far less to remember."""
     return messages.dropDuplicates(list(key))
 
 
+def message_rows(messages: DataFrame) -> DataFrame:
+    """The lines of a stream of messages as events, with the coordinates that tell copies apart.
+
+    A rejected line has no ``ip``; a message without lines has one such row."""
+    parsed = ev.parse_lines(message_lines(messages, every_message=True), "line")
+    return ev.all_lines(parsed, (*MESSAGE_KEY, "line_index", "msg_ts"), ("ip", "ts", "status_code"))
+
+
+def numbered(messages: DataFrame) -> bool:
+    """Whether the messages of a partition are numbered, as in a topic; records of a sharded stream are not."""
+    return dict(messages.dtypes)["msg_offset"] in ("bigint", "int")
+
+
 def batch_events(batch: DataFrame) -> DataFrame:
     """Accepted events of one batch of messages, with the arrival time of their message."""
     parsed = ev.parse_lines(message_lines(batch), "line")
@@ -50,8 +65,8 @@ def minute_report() -> Report:
                   ("epoch_minute",))
 
 
-def location_report(ranges: DataFrame) -> Report:
-    prepared = geo.prepare_ranges(ranges)
+def location_report(prepared: DataFrame) -> Report:
+    """Hits per place, with ranges as ``geo.prepare_ranges`` gives them."""
     return Report("location_totals", {"country": "string", "city": "string"},
                   lambda e: _count(geo.locate(e, None, prepared=prepared), "country", "city"),
                   ("country", "city"))
@@ -62,80 +77,64 @@ def per_batch_reports(ranges: DataFrame | None, batch_seconds: int = 5,
     """Counts per fixed batch of arrival time (the batch ending at the first multiple of
     ``batch_seconds`` after ``msg_ts``), one report per kind."""
     be = batch_end(F.col("msg_ts"), batch_seconds).alias("batch_end")
-    out = []
+    how, out = Slices("batch_end", batch_seconds), []
     if "status" in which:
         out.append(Report("batch_status", {"batch_end": "timestamp", "status_code": "int"},
-                          lambda e: _count(e.select(be, "status_code"), "batch_end", "status_code"),
-                          ("batch_end", "status_code")))
+                          lambda e: _count(e.select(be, "status_code"), "batch_end", "status_code"), slices=how))
     if "minute" in which:
         out.append(Report("batch_minute", {"batch_end": "timestamp", "epoch_minute": "bigint"},
                           lambda e: _count(e.select(be, epoch_minute(F.col("ts")).alias("epoch_minute")),
-                                           "batch_end", "epoch_minute"),
-                          ("batch_end", "epoch_minute")))
+                                           "batch_end", "epoch_minute"), slices=how))
     if "location" in which and ranges is not None:
         prepared = geo.prepare_ranges(ranges)
         out.append(Report("batch_location", {"batch_end": "timestamp", "country": "string", "city": "string"},
                           lambda e: _count(geo.locate(e.withColumn("batch_end", be), None, prepared=prepared),
-                                           "batch_end", "country", "city"),
-                          ("batch_end", "country", "city")))
+                                           "batch_end", "country", "city"), slices=how))
     return out
 
 
 def sliding_status_report(window_seconds: int, slide_seconds: int) -> Report:
     """Hits per status in windows of arrival time sliding every ``slide_seconds``."""
-    if window_seconds % slide_seconds:
-        raise ValueError("the slide must divide the window")
-    w = F.window(F.col("msg_ts"), f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    how = Slices.of_window(window_seconds, slide_seconds)
 
     def compute(e: DataFrame) -> DataFrame:
-        return _count(e.select(w.end.alias("window_end"), "status_code"), "window_end", "status_code")
-    return Report("sliding_status", {"window_end": "timestamp", "status_code": "int"}, compute,
-                  ("window_end", "status_code"))
+        return _count(e.select(batch_end(F.col("msg_ts"), slide_seconds).alias(how.end), "status_code"), how.end, "status_code")
+    return Report("sliding_status", {how.end: "timestamp", "status_code": "int"}, compute, slices=how)
 
 
 def total_reports(ranges: DataFrame | None,
                   which: Sequence[str] = ("status", "minute", "location")) -> list[Report]:
     """Running totals per status, minute and location (those in ``which``).
 
-    All three together are counted in one aggregation with grouping sets; its small result
-    is kept while a batch is stored, and each report reads its rows from it."""
+    All three together are counted in one aggregation with grouping sets."""
     if ranges is not None and set(which) == {"status", "minute", "location"}:
         prepared = geo.prepare_ranges(ranges)
 
-        held: dict[str, DataFrame] = {}
-
-        def counted(e: DataFrame) -> DataFrame:
-            """The three reports of a batch, counted once; the batch before is released."""
-            if held.get("events") is not e:
-                if held:
-                    held["counts"].unpersist()
-                held.update(events=e, counts=rp.report_counts(geo.locate(e, None, how="left", prepared=prepared)).persist())
-            return held["counts"]
-
-        def one(name: str, keys: Sequence[str]):
-            def compute(e: DataFrame) -> DataFrame:
-                return counted(e).where(F.col("report") == name).select(*keys, "total_count")
-            return compute
-        return [Report("status_totals", {"status_code": "int"}, one("status", ["status_code"]), ("status_code",)),
-                Report("minute_totals", {"epoch_minute": "bigint"}, one("minute", ["epoch_minute"]), ("epoch_minute",)),
-                Report("location_totals", {"country": "string", "city": "string"},
-                       one("location", ["country", "city"]), ("country", "city"))]
+        def count(e: DataFrame) -> DataFrame:
+            counts = rp.report_counts(geo.locate(e, None, how="left", prepared=prepared))
+            return counts.withColumn("report", F.concat("report", F.lit("_totals")))
+        return JointReports([status_report(), minute_report(), location_report(prepared)], count)
     out = []
     if "status" in which:
         out.append(status_report())
     if "minute" in which:
         out.append(minute_report())
     if "location" in which and ranges is not None:
-        out.append(location_report(ranges))
+        out.append(location_report(geo.prepare_ranges(ranges)))
     return out
 
 
 def start_log_reports(messages: DataFrame, reports: Sequence[Report], root: str, checkpoint: str,
                       handler: BatchHandler | None = None,
-                      trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
+                      trigger: Mapping[str, object] | None = None, batch_seconds: int = 5,
+                      clock: DataFrame | None = None, compact_every: int | None = None) -> tuple[StreamingQuery, str]:
     """Start the streaming log reports over a stream of topic messages.
 
     Copies of a message (same topic, partition and offset) count once; each batch is
-    parsed once for all ``reports``; counts go to counter tables under ``root``."""
-    return start_counting(dedupe_messages(messages), batch_events, reports,
-                          root, checkpoint, handler, trigger)
+    parsed once for all ``reports``; counts go to counter tables under ``root``. See
+    ``start_counting`` for what ``handler`` is given."""
+    by_offset = numbered(messages)
+    arrivals = Arrivals("msg_ts", batch_seconds, clock, messages=by_offset, within=("line_index",))
+    return start_counting(messages if by_offset else dedupe_messages(messages), message_rows, reports, root, checkpoint,
+                          arrivals, handler, trigger, expand=lambda rows: rows.where("ip is not null"),
+                          compact_every=compact_every)

@@ -12,9 +12,11 @@ from logtally.functions.encoding import decode_utf8
 from logtally.functions.text import DEFAULT_STOP_WORDS
 from logtally.functions.timekeys import batch_end
 from logtally.operators import words as wd
+from logtally.operators.messages import MESSAGE_KEY
+from logtally.operators.words import Slices
 from logtally.sinks.handlers import BatchHandler
-from logtally.streaming.log_reports import dedupe_messages
-from logtally.streaming.runner import Report, start_counting
+from logtally.streaming.log_reports import dedupe_messages, numbered
+from logtally.streaming.runner import Arrivals, Report, start_counting
 
 # Bound on the HyperLogLog sketches of distinct words: 2^14 registers, about 0.8%
 # relative standard error.
@@ -25,38 +27,47 @@ def _count(df: DataFrame, *cols) -> DataFrame:
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("total_count"))
 
 
+def _per_slice(how: Slices, key: str, name: str, time_col: str) -> Report:
+    """Occurrences of ``key`` per slice of arrival time."""
+    def compute(rows: DataFrame) -> DataFrame:
+        return _count(rows.select(batch_end(F.col(time_col), how.seconds).alias(how.end), key), how.end, key)
+    return Report(name, {how.end: "timestamp", key: "string"}, compute, slices=how)
+
+
 def batch_word_report(batch_seconds: int, time_col: str = "arrival_ts") -> Report:
     """Words per fixed batch of arrival time, not cumulative."""
-    def compute(w: DataFrame) -> DataFrame:
-        return _count(w.select(batch_end(F.col(time_col), batch_seconds).alias("batch_end"), "word"),
-                      "batch_end", "word")
-    return Report("batch_words", {"batch_end": "timestamp", "word": "string"}, compute, ("batch_end", "word"))
+    return _per_slice(Slices("batch_end", batch_seconds), "word", "batch_words", time_col)
 
 
 def window_word_report(window_seconds: int, slide_seconds: int, time_col: str = "arrival_ts") -> Report:
-    """Words per window of arrival time sliding every ``slide_seconds``."""
-    def compute(w: DataFrame) -> DataFrame:
-        return wd.windowed_counts(w, time_col, ["word"], window_seconds, slide_seconds, "total_count")
-    return Report("window_words", {"window_end": "timestamp", "word": "string"}, compute, ("window_end", "word"))
+    """Words per window of arrival time sliding every ``slide_seconds``, counted once per slide."""
+    return _per_slice(Slices.of_window(window_seconds, slide_seconds), "word", "window_words", time_col)
+
+
+def trending_word_report(window_seconds: int, slide_seconds: int, top: int, time_col: str = "arrival_ts") -> Report:
+    """At every slide, the ``top`` words whose count rose most against the window before."""
+    report = window_word_report(window_seconds, slide_seconds, time_col)
+    how = report.slices
+    report.name, report.sort = "trending_words", ("window_end", "rank")
+    report.merge, report.reach = lambda slices: wd.rising(slices, "word", how, top), 2 * how.per_window - 1
+    return report
 
 
 def window_distinct_report(window_seconds: int, slide_seconds: int, time_col: str = "arrival_ts") -> Report:
-    """Per window: the number of words and a HyperLogLog sketch of the distinct words."""
-    win = F.window(F.col(time_col), f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    """Per window: the number of words and a HyperLogLog sketch of the distinct words, made
+    once per slide."""
+    how = Slices.of_window(window_seconds, slide_seconds)
 
     def compute(w: DataFrame) -> DataFrame:
-        return (w.groupBy(win.end.alias("window_end"))
+        return (w.groupBy(batch_end(F.col(time_col), slide_seconds).alias(how.end))
                 .agg(F.count(F.lit(1)).alias("total_count"),
                      F.hll_sketch_agg("word", SKETCH_LG_K).alias("sketch")))
-    return Report("window_distinct", {"window_end": "timestamp"}, compute, ("window_end",), sketch=True)
+    return Report("window_distinct", {how.end: "timestamp"}, compute, sketch=True, slices=how)
 
 
 def batch_token_report(batch_seconds: int, time_col: str = "arrival_ts") -> Report:
     """Raw tokens per fixed batch of arrival time."""
-    def compute(t: DataFrame) -> DataFrame:
-        return _count(t.select(batch_end(F.col(time_col), batch_seconds).alias("batch_end"), "token"),
-                      "batch_end", "token")
-    return Report("batch_tokens", {"batch_end": "timestamp", "token": "string"}, compute, ("batch_end", "token"))
+    return _per_slice(Slices("batch_end", batch_seconds), "token", "batch_tokens", time_col)
 
 
 def line_words(stop_words: Iterable[str] = DEFAULT_STOP_WORDS, time_col: str = "arrival_ts"):
@@ -68,35 +79,41 @@ def start_line_word_counts(lines: DataFrame, report: Report, root: str, checkpoi
                            handler: BatchHandler | None = None,
                            trigger: Mapping[str, object] | None = None,
                            stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
-                           spread_to: int | None = None) -> tuple[StreamingQuery, str]:
+                           spread_to: int | None = None, clock: DataFrame | None = None) -> tuple[StreamingQuery, str]:
     """Count the normalised words of a line stream (``value, arrival_ts``) with ``report``."""
-    return start_counting(lines, line_words(stop_words), [report], root, checkpoint, handler, trigger,
-                          spread_to=spread_to)
+    return start_counting(lines, line_words(stop_words), [report], root, checkpoint, Arrivals("arrival_ts", clock=clock),
+                          handler, trigger, expand=lambda rows: rows.where("word is not null"), spread_to=spread_to)
 
 
 def start_message_word_counts(messages: DataFrame, report: Report, root: str, checkpoint: str,
                               handler: BatchHandler | None = None,
                               trigger: Mapping[str, object] | None = None,
-                              stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> tuple[StreamingQuery, str]:
+                              stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
+                              clock: DataFrame | None = None) -> tuple[StreamingQuery, str]:
     """Count the normalised words of topic messages' text, each timed by its arrival.
 
     Copies of a message count once; a retried message at a new offset counts again."""
-    stops = tuple(stop_words)
+    stops, by_offset = tuple(stop_words), numbered(messages)
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        text = batch.select(decode_utf8(F.col("value")).alias("value"), "msg_ts")
-        return wd.words(text, "value", keep=["msg_ts"], stop_words=stops)
-    return start_counting(dedupe_messages(messages), prepare, [report], root, checkpoint, handler, trigger)
+    def text(batch: DataFrame) -> DataFrame:
+        return batch.select(*MESSAGE_KEY, "msg_ts", decode_utf8(F.col("value")).alias("value"))
+
+    def expand(rows: DataFrame) -> DataFrame:
+        return wd.words(rows, "value", keep=["msg_ts"], stop_words=stops)
+    return start_counting(messages if by_offset else dedupe_messages(messages), text, [report], root, checkpoint,
+                          Arrivals("msg_ts", clock=clock, messages=by_offset), handler, trigger, expand=expand)
 
 
 def start_token_counts(lines: DataFrame, report: Report, root: str, checkpoint: str,
                        split_on: str, handler: BatchHandler | None = None,
                        trigger: Mapping[str, object] | None = None,
-                       time_col: str = "arrival_ts", spread_to: int | None = None) -> tuple[StreamingQuery, str]:
+                       time_col: str = "arrival_ts", spread_to: int | None = None,
+                       clock: DataFrame | None = None) -> tuple[StreamingQuery, str]:
     """Count raw tokens of a line stream (``value`` text and ``time_col``)."""
     def prepare(batch: DataFrame) -> DataFrame:
         return wd.tokens(batch, "value", keep=[time_col], split_on=split_on)
-    return start_counting(lines, prepare, [report], root, checkpoint, handler, trigger, spread_to=spread_to)
+    return start_counting(lines, prepare, [report], root, checkpoint, Arrivals(time_col, clock=clock), handler, trigger,
+                          expand=lambda rows: rows.where("token is not null"), spread_to=spread_to)
 
 
 def shard_lines(records: DataFrame) -> DataFrame:
