@@ -19,14 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from logtally.llm.tables import stored
-from logtally.llm.word_hashes import BASE, LETTERS_ONLY, slices, text_bytes, word_hashes
+from logtally.llm.word_hashes import LETTERS_ONLY, slices, text_bytes, word_hashes
 
 FEATURES = 1 << 14
 STEP = 16
 ITEMS_PER_BLOCK = 4096
 TASKS_PER_CORE = 4
-#: Words of candidate stretches judged at a time.
-WORDS_AT_ONCE = 1 << 20
 
 
 def _features(hashes: np.ndarray) -> np.ndarray:
@@ -40,15 +38,19 @@ def _pieces(offsets: np.ndarray, size: int = STEP) -> tuple[np.ndarray, np.ndarr
         np.repeat(np.arange(len(starts)), [len(s) for s in starts])
 
 
-def _passages(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sum ``values`` (one row per word) over passages of two neighbouring pieces.
+def _passages(vectors: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sum the ``vectors`` of words over passages of two neighbouring pieces.
 
     Returns the sums, each passage's row and its first word. Passages overlap by one piece.
     """
     first, row = _pieces(offsets)
+    sums = np.zeros((len(first), vectors.shape[1]), vectors.dtype)
     if not len(first):
-        return np.zeros((0, values.shape[1]), values.dtype), row, first
-    sums = np.add.reduceat(values, first, axis=0)
+        return sums, row, first
+    sizes = np.diff(np.append(first, len(features)))
+    for place in range(STEP):
+        inside = np.flatnonzero(sizes > place)
+        sums[inside] += vectors[features[first[inside] + place]]
     follows = np.concatenate([row[1:] == row[:-1], [False]])
     sums[:-1] += sums[1:] * follows[:-1, None]
     return sums, row, first
@@ -224,35 +226,35 @@ class RareWords:
 class ItemWords:
     """Rules out, many at a time, stretches of text without enough of an item's words close together.
 
-    Words of items are looked up in a table of hashed places, which may take a word for one of
-    the item's but never misses one, so no stretch that holds its item is ruled out.
+    Words are told apart by 16 bits of their hash. That may take another word for one of the
+    item's but never misses one, so no stretch that holds its item is ruled out.
     """
 
     def __init__(self, items: list[np.ndarray], shares: list[float]):
-        self.needed = np.array([len(w) - spared(len(w), s) for w, s in zip(items, shares)])
-        self.spans = np.array([span_size(len(w)) for w in items])
-        self.table = np.zeros(1 << 22, bool)
-        self.table[self._places(np.concatenate(items), np.repeat(np.arange(len(items)), [len(w) for w in items]))] = True
+        self.needed = [len(w) - spared(len(w), s) for w, s in zip(items, shares)]
+        self.words = [self._short(w) for w in items]
 
     @staticmethod
-    def _places(words: np.ndarray, items: np.ndarray) -> np.ndarray:
-        return (words ^ items.astype(np.uint64) * np.uint64(BASE)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(42)
+    def _short(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(48)).astype(np.uint16)
 
     def possible(self, hashes: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Which stretches ``hashes[begin:end]`` have a span with as many words of ``item`` as a match needs."""
-        kept, sizes = np.zeros(len(item), bool), end - begin
-        cuts = np.searchsorted(np.cumsum(sizes), np.arange(0, sizes.sum() + WORDS_AT_ONCE, WORDS_AT_ONCE), "right")
-        for low, high in zip(cuts[:-1], cuts[1:]):
-            part = slice(low, high)
-            if low == high:
-                continue
-            ends = np.cumsum(sizes[part])
-            owner = np.repeat(np.arange(high - low), sizes[part])
-            at = np.arange(ends[-1])
-            words = hashes[at + (end[part] - ends)[owner]]
-            counts = np.concatenate([[0], np.cumsum(self.table[self._places(words, item[part][owner])])])
-            inside = counts[np.minimum(at + self.spans[item[part]][owner], ends[owner])] - counts[at]
-            kept[low + owner[inside >= self.needed[item[part]][owner]]] = True
+        """Which stretches ``hashes[begin:end]`` may hold as many words of ``item`` in a span as a match needs."""
+        kept, words, wanted = np.zeros(len(item), bool), self._short(hashes).astype(np.intp), np.zeros(1 << 16, np.uint8)
+        order = np.argsort(item, kind="stable")
+        numbers, first = np.unique(item[order], return_index=True)
+        for number, part in zip(numbers.tolist(), np.split(order, first[1:])):
+            span = min(span_size(len(self.words[number])), len(words))
+            # Sums may overflow, as their difference over a span still comes out right.
+            counts = np.zeros(len(words) + 1, np.uint8 if span < 256 else np.uint32)
+            wanted[self.words[number]] = 1
+            np.cumsum(wanted.take(words), dtype=counts.dtype, out=counts[1:])
+            wanted[self.words[number]] = 0
+            places = np.flatnonzero(counts[span:] - counts[:-span] >= self.needed[number])
+            if len(places):
+                # A span that reaches past the last word counts as the last whole one.
+                after = np.searchsorted(places, np.minimum(begin[part], len(words) - span))
+                kept[part] = np.append(places, len(words))[after] < end[part]
         return kept
 
 
@@ -268,7 +270,7 @@ def _search(space: LatentSpace, items: list[tuple[int, np.ndarray]], cosine: flo
         for batch in slices(batches):
             hashes, at = word_hashes(*text_bytes(batch.column(1)), LETTERS_ONLY)
             features = _features(hashes)
-            latent, row, first = _passages(space.words[features], at)
+            latent, row, first = _passages(space.words, features, at)
             close = latent @ queries >= cosine * np.linalg.norm(latent, axis=1)[:, None]
             found: dict[tuple[int, int], float] = {}
             passage, item = np.nonzero(close)
