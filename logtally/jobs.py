@@ -1,20 +1,22 @@
 """Command-line jobs: the batch reports and the long-running streams, with real sources.
 
-    python -m logtally.jobs word-count INPUT OUTPUT
+    python -m logtally.jobs word-count INPUT OUTPUT [--stop-words WORD ...]
     python -m logtally.jobs log-reports INPUT GEO_FOLDER OUTPUT
     python -m logtally.jobs log-reports-stream SOURCE GEO_FOLDER STATE_FOLDER [--option k=v ...]
-    python -m logtally.jobs socket-word-count HOST PORT SECONDS
-    python -m logtally.jobs socket-windowed-word-count HOST PORT STATE_FOLDER
+    python -m logtally.jobs word-count-stream HOST PORT STATE_FOLDER
+    python -m logtally.jobs windowed-word-count HOST PORT STATE_FOLDER
+    python -m logtally.jobs trending-words HOST PORT STATE_FOLDER [--top N]
     python -m logtally.jobs recoverable-token-count HOST PORT STATE_FOLDER
     python -m logtally.jobs topic-windowed-word-count SOURCE STATE_FOLDER [--option k=v ...]
-    python -m logtally.jobs active-clients SOURCE STATE_FOLDER [--option k=v ...]
+    python -m logtally.jobs active-clients SOURCE STATE_FOLDER [--expiry SECONDS] [--option k=v ...]
     python -m logtally.jobs shard-token-count STATE_FOLDER [--option k=v ...]
 
 ``SOURCE`` is ``kafka`` (consumer group), ``kafka-direct`` (straight from the brokers) or
 ``kinesis`` (every shard of a sharded stream); options such as
 ``kafka.bootstrap.servers=host:9092`` and ``subscribe=web-access`` pass to the connector.
 ``STATE_FOLDER`` holds a job's checkpoint and tables on a shared file system; starting a
-job again with the same folder resumes it.
+job again with the same folder resumes it. Every stream takes ``--batch SECONDS``, those with
+windows ``--window`` and ``--slide``, and those that count words ``--stop-words``.
 """
 
 from __future__ import annotations
@@ -22,23 +24,30 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import functions as F
-
+from logtally.functions.text import DEFAULT_STOP_WORDS
 from logtally.operators import geo
 from logtally.plans.corpus import word_count_job
 from logtally.plans.stored_logs import run_log_reports
 from logtally.session import build_session
 from logtally.sinks.handlers import print_batch
-from logtally.sources.streams import shard_records, socket_lines, topic_messages
+from logtally.sources.streams import clock, shard_records, socket_lines, topic_messages
 from logtally.sources.tables import GEO_BLOCKS, GEO_PLACES, read_table
 from logtally.streaming import log_reports as lr, words as sw
 from logtally.streaming.active_clients import start_active_clients
 
-# Default batch, window and slide lengths of the streaming jobs, in seconds.
-LOG_REPORT_BATCH = 5
-WINDOW, SLIDE = 30, 10
-RECOVERABLE_BATCH = 1
-SHARD_BATCH = 2
+#: Arguments of each job in order, and its default batch length in seconds (None: no stream).
+JOBS = {
+    "word-count": (("input", "output"), None),
+    "log-reports": (("input", "geo", "output"), None),
+    "log-reports-stream": (("source", "geo", "state"), 5),
+    "word-count-stream": (("host", "port", "state"), 5),
+    "windowed-word-count": (("host", "port", "state"), 5),
+    "trending-words": (("host", "port", "state"), 5),
+    "recoverable-token-count": (("host", "port", "state"), 1),
+    "topic-windowed-word-count": (("source", "state"), 5),
+    "active-clients": (("source", "state"), 5),
+    "shard-token-count": (("state",), 2),
+}
 
 
 def _options(pairs: list[str]) -> dict[str, str]:
@@ -55,88 +64,71 @@ def _ranges(spark, folder: str):
     return r
 
 
+def arguments(argv: list[str] | None = None) -> argparse.Namespace:
+    """The job to run and its settings."""
+    parser = argparse.ArgumentParser(prog="logtally.jobs")
+    jobs = parser.add_subparsers(dest="job", required=True)
+    for name, (positional, batch) in JOBS.items():
+        job = jobs.add_parser(name)
+        for argument in positional:
+            job.add_argument(argument, type=int if argument == "port" else str)
+        if batch:
+            job.add_argument("--batch", type=int, default=batch)
+        if "word" in name:
+            job.add_argument("--stop-words", nargs="*", default=list(DEFAULT_STOP_WORDS))
+        if "windowed" in name or name == "trending-words":
+            job.add_argument("--window", type=int, default=30)
+            job.add_argument("--slide", type=int, default=10)
+        if "source" in positional or name == "shard-token-count":
+            job.add_argument("--option", action="append", default=[])
+    jobs.choices["trending-words"].add_argument("--top", type=int, default=10)
+    jobs.choices["active-clients"].add_argument("--expiry", type=int, default=60)
+    return parser.parse_args(argv)
+
+
 def main(argv: list[str] | None = None) -> None:
-    ap = argparse.ArgumentParser(prog="logtally.jobs")
-    sub = ap.add_subparsers(dest="job", required=True)
-    p = sub.add_parser("word-count")
-    p.add_argument("input")
-    p.add_argument("output")
-    p = sub.add_parser("log-reports")
-    p.add_argument("input")
-    p.add_argument("geo")
-    p.add_argument("output")
-    p = sub.add_parser("log-reports-stream")
-    p.add_argument("source")
-    p.add_argument("geo")
-    p.add_argument("state")
-    p.add_argument("--option", action="append", default=[])
-    for name in ("topic-windowed-word-count", "active-clients"):
-        p = sub.add_parser(name)
-        p.add_argument("source")
-        p.add_argument("state")
-        p.add_argument("--option", action="append", default=[])
-    p = sub.add_parser("shard-token-count")
-    p.add_argument("state")
-    p.add_argument("--option", action="append", default=[])
-    p = sub.add_parser("socket-word-count")
-    p.add_argument("host")
-    p.add_argument("port", type=int)
-    p.add_argument("seconds", type=int)
-    for name in ("socket-windowed-word-count", "recoverable-token-count"):
-        p = sub.add_parser(name)
-        p.add_argument("host")
-        p.add_argument("port", type=int)
-        p.add_argument("state")
-    args = ap.parse_args(argv)
+    args = arguments(argv)
     spark = build_session(app_name=f"logtally {args.job}")
-
     if args.job == "word-count":
-        word_count_job(spark, args.input, args.output)
+        word_count_job(spark, args.input, args.output, args.stop_words)
         return
     if args.job == "log-reports":
         lines = spark.read.option("lineSep", "\n").text(args.input)
         run_log_reports(spark, lines, _ranges(spark, args.geo), args.output)
         return
+    start_stream(spark, args).awaitTermination()
+
 
+def start_stream(spark, args: argparse.Namespace):
+    """Start the streaming job that ``args`` name; it prints each batch or window when it is complete."""
+    tables, checkpoint = args.state + "/tables", args.state + "/checkpoint"
+    common = {"handler": print_batch(), "trigger": {"processingTime": f"{args.batch} seconds"}}
+    ticking = common | {"clock": clock(spark)}
+    source = getattr(args, "source", None)
+    messages = topic_messages(spark, source, _options(args.option)) if source else None
     if args.job == "log-reports-stream":
-        msgs = topic_messages(spark, args.source, _options(args.option))
-        q, _ = lr.start_log_reports(msgs, lr.total_reports(_ranges(spark, args.geo)), args.state + "/totals",
-                                    args.state + "/checkpoint", handler=print_batch(),
-                                    trigger={"processingTime": f"{LOG_REPORT_BATCH} seconds"})
+        query, _ = lr.start_log_reports(messages, lr.total_reports(_ranges(spark, args.geo)), tables, checkpoint,
+                                        batch_seconds=args.batch, compact_every=1_000, **common)
     elif args.job == "topic-windowed-word-count":
-        msgs = topic_messages(spark, args.source, _options(args.option))
-        q, _ = sw.start_message_word_counts(msgs, sw.window_word_report(WINDOW, SLIDE, "msg_ts"),
-                                            args.state + "/counts", args.state + "/checkpoint",
-                                            handler=print_batch(), trigger={"processingTime": f"{SLIDE} seconds"})
+        report = sw.window_word_report(args.window, args.slide, "msg_ts")
+        query, _ = sw.start_message_word_counts(messages, report, tables, checkpoint, stop_words=args.stop_words, **ticking)
     elif args.job == "active-clients":
-        msgs = topic_messages(spark, args.source, _options(args.option))
-        q, _ = start_active_clients(msgs, args.state + "/states", args.state + "/checkpoint", handler=print_batch(10),
-                                    trigger={"processingTime": f"{LOG_REPORT_BATCH} seconds"})
+        query, _ = start_active_clients(messages, tables, checkpoint, args.batch, args.expiry,
+                                        **common | {"handler": print_batch(10)})
     elif args.job == "shard-token-count":
         raw = spark.readStream.format("kinesis").options(**_options(args.option)).load()
-        lines = sw.shard_lines(shard_records(raw))
-        q, _ = sw.start_token_counts(lines, sw.batch_token_report(SHARD_BATCH), args.state + "/counts",
-                                     args.state + "/checkpoint", "whitespace", handler=print_batch(),
-                                     trigger={"processingTime": f"{SHARD_BATCH} seconds"})
-    elif args.job == "socket-word-count":
-        lines = socket_lines(spark, args.host, args.port)
-        q = (sw.wd.words(lines, keep=["arrival_ts"]).groupBy(
-                F.window("arrival_ts", f"{args.seconds} seconds").end.alias("batch_end"), "word").count()
-             .writeStream.outputMode("update").format("console").option("truncate", False)
-             .trigger(processingTime=f"{args.seconds} seconds").start())
-    elif args.job == "socket-windowed-word-count":
-        lines = socket_lines(spark, args.host, args.port)
-        q, _ = sw.start_line_word_counts(lines, sw.window_word_report(WINDOW, SLIDE), args.state + "/counts",
-                                         args.state + "/checkpoint", handler=print_batch(),
-                                         trigger={"processingTime": f"{SLIDE} seconds"})
+        query, _ = sw.start_token_counts(sw.shard_lines(shard_records(raw)), sw.batch_token_report(args.batch), tables,
+                                         checkpoint, "whitespace", **ticking | {"handler": print_batch(10)})
     elif args.job == "recoverable-token-count":
-        lines = socket_lines(spark, args.host, args.port)
-        q, _ = sw.start_token_counts(lines, sw.batch_token_report(RECOVERABLE_BATCH), args.state + "/journal",
-                                     args.state + "/checkpoint", "space", handler=print_batch(),
-                                     trigger={"processingTime": f"{RECOVERABLE_BATCH} seconds"})
+        query, _ = sw.start_token_counts(socket_lines(spark, args.host, args.port), sw.batch_token_report(args.batch),
+                                         tables, checkpoint, "space", **ticking)
     else:
-        raise SystemExit(f"unknown job {args.job}")
-    q.awaitTermination()
+        report = {"word-count-stream": lambda: sw.batch_word_report(args.batch),
+                  "windowed-word-count": lambda: sw.window_word_report(args.window, args.slide),
+                  "trending-words": lambda: sw.trending_word_report(args.window, args.slide, args.top)}[args.job]()
+        query, _ = sw.start_line_word_counts(socket_lines(spark, args.host, args.port), report, tables, checkpoint,
+                                             stop_words=args.stop_words, **ticking)
+    return query
 
 
 if __name__ == "__main__":

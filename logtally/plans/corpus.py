@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from logtally.functions.text import DEFAULT_STOP_WORDS
 from logtally.operators import reports, sketches, words as wd
 from logtally.session import job_dir
 from logtally.sinks.records import read_word_counts, write_word_counts
 from logtally.sources.tables import TEXT_LINES, read_table
 
 
-def run_word_count(spark: SparkSession, lines: DataFrame, output: str) -> DataFrame:
-    """Count every normalised word of ``lines.value`` (stop words a, an, the left out),
+def run_word_count(spark: SparkSession, lines: DataFrame, output: str,
+                   stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
+    """Count every normalised word of ``lines.value`` (stop words, by default a, an and the, left out),
     write one ``WordCount(<word>,<count>)`` record per word to ``output`` and return the
     counts read back from it."""
-    write_word_counts(wd.word_counts(lines), output)
+    write_word_counts(wd.word_counts(lines, stop_words=stop_words), output)
     return read_word_counts(spark, output)
 
 
-def word_count_job(spark: SparkSession, input_path: str, output: str) -> DataFrame:
+def word_count_job(spark: SparkSession, input_path: str, output: str,
+                   stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """Corpus word count over text files: one line of the corpus per line of text."""
-    return run_word_count(spark, spark.read.option("lineSep", "\n").text(input_path), output)
+    return run_word_count(spark, spark.read.option("lineSep", "\n").text(input_path), output, stop_words)
 
 
 def corpus_word_count(spark: SparkSession, folder: str) -> DataFrame:

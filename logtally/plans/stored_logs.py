@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from logtally.operators import events as ev, geo, reports
 from logtally.operators.partitions import spread
+from logtally.operators.segments import client_behaviour, client_segments as group_clients
 from logtally.session import job_dir
 from logtally.sinks.records import write_report_records
 from logtally.sources.tables import GEO_BLOCKS, GEO_PLACES, LOG_FILES, read_table
@@ -116,6 +117,12 @@ def visitor_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.visitor_sessions(events, idle_seconds=1800)
 
 
+def client_segments(spark: SparkSession, folder: str, segments: int = 5) -> DataFrame:
+    """The stored logs' client addresses in groups of like behaviour."""
+    events = file_events(spark, folder, (), ("ip", "path", "status_code"))
+    return group_clients(client_behaviour(events), segments)
+
+
 def run_log_reports(spark: SparkSession, lines: DataFrame, range_table: DataFrame,
                     output: str) -> DataFrame:
     """Parse the lines once, count per status, minute and location, and write the three

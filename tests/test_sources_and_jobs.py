@@ -46,3 +46,11 @@ def test_log_reports_job_writes_three_folders(spark, tmp_path, data_root):
     assert lines("status_counts") == ["StatusCount(200,1)", "StatusCount(404,1)"]
     assert lines("volume_counts") == ["LogVolume(22979496,2)"]
     assert lines("country_counts") == []
+
+
+def test_settings_of_streaming_jobs():
+    found = jobs.arguments(["trending-words", "feed.example", "9999", "/state", "--window", "60", "--slide", "20", "--top", "3",
+                            "--stop-words", "and", "or"])
+    assert (found.port, found.batch, found.window, found.slide, found.top, found.stop_words) == (9999, 5, 60, 20, 3, ["and", "or"])
+    assert jobs.arguments(["active-clients", "kafka", "/state", "--expiry", "600", "--batch", "10"]).expiry == 600
+    assert jobs.arguments(["recoverable-token-count", "feed.example", "9999", "/state"]).batch == 1
