@@ -86,6 +86,23 @@ def fold(state: State | None, batches: Iterable[tuple[int, int, int]], rule: Exp
     return state
 
 
+def held_states(batches: Iterable[tuple[int, int, int]], rule: Expiry) -> list[tuple[int, int, int, int]]:
+    """Every state that an address held over its ``batches``, in time order: the end of the batch
+    that set it, that of the batch that changed or removed it, last-seen time and hits.
+
+    The last state ends when it expires."""
+    held, state = [], None
+    for batch in batches:
+        if state is not None:
+            last, hits, touched = state
+            held.append((touched, min(batch[0], rule.expires_at(touched, last)), last, hits))
+        state = fold(state, [batch], rule)
+    if state is not None:
+        last, hits, touched = state
+        held.append((touched, rule.expires_at(touched, last), last, hits))
+    return held
+
+
 def client_batches(events: DataFrame, batch_seconds: int, arrival_col: str = "msg_ts") -> DataFrame:
     """Per address and fixed batch of arrival: ``batch_us``, events ``h`` and latest ``m_us``.
 
@@ -177,6 +194,15 @@ def merge_parts(parts: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, i
     return [(t, *merged[t]) for t in sorted(merged)]
 
 
+def _with_new_parts(state, pdfs: Iterable[pd.DataFrame]) -> tuple[list[tuple[int, int, int]], int]:
+    """Add new parts to an address's batches in ``state``; return all batches and the end of the first changed one."""
+    old = list(zip(*state.get)) if state.exists else []
+    new = [part for pdf in pdfs for part in zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist())]
+    batches = merge_parts(old + new)
+    state.update(tuple(list(column) for column in zip(*batches)))
+    return batches, min(t for t, _, _ in new)
+
+
 def update_state_stream(rule: Expiry):
     """The ``applyInPandasWithState`` function for a stream of per-address batch rows.
 
@@ -185,11 +211,7 @@ def update_state_stream(rule: Expiry):
     whatever order its messages come. It emits the new state with its expiry, or
     ``live = false`` where the last events were lost."""
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts = list(zip(*state.get)) if state.exists else []
-        for pdf in pdfs:
-            parts += zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist())
-        parts = merge_parts(parts)
-        state.update(tuple(list(column) for column in zip(*parts)))
+        parts, _ = _with_new_parts(state, pdfs)
         s = fold(None, parts, rule)
         last, hits, touched = s or (0, 0, parts[-1][0])
         yield pd.DataFrame({"ip": [key[0]], "last_seen_us": [last], "hits": [hits], "touched_us": [touched],
@@ -197,5 +219,22 @@ def update_state_stream(rule: Expiry):
     return update
 
 
+def update_history_stream(rule: Expiry):
+    """The ``applyInPandasWithState`` function that keeps the history of each address's states.
+
+    It emits the states that new parts change: those from ``replaces_us`` on, which take the
+    place of what was emitted before. Without any, one row without ``from_us`` says so."""
+    def update(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        batches, changed = _with_new_parts(state, pdfs)
+        held = held_states(batches, rule)
+        since = max((begin for begin, *_ in held if begin < changed), default=changed)
+        rows = [row for row in held if row[0] >= since] or [(None,) * 4]
+        frame = pd.DataFrame(rows, columns=["from_us", "to_us", "last_seen_us", "hits"], dtype="Int64")
+        frame.insert(0, "ip", key[0])
+        yield frame.assign(replaces_us=since)
+    return update
+
+
+HISTORY_SCHEMA = "ip string, from_us long, to_us long, last_seen_us long, hits long, replaces_us long"
 STREAM_OUTPUT_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expires_us long, live boolean"
 STREAM_STATE_SCHEMA = "batch_us array<long>, h array<long>, m_us array<long>"

@@ -10,7 +10,8 @@ from logtally.plans.topic_logs import events_of_messages
 from logtally.session import job_dir
 from logtally.sinks.handlers import print_batch
 from logtally.sources.tables import LOG_MESSAGES, read_table, stream_table
-from logtally.streaming.active_clients import live_states, start_active_clients
+from logtally.streaming.active_clients import (client_history, live_states, start_active_clients,
+                                                start_client_history)
 from logtally.streaming.runner import run_to_end
 
 REPLAY = {"availableNow": True}
@@ -42,6 +43,18 @@ def active_clients_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _stream_clients(spark, folder, "active_clients_restart", "restart")
 
 
+def active_clients_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that an address held and the batches over which it stood; ``valid_to`` is NULL
+    where it still stands after the last batch."""
+    root = job_dir(spark, "active_clients_history")
+    q, stream_id = start_client_history(stream_table(spark, folder, LOG_MESSAGES), root + "/states", root + "/checkpoint",
+                                        handler=print_batch(10), trigger=REPLAY)
+    run_to_end(q)
+    end = last_batch_end_us(read_table(spark, folder, LOG_MESSAGES), 5)
+    ended = F.when(F.unix_micros("valid_to") <= end, F.col("valid_to"))
+    return client_history(spark, root + "/states", stream_id).withColumn("valid_to", ended)
+
+
 def active_clients(spark: SparkSession, folder: str, on_stale: str = "drop") -> DataFrame:
     """The same live state computed from the stored messages in one batch job."""
     messages = read_table(spark, folder, LOG_MESSAGES)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logtally.operators.clients import Expiry, fold
 from logtally.plans import clients, topic_logs
 from logtally.session import job_dir
-from logtally.streaming.active_clients import live_states, start_active_clients
+from logtally.streaming.active_clients import client_history, live_states, start_active_clients, start_client_history
 from logtally.streaming.runner import run_to_end
 from tests.helpers import message_files
 
@@ -102,3 +102,28 @@ def test_stream_fold_and_series_match_a_batch_by_batch_walk(spark, data_root, tm
     _, series = simulate(events, first, last)
     got = clients.live_client_counts(spark, folder).orderBy("batch_end").collect()
     assert [(r.live_ips, r.live_hits) for r in got] == [(n, h) for _, n, h in series]
+
+
+@pytest.mark.parametrize("order", [(1,), (3, 1, 4, 2)])
+def test_history_holds_the_live_state_after_every_batch(spark, data_root, tmp_path, order):
+    folder = str(data_root / "sf0.001")
+    src, schema = message_files(spark, folder, tmp_path, order=order)
+    root, shown = job_dir(spark, "test-history"), []
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+    query, stream_id = start_client_history(stream, root + "/s", root + "/c", trigger={"availableNow": True},
+                                            handler=lambda time, batch, results: shown.append(results["active_clients"].count()))
+    run_to_end(query)
+    history = [(r.ip, r.valid_from, r.valid_to, r.hits) for r in client_history(spark, root + "/s", stream_id).collect()]
+    assert all(begin < end for _, begin, end, _ in history) and len(shown) == len(order)
+    ordered = sorted(history)
+    assert all(a[0] != b[0] or a[2] <= b[1] for a, b in zip(ordered, ordered[1:]))
+    changes = {}
+    for _, begin, end, hits in history:
+        for time, sign in ((begin, 1), (end, -1)):
+            ips, total = changes.get(time, (0, 0))
+            changes[time] = (ips + sign, total + sign * hits)
+    ips = total = 0
+    for r in sorted(clients.live_client_counts(spark, folder).collect()):
+        more = changes.pop(r.batch_end, (0, 0))
+        ips, total = ips + more[0], total + more[1]
+        assert (r.live_ips, r.live_hits) == (ips, total)
