@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from logtally.functions.timekeys import epoch_minute
+from logtally.operators.messages import MESSAGE_KEY
 
 REPORT_COLUMNS = ("report", "status_code", "epoch_minute", "country", "city", "total_count")
 REPORT_TYPES = {"report": "string", "status_code": "int", "epoch_minute": "bigint",
@@ -218,36 +219,58 @@ def visitor_sessions(events: DataFrame, idle_seconds: int) -> DataFrame:
             .drop("visit"))
 
 
-#: Shares of the events, per thousand, whose largest lag is reported.
-LAG_SHARES = {"p50_lag_us": 500, "p90_lag_us": 900, "p99_lag_us": 990, "p999_lag_us": 999}
+#: Shares of the rows, per thousand, whose largest value is reported.
+SHARES = {"p50": 500, "p90": 900, "p99": 990, "p999": 999}
 
 
-def message_lag(events: DataFrame) -> DataFrame:
-    """Exact quantiles of ``msg_ts - ts`` in microseconds per topic and partition.
+def exact_quantiles(values: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per ``key``: the number of rows ``n``, the ``least`` and ``most`` of ``value`` (microseconds) and its
+    quantiles p50 to p999, each the smallest value that so many rows do not exceed.
 
-    Lags are first counted by whole second, which tells the second each quantile lies in;
-    only those seconds are then counted by microsecond. No partition's lags are gathered.
+    Values are first counted by whole second, which tells the second each quantile lies in;
+    only those seconds are then counted by microsecond. No key's values are gathered.
     """
-    key = ["topic", "partition_id"]
-    lags = events.select(*key, (F.unix_micros("msg_ts") - F.unix_micros("ts")).alias("lag")) \
-        .withColumn("second", F.floor(F.col("lag") / 1_000_000))
-    seconds = lags.groupBy(*key, "second").agg(F.count(F.lit(1)).alias("n"), F.min("lag").alias("least"),
-                                               F.max("lag").alias("most"))
-    totals = seconds.groupBy(*key).agg(F.sum("n").alias("events"), F.min("least").alias("min_lag_us"),
-                                       F.max("most").alias("max_lag_us"))
+    values = values.withColumn("second", F.floor(F.col("value") / 1_000_000))
+    seconds = values.groupBy(*key, "second").agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("least"),
+                                                 F.max("value").alias("most"))
+    totals = seconds.groupBy(*key).agg(F.sum("n").alias("total"), F.min("least").alias("least"), F.max("most").alias("most"))
     by_second = Window.partitionBy(*key).orderBy("second")
-    shares = F.explode(F.create_map(*[F.lit(x) for pair in LAG_SHARES.items() for x in pair])).alias("name", "share")
-    wanted = (seconds.withColumn("upto", F.sum("n").over(by_second)).join(totals.select(*key, "events"), key)
-              .select("*", shares).withColumn("need", F.expr("(events * share + 999) div 1000"))
+    shares = F.explode(F.create_map(*[F.lit(x) for pair in SHARES.items() for x in pair])).alias("name", "share")
+    wanted = (seconds.withColumn("upto", F.sum("n").over(by_second)).join(totals.select(*key, "total"), [*key])
+              .select("*", shares).withColumn("need", F.expr("(total * share + 999) div 1000"))
               .where((F.col("upto") >= F.col("need")) & (F.col("upto") - F.col("n") < F.col("need")))
               .select(*key, "second", "name", (F.col("need") - F.col("upto") + F.col("n")).alias("rank")))
-    within = Window.partitionBy(*key, "second").orderBy("lag")
-    fine = (lags.join(wanted.select(*key, "second").distinct(), [*key, "second"], "left_semi")
-            .groupBy(*key, "second", "lag").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", F.sum("n").over(within)))
+    within = Window.partitionBy(*key, "second").orderBy("value")
+    fine = (values.join(wanted.select(*key, "second").distinct(), [*key, "second"], "left_semi")
+            .groupBy(*key, "second", "value").agg(F.count(F.lit(1)).alias("n")).withColumn("upto", F.sum("n").over(within)))
     found = (fine.join(wanted, [*key, "second"])
              .where((F.col("upto") >= F.col("rank")) & (F.col("upto") - F.col("n") < F.col("rank")))
-             .groupBy(*key).agg(*[F.max(F.when(F.col("name") == n, F.col("lag"))).alias(n) for n in LAG_SHARES]))
-    return totals.join(found, key).select(*key, "events", "min_lag_us", *LAG_SHARES, "max_lag_us")
+             .groupBy(*key).agg(*[F.max(F.when(F.col("name") == n, F.col("value"))).alias(n) for n in SHARES]))
+    return totals.join(found, [*key]).select(*key, F.col("total").alias("n"), "least", *SHARES, "most")
+
+
+def message_lag(events: DataFrame) -> DataFrame:
+    """Exact quantiles of ``msg_ts - ts`` in microseconds per topic and partition."""
+    key = ["topic", "partition_id"]
+    lags = events.select(*key, (F.unix_micros("msg_ts") - F.unix_micros("ts")).alias("value"))
+    return exact_quantiles(lags, key).select(*key, F.col("n").alias("events"), F.col("least").alias("min_lag_us"),
+                                             *[F.col(n).alias(f"{n}_lag_us") for n in SHARES], F.col("most").alias("max_lag_us"))
+
+
+def read_delays(reads: DataFrame) -> DataFrame:
+    """For every read of a message (``read_ts``), how long after the message's first read it came,
+    in microseconds, and whether it is a copy: any read but one of the earliest."""
+    order = Window.partitionBy(*MESSAGE_KEY).orderBy("read_ts")
+    return reads.select("topic", (F.row_number().over(order) > 1).alias("copy"),
+                        (F.unix_micros("read_ts") - F.unix_micros(F.min("read_ts").over(order))).alias("value"))
+
+
+def message_copies(delays: DataFrame) -> DataFrame:
+    """Per topic of ``read_delays``: messages, copies and the exact quantiles of the copies' delays."""
+    counts = delays.groupBy("topic").agg(F.count_if(~F.col("copy")).alias("messages"), F.count_if("copy").alias("copies"))
+    spread = exact_quantiles(delays.where("copy").select("topic", "value"), ["topic"])
+    return counts.join(spread, "topic", "left").select(
+        "topic", "messages", "copies", *[F.col(n).alias(f"{n}_delay_us") for n in SHARES], F.col("most").alias("max_delay_us"))
 
 
 def shard_load(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtally.operators import events as ev, reports
 from logtally.operators.messages import MESSAGE_KEY, distinct_messages, message_lines
 from logtally.session import job_dir
-from logtally.sources.tables import LOG_MESSAGES, SHARD_RECORDS, read_table
+from logtally.sources.tables import LOG_MESSAGES, MESSAGE_READS, SHARD_RECORDS, read_table
 
 LINE_KEY = MESSAGE_KEY + ("line_index",)
 LINE_COLUMNS = LINE_KEY + ("msg_ts",)
@@ -72,6 +72,13 @@ def message_lag(spark: SparkSession, folder: str) -> DataFrame:
     return reports.message_lag(spark.read.parquet(out))
 
 
+def message_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its first read a message is read again, per topic."""
+    out = job_dir(spark, "message_copies") + "/delays"
+    reports.read_delays(read_table(spark, folder, MESSAGE_READS)).write.parquet(out)
+    return reports.message_copies(spark.read.parquet(out))
+
+
 def shard_load(spark: SparkSession, folder: str) -> DataFrame:
     """How evenly the sharded stream's records are spread."""
     return reports.shard_load(read_table(spark, folder, SHARD_RECORDS))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 LOG_MESSAGES = "log_messages"
+MESSAGE_READS = "message_reads"
 LOG_FILES = "log_files"
 TEXT_LINES = "text_lines"
 SHARD_RECORDS = "shard_records"

@@ -41,6 +41,20 @@ def test_message_lag(spark, folder):
     assert {tuple(r) for r in topic_logs.message_lag(spark, folder).collect()} == expected
 
 
+def test_message_copies(spark, folder):
+    reads = defaultdict(list)
+    for r in spark.read.parquet(f"{folder}/message_reads.parquet").collect():
+        reads[r.topic, r.partition_id, r.msg_offset].append(r.read_ts)
+    expected = set()
+    for topic in {key[0] for key in reads}:
+        found = [sorted(times) for key, times in reads.items() if key[0] == topic]
+        delays = sorted((t - times[0]) // timedelta(microseconds=1) for times in found for t in times[1:])
+        ranks = [-(-len(delays) * share // 1000) for share in (500, 900, 990, 999)]
+        expected.add((topic, len(found), len(delays), *[delays[r - 1] if delays else None for r in ranks],
+                      delays[-1] if delays else None))
+    assert {tuple(r) for r in topic_logs.message_copies(spark, folder).collect()} == expected
+
+
 def test_shard_load(spark, folder):
     records = {(r.shard_id, r.seq_no): r for r in spark.read.parquet(f"{folder}/shard_records.parquet").collect()}
     shards = defaultdict(list)
