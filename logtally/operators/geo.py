@@ -4,7 +4,8 @@ Ranges never overlap, so an address lies in at most one range. The join is an eq
 on a bucket of the address (its top ``bucket_bits`` bits, /16 by default) plus a
 ``BETWEEN``: each range is listed once per bucket it touches, which turns what would be a
 nested-loop join into a hash join whose probe compares an address only with the ranges
-of its own bucket.
+of its own bucket. Ranges too many to send to every task are not joined so: each different
+address is put in order among the starts of ranges and takes the last one before it.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from logtally.functions.ipv4 import cidr_size, cidr_start, ipv4_number
-from logtally.operators.joins import broadcast_if_bounded
+from logtally.operators.joins import DEFAULT_BROADCAST_ROWS, broadcast_if_bounded, has_at_most
 
 # Names given to a located event that the database places nowhere in particular.
 DEFAULT_COUNTRY = "US"
@@ -79,25 +80,55 @@ def prepare_ranges(ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
     return broadcast_if_bounded(bucketed_ranges(ranges, bucket_bits).persist())
 
 
+def ranges_of(numbers: DataFrame, ranges: DataFrame, bucket_bits: int = 16) -> DataFrame:
+    """The range of each different ``ip_number`` of ``numbers``, with geo columns prefixed ``_geo_``.
+
+    Addresses and range starts are ordered together within each bucket, and an address takes the
+    last start before it. Where its bucket has none, that is the last start of the buckets
+    before, found over one row per bucket. No range is listed twice, and a bucket holds an
+    address once, so none outgrows the number of addresses in it."""
+    found = F.struct("ip_start", "ip_end", "country", "city", "lat", "lon")
+    starts = ranges.select(F.col("ip_start").alias("number"), found.alias("range"), F.lit(False).alias("address"))
+    addresses = numbers.where("ip_number is not null").select(F.col("ip_number").alias("number")).distinct().select(
+        "number", F.lit(None).cast(starts.schema["range"].dataType).alias("range"), F.lit(True).alias("address"))
+    both = starts.unionByName(addresses).withColumn("bucket", F.shiftright("number", bucket_bits))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("bucket").agg(F.max_by("range", F.when(~F.col("address"), F.col("number"))).alias("last")).select(
+        "bucket", F.last("last", ignorenulls=True).over(before).alias("carried"))
+    inside = Window.partitionBy("bucket").orderBy("number", "address").rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumn("own", F.last("range", ignorenulls=True).over(inside)).where("address").join(carried, "bucket")
+    placed = placed.select(F.col("number").alias("ip_number"), F.coalesce("own", "carried").alias("r")).where("ip_number <= r.ip_end")
+    return placed.select("ip_number", F.col("r.ip_start").alias("_geo_start"), *[
+        F.col(f"r.{c}").alias(f"_geo_{c}") for c in ("country", "city", "lat", "lon")])
+
+
 def locate(events: DataFrame, ranges: DataFrame | None, ip_col: str = "ip", how: str = "inner",
            bucket_bits: int = 16, default_country: str = DEFAULT_COUNTRY,
-           default_city: str = DEFAULT_CITY, prepared: DataFrame | None = None) -> DataFrame:
+           default_city: str = DEFAULT_CITY, prepared: DataFrame | None = None,
+           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Add ``country``, ``city``, ``lat``, ``lon`` (and ``ip_number``) to events by address.
 
     With ``how="inner"`` events whose address is not a valid IPv4 address or lies in no
     range are dropped; with ``how="left"`` they stay with NULL geo columns and
     ``located`` false. A NULL or empty country becomes ``default_country`` and a NULL or
-    empty city ``default_city``; other names stay exactly as stored.
+    empty city ``default_city``; other names stay exactly as stored. ``ranges`` go to every
+    task when they have at most ``max_rows`` rows, and are matched in order otherwise.
     """
-    r = prepared if prepared is not None else broadcast_if_bounded(bucketed_ranges(ranges, bucket_bits))
-    e = (events.withColumn("ip_number", ipv4_number(F.col(ip_col)))
-         .withColumn("_bucket", F.shiftright("ip_number", bucket_bits)))
+    e = events.withColumn("ip_number", ipv4_number(F.col(ip_col)))
+    if prepared is None and not has_at_most(ranges, max_rows):
+        found = ranges_of(e, ranges, bucket_bits).withColumnRenamed("ip_number", "_geo_number")
+        return _with_places(e, e.join(found, F.col("ip_number") == F.col("_geo_number"), how), how, default_country, default_city)
+    r = prepared if prepared is not None else F.broadcast(bucketed_ranges(ranges, bucket_bits))
+    e = e.withColumn("_bucket", F.shiftright("ip_number", bucket_bits))
     cond = ((F.col("_bucket") == F.col("_geo_bucket"))
             & F.col("ip_number").between(F.col("_geo_start"), F.col("_geo_end")))
-    j = e.join(r, cond, how)
+    return _with_places(e.drop("_bucket"), e.join(r, cond, how), how, default_country, default_city)
+
+
+def _with_places(events: DataFrame, joined: DataFrame, how: str, default_country: str, default_city: str) -> DataFrame:
     located = F.col("_geo_start").isNotNull()
-    out = j.select(
-        *[c for c in e.columns if c != "_bucket"],
+    out = joined.select(
+        *events.columns,
         F.when(located, F.coalesce(F.nullif(F.col("_geo_country"), F.lit("")), F.lit(default_country))).alias("country"),
         F.when(located, F.coalesce(F.nullif(F.col("_geo_city"), F.lit("")), F.lit(default_city))).alias("city"),
         F.col("_geo_lat").alias("lat"), F.col("_geo_lon").alias("lon"),

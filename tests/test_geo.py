@@ -1,9 +1,12 @@
 """Geolocation ranges and the bucketed range join."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from logtally.operators import geo
+from logtally.plans import stored_logs
 
 
 def blocks(spark, rows):
@@ -51,3 +54,12 @@ def test_locate_plans_a_hash_join_not_a_nested_loop(spark):
     ev = spark.createDataFrame([("1.2.3.4",)], "ip string")
     plan = geo.locate(ev, r)._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and ("HashJoin" in plan or "SortMergeJoin" in plan)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_addresses_in_order_find_the_same_ranges(spark, data_root, how):
+    for name in ("sf0.01", "odd"):
+        folder = str(data_root / name)
+        events, ranges = stored_logs.log_events(spark, folder).select("ip", "ts"), stored_logs.ranges(spark, folder)
+        joined, ordered = (Counter(map(tuple, geo.locate(events, ranges, how=how, max_rows=n).collect())) for n in (10 ** 6, 0))
+        assert joined == ordered and joined
