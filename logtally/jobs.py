@@ -8,7 +8,7 @@
     python -m logtally.jobs trending-words HOST PORT STATE_FOLDER [--top N]
     python -m logtally.jobs recoverable-token-count HOST PORT STATE_FOLDER
     python -m logtally.jobs topic-windowed-word-count SOURCE STATE_FOLDER [--option k=v ...]
-    python -m logtally.jobs active-clients SOURCE STATE_FOLDER [--expiry SECONDS] [--option k=v ...]
+    python -m logtally.jobs active-clients SOURCE STATE_FOLDER [--expiry SECONDS] [--keep SECONDS] [--option k=v ...]
     python -m logtally.jobs shard-token-count STATE_FOLDER [--option k=v ...]
 
 ``SOURCE`` is ``kafka`` (consumer group), ``kafka-direct`` (straight from the brokers) or
@@ -16,7 +16,8 @@
 ``kafka.bootstrap.servers=host:9092`` and ``subscribe=web-access`` pass to the connector.
 ``STATE_FOLDER`` holds a job's checkpoint and tables on a shared file system; starting a
 job again with the same folder resumes it. Every stream takes ``--batch SECONDS``, those with
-windows ``--window`` and ``--slide``, and those that count words ``--stop-words``.
+windows ``--window`` and ``--slide``, and those that count words ``--stop-words``. Active clients
+take late messages for ``--keep`` seconds.
 """
 
 from __future__ import annotations
@@ -83,6 +84,7 @@ def arguments(argv: list[str] | None = None) -> argparse.Namespace:
             job.add_argument("--option", action="append", default=[])
     jobs.choices["trending-words"].add_argument("--top", type=int, default=10)
     jobs.choices["active-clients"].add_argument("--expiry", type=int, default=60)
+    jobs.choices["active-clients"].add_argument("--keep", type=int, default=2 * 24 * 3600)
     return parser.parse_args(argv)
 
 
@@ -114,7 +116,7 @@ def start_stream(spark, args: argparse.Namespace):
         query, _ = sw.start_message_word_counts(messages, report, tables, checkpoint, stop_words=args.stop_words, **ticking)
     elif args.job == "active-clients":
         query, _ = start_active_clients(messages, tables, checkpoint, args.batch, args.expiry,
-                                        **common | {"handler": print_batch(10)})
+                                        keep_seconds=args.keep, **common | {"handler": print_batch(10)})
     elif args.job == "shard-token-count":
         raw = spark.readStream.format("kinesis").options(**_options(args.option)).load()
         query, _ = sw.start_token_counts(sw.shard_lines(shard_records(raw)), sw.batch_token_report(args.batch), tables,

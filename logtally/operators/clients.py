@@ -86,12 +86,13 @@ def fold(state: State | None, batches: Iterable[tuple[int, int, int]], rule: Exp
     return state
 
 
-def held_states(batches: Iterable[tuple[int, int, int]], rule: Expiry) -> list[tuple[int, int, int, int]]:
+def held_states(batches: Iterable[tuple[int, int, int]], rule: Expiry,
+                state: State | None = None) -> list[tuple[int, int, int, int]]:
     """Every state that an address held over its ``batches``, in time order: the end of the batch
     that set it, that of the batch that changed or removed it, last-seen time and hits.
 
-    The last state ends when it expires."""
-    held, state = [], None
+    It begins with ``state``, if any. The last state ends when it expires."""
+    held = []
     for batch in batches:
         if state is not None:
             last, hits, touched = state
@@ -194,40 +195,59 @@ def merge_parts(parts: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, i
     return [(t, *merged[t]) for t in sorted(merged)]
 
 
-def _with_new_parts(state, pdfs: Iterable[pd.DataFrame]) -> tuple[list[tuple[int, int, int]], int]:
-    """Add new parts to an address's batches in ``state``; return all batches and the end of the first changed one."""
-    old = list(zip(*state.get)) if state.exists else []
-    new = [part for pdf in pdfs for part in zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist())]
-    batches = merge_parts(old + new)
-    state.update(tuple(list(column) for column in zip(*batches)))
-    return batches, min(t for t, _, _ in new)
+@dataclass
+class Batches:
+    """An address's batches in time order, after ``before``: its state after the batches up to ``folded_us``."""
+    parts: list[tuple[int, int, int]]
+    changed_us: int
+    before: State | None = None
+    folded_us: int | None = None
 
 
-def update_state_stream(rule: Expiry):
+def add_parts(state, pdfs: Iterable[pd.DataFrame], rule: Expiry, keep_us: int | None) -> Batches:
+    """Add new parts to an address's batches in ``state``.
+
+    With ``keep_us``, batches so long before the newest one are folded into one state, and parts
+    that come for them later are left out."""
+    *columns, base = state.get if state.exists else ([], [], [], [])
+    folded, before = (base[0], tuple(base[1:]) or None) if base else (None, None)
+    new = [part for pdf in pdfs for part in zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist())
+           if folded is None or part[0] > folded]
+    parts = merge_parts([*zip(*columns), *new])
+    changed = min((t for t, _, _ in new), default=parts[-1][0])
+    found = Batches(parts, changed, before, folded)
+    if keep_us is not None and parts[0][0] < parts[-1][0] - keep_us:
+        old = [part for part in parts if part[0] < parts[-1][0] - keep_us]
+        parts, folded, before = parts[len(old):], old[-1][0], fold(before, old, rule)
+    state.update((*[list(column) for column in zip(*parts)], [] if folded is None else [folded, *(before or ())]))
+    return found
+
+
+def update_state_stream(rule: Expiry, keep_us: int | None = None):
     """The ``applyInPandasWithState`` function for a stream of per-address batch rows.
 
-    The state is the address's batches so far. Each call adds the new parts and folds all
+    The state is the address's batches so far, or those of the last ``keep_us``. Each call adds the new parts and folds all
     batches in time order, so the outcome is the same however the stream is cut and in
     whatever order its messages come. It emits the new state with its expiry, or
     ``live = false`` where the last events were lost."""
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        parts, _ = _with_new_parts(state, pdfs)
-        s = fold(None, parts, rule)
-        last, hits, touched = s or (0, 0, parts[-1][0])
+        batches = add_parts(state, pdfs, rule, keep_us)
+        s = fold(batches.before, batches.parts, rule)
+        last, hits, touched = s or (0, 0, batches.parts[-1][0])
         yield pd.DataFrame({"ip": [key[0]], "last_seen_us": [last], "hits": [hits], "touched_us": [touched],
                             "expires_us": [rule.expires_at(touched, last) if s else 0], "live": [s is not None]})
     return update
 
 
-def update_history_stream(rule: Expiry):
+def update_history_stream(rule: Expiry, keep_us: int | None = None):
     """The ``applyInPandasWithState`` function that keeps the history of each address's states.
 
     It emits the states that new parts change: those from ``replaces_us`` on, which take the
     place of what was emitted before. Without any, one row without ``from_us`` says so."""
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        batches, changed = _with_new_parts(state, pdfs)
-        held = held_states(batches, rule)
-        since = max((begin for begin, *_ in held if begin < changed), default=changed)
+        batches = add_parts(state, pdfs, rule, keep_us)
+        held = held_states(batches.parts, rule, batches.before)
+        since = max((begin for begin, *_ in held if begin < batches.changed_us), default=batches.changed_us)
         rows = [row for row in held if row[0] >= since] or [(None,) * 4]
         frame = pd.DataFrame(rows, columns=["from_us", "to_us", "last_seen_us", "hits"], dtype="Int64")
         frame.insert(0, "ip", key[0])
@@ -237,4 +257,4 @@ def update_history_stream(rule: Expiry):
 
 HISTORY_SCHEMA = "ip string, from_us long, to_us long, last_seen_us long, hits long, replaces_us long"
 STREAM_OUTPUT_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expires_us long, live boolean"
-STREAM_STATE_SCHEMA = "batch_us array<long>, h array<long>, m_us array<long>"
+STREAM_STATE_SCHEMA = "batch_us array<long>, h array<long>, m_us array<long>, folded array<long>"

@@ -12,7 +12,7 @@ MESSAGE_KEY = ("topic", "partition_id", "msg_offset")
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """Keep one row per (topic, partition_id, msg_offset); rows read twice are exact copies.
 
-    On a stream, bound the state with a watermark first (see ``streaming``)."""
+    Streams remember the messages they have seen as ranges of offsets instead (``streaming.seen``)."""
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 

@@ -54,18 +54,20 @@ def corpus_totals(lines: DataFrame, text_col: str = "value",
                   stop_words: Iterable[str] = DEFAULT_STOP_WORDS) -> DataFrame:
     """One row: lines, lines without words, distinct words and total words.
 
-    Line figures come from one pass over the lines; word figures from the word counts,
-    attached as scalar subqueries."""
+    Lines are read and words shuffled once: every line adds a NULL to its words, and one
+    without words an empty word, and all are counted together. A NULL line has no words."""
     stops = tuple(stop_words)
-    per_line = F.size(F.filter(F.transform(text_pieces(F.col(text_col)), normalise_piece),
-                               lambda w: is_counted_word(w, stops)))
-    line_stats = lines.select(per_line.alias("n")).agg(
-        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("n") == 0, 1)).alias("empty_lines"))
-    per_word = word_counts(lines, text_col, stops)
-    distinct = per_word.select(F.count(F.lit(1))).scalar()
-    total = per_word.select(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
-    return line_stats.select("lines", "empty_lines", distinct.alias("distinct_words"),
-                             total.alias("total_words"))
+    found = F.coalesce(F.filter(F.transform(text_pieces(F.col(text_col)), normalise_piece),
+                                lambda w: is_counted_word(w, stops)), F.array().cast("array<string>"))
+    line, no_words = F.lit(None).cast("string"), F.lit("")
+    marked = lines.select(found.alias("words")).select(F.explode(F.concat(
+        "words", F.when(F.size("words") == 0, F.array(line, no_words)).otherwise(F.array(line)))).alias("word"))
+    n, is_word = F.col("count"), F.col("word") != ""
+
+    def total(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, n)), F.lit(0)).cast("bigint")
+    return counts(marked, ["word"]).agg(total(F.col("word").isNull()).alias("lines"), total(F.col("word") == "").alias("empty_lines"),
+                                        F.count_if(is_word).alias("distinct_words"), total(is_word).alias("total_words"))
 
 
 @dataclass(frozen=True)

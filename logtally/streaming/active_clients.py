@@ -30,19 +30,21 @@ def _update_addresses(messages: DataFrame, update: Callable, schema: str, batch_
 
 def start_active_clients(messages: DataFrame, table: str, checkpoint: str,
                          batch_seconds: int = 5, ttl_seconds: int = 60, on_stale: str = "drop",
-                         handler: BatchHandler | None = None,
-                         trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
+                         handler: BatchHandler | None = None, trigger: Mapping[str, object] | None = None,
+                         keep_seconds: int | None = None) -> tuple[StreamingQuery, str]:
     """Track every address's state through a stream of topic messages.
 
     The messages' access-log events are reduced per address and fixed batch of arrival
     time; Spark keeps each address's batches in the checkpoint, a few numbers for each, so
-    that late messages still count in their own batch. Each micro-batch's new states are
+    that late messages still count in their own batch. With ``keep_seconds``, an address's
+    batches that long before its newest one are folded into one state, which bounds what is
+    kept and read for an address; later messages for them are left out. Each micro-batch's new states are
     written to ``table`` as that batch's partition, so a replayed micro-batch overwrites
     its own output. After each micro-batch ``handler`` is given the whole live state,
     latest addresses first, with the end of the newest batch; this reads the stored states.
     """
-    rule = Expiry.of(batch_seconds, ttl_seconds, on_stale)
-    states = _update_addresses(messages, update_state_stream(rule), STREAM_OUTPUT_SCHEMA, batch_seconds)
+    rule, keep = Expiry.of(batch_seconds, ttl_seconds, on_stale), None if keep_seconds is None else keep_seconds * MICROS
+    states = _update_addresses(messages, update_state_stream(rule, keep), STREAM_OUTPUT_SCHEMA, batch_seconds)
 
     def live(spark: SparkSession, stream_id: str) -> tuple[int | None, DataFrame]:
         end = latest_states(spark, table, stream_id).agg(F.max("touched_us")).first()[0]
@@ -52,13 +54,14 @@ def start_active_clients(messages: DataFrame, table: str, checkpoint: str,
 
 def start_client_history(messages: DataFrame, table: str, checkpoint: str,
                          batch_seconds: int = 5, ttl_seconds: int = 60, on_stale: str = "drop",
-                         handler: BatchHandler | None = None,
-                         trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
+                         handler: BatchHandler | None = None, trigger: Mapping[str, object] | None = None,
+                         keep_seconds: int | None = None) -> tuple[StreamingQuery, str]:
     """As ``start_active_clients``, but keep every state an address has held and for how long.
 
-    A late message corrects the history from its own batch on; only what it changes is written."""
-    rule = Expiry.of(batch_seconds, ttl_seconds, on_stale)
-    states = _update_addresses(messages, update_history_stream(rule), HISTORY_SCHEMA, batch_seconds)
+    A late message corrects the history from its own batch on; only what it changes is written.
+    ``keep_seconds`` is as there."""
+    rule, keep = Expiry.of(batch_seconds, ttl_seconds, on_stale), None if keep_seconds is None else keep_seconds * MICROS
+    states = _update_addresses(messages, update_history_stream(rule, keep), HISTORY_SCHEMA, batch_seconds)
 
     def live(spark: SparkSession, stream_id: str) -> tuple[int | None, DataFrame]:
         history = client_history(spark, table, stream_id)

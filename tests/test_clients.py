@@ -1,11 +1,13 @@
 """The active-client state machine: expiry rules, the stored-data fold and the stream."""
 
 import datetime as dt
+import random
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators.clients import Expiry, fold
+from logtally.operators.clients import Expiry, add_parts, fold, held_states
 from logtally.plans import clients, topic_logs
 from logtally.session import job_dir
 from logtally.streaming.active_clients import client_history, live_states, start_active_clients, start_client_history
@@ -127,3 +129,28 @@ def test_history_holds_the_live_state_after_every_batch(spark, data_root, tmp_pa
         more = changes.pop(r.batch_end, (0, 0))
         ips, total = ips + more[0], total + more[1]
         assert (r.live_ips, r.live_hits) == (ips, total)
+
+
+class KeptState:
+    """Stands in for the state that Spark keeps for an address."""
+    exists, get = False, None
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+
+@pytest.mark.parametrize("on_stale", ["drop", "restart"])
+def test_old_batches_are_folded_into_one_state(on_stale):
+    draw, rule, state = random.Random(3), Expiry.of(5, 60, on_stale), KeptState()
+    batches = [(t, draw.randrange(1, 4), t - draw.randrange(30 * S)) for t in range(5 * S, 20_000 * S, 5 * S) if draw.random() < 0.15]
+    late = [batches.pop(i) for i in range(len(batches) - 5, 5, -7)][::-1]
+    seen = []
+    for part in batches:
+        new = [part] + [late.pop(0) for _ in late[:1] if late[0][0] < part[0]]
+        seen += new
+        found = add_parts(state, [pd.DataFrame(new, columns=["batch_us", "h", "m_us"])], rule, 600 * S)
+        assert fold(found.before, found.parts, rule) == fold(None, sorted(seen), rule)
+        held = held_states(found.parts, rule, found.before)
+        assert held == held_states(sorted(seen), rule)[len(held_states(sorted(seen), rule)) - len(held):]
+        assert len(state.get[0]) <= 121
+    assert not late and state.get[3]
