@@ -24,6 +24,7 @@ from logtally.llm.word_hashes import LETTERS_ONLY, slices, text_bytes, word_hash
 FEATURES = 1 << 14
 STEP = 16
 ITEMS_PER_BLOCK = 4096
+TOP_BITS = np.uint64(0x8080808080808080)
 TASKS_PER_CORE = 4
 
 
@@ -38,20 +39,29 @@ def _pieces(offsets: np.ndarray, size: int = STEP) -> tuple[np.ndarray, np.ndarr
         np.repeat(np.arange(len(starts)), [len(s) for s in starts])
 
 
+def _sums_of_pieces(vectors: np.ndarray, features: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
+    """Add up the ``vectors`` of the words of each piece of up to ``size`` words, place by place.
+
+    Pieces stand in order of their length meanwhile, so those with a word at a place come first."""
+    sizes = np.diff(np.append(first, len(features)))
+    order = np.argsort(-sizes, kind="stable")
+    first, longer = first[order], np.searchsorted(-sizes[order], -np.arange(size))
+    sums, part = np.zeros((len(first), vectors.shape[1]), vectors.dtype), np.empty((len(first), vectors.shape[1]), vectors.dtype)
+    for place, n in enumerate(longer.tolist()):
+        np.take(vectors, features[first[:n] + place], axis=0, out=part[:n], mode="clip")
+        sums[:n] += part[:n]
+    part[order] = sums
+    return part
+
+
 def _passages(vectors: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sum the ``vectors`` of words over passages of two neighbouring pieces.
 
     Returns the sums, each passage's row and its first word. Passages overlap by one piece.
     """
     first, row = _pieces(offsets)
-    sums = np.zeros((len(first), vectors.shape[1]), vectors.dtype)
-    if not len(first):
-        return sums, row, first
-    sizes = np.diff(np.append(first, len(features)))
-    for place in range(STEP):
-        inside = np.flatnonzero(sizes > place)
-        sums[inside] += vectors[features[first[inside] + place]]
-    follows = np.concatenate([row[1:] == row[:-1], [False]])
+    sums = _sums_of_pieces(vectors, features, first, STEP)
+    follows = np.concatenate([row[1:] == row[:-1], [False]])[:len(row)]
     sums[:-1] += sums[1:] * follows[:-1, None]
     return sums, row, first
 
@@ -112,25 +122,29 @@ def _passage_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 
 def _multiply(idf: np.ndarray, vectors: np.ndarray):
+    rank, weighted = vectors.shape[1], vectors * idf[:, None]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        columns = np.ascontiguousarray(vectors.T, np.float64)
-        moved = np.zeros_like(columns)
+        moved = np.zeros((rank, FEATURES))
         for batch in slices(batches):
-            passage, feature, counts, row = _entries(batch.column(0))
-            if not len(row):
+            hashes, at = word_hashes(*text_bytes(batch.column(0)), LETTERS_ONLY)
+            if not len(hashes):
                 continue
-            values = counts * idf[feature].astype(np.float64)
-            starts = np.searchsorted(passage, np.arange(len(row)))
-            weights = (batch.column(1).to_numpy() / np.maximum(1, np.bincount(row, minlength=batch.num_rows)))[row]
-            weights /= np.add.reduceat(values ** 2, starts)
-            for column, total in zip(columns, moved):
-                sums = np.add.reduceat(values * column[feature], starts) * weights
-                total += np.bincount(feature, values * sums[passage], FEATURES)
-        moved = moved.T.astype(np.float32)
+            features = _features(hashes)
+            first, row = _pieces(at, 2 * STEP)
+            passage = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(hashes))))
+            entries, counts = np.unique(passage * FEATURES + features, return_counts=True)
+            norms = np.bincount(entries // FEATURES, (counts * idf[entries % FEATURES].astype(np.float64)) ** 2)
+            weights = (batch.column(1).to_numpy() / np.maximum(1, np.bincount(row, minlength=batch.num_rows)))[row] / norms
+            sums = _sums_of_pieces(weighted, features, first, 2 * STEP) * weights[:, None]
+            of_words = np.empty(len(passage))
+            for column, total in zip(np.ascontiguousarray(sums.T, np.float64), moved):
+                np.take(column, passage, out=of_words, mode="clip")
+                total += np.bincount(features, of_words, FEATURES)
+        moved = (moved.T * idf[:, None]).astype(np.float32)
         used = np.flatnonzero(moved.any(axis=1))
         yield pa.record_batch([pa.array(used), pa.ListArray.from_arrays(
-            np.arange(0, len(used) * vectors.shape[1] + 1, vectors.shape[1], dtype=np.int32),
-            moved[used].reshape(-1))], names=["feature", "value"])
+            np.arange(0, len(used) * rank + 1, rank, dtype=np.int32), moved[used].reshape(-1))], names=["feature", "value"])
     return run
 
 
@@ -227,34 +241,49 @@ class ItemWords:
     """Rules out, many at a time, stretches of text without enough of an item's words close together.
 
     Words are told apart by 16 bits of their hash. That may take another word for one of the
-    item's but never misses one, so no stretch that holds its item is ruled out.
+    item's but never misses one, so no stretch that holds its item is ruled out. Eight items of
+    about the same length are counted at once, each in a byte of a 64-bit number, whose top
+    bit tells in the end whether there are enough.
     """
 
     def __init__(self, items: list[np.ndarray], shares: list[float]):
-        self.needed = [len(w) - spared(len(w), s) for w, s in zip(items, shares)]
-        self.words = [self._short(w) for w in items]
-
-    @staticmethod
-    def _short(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(48)).astype(np.uint16)
+        self.words = [(w >> np.uint64(48)).astype(np.uint16) for w in items]
+        order = np.argsort([len(w) for w in items], kind="stable").tolist()
+        self.groups = []
+        for group in (order[i:i + 8] for i in range(0, len(order), 8)):
+            longest = max(span_size(len(items[i])) for i in group)
+            span = min(longest, 127)
+            # Of a span longer than seven bits can count, the rest may hold a word at every place.
+            needed = [len(items[i]) - spared(len(items[i]), shares[i]) - (longest - span) for i in group]
+            missing = sum(128 - min(max(n, 0), 128) << 8 * place for place, n in enumerate(needed))
+            self.groups.append((group, span, np.uint64(missing)))
 
     def possible(self, hashes: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         """Which stretches ``hashes[begin:end]`` may hold as many words of ``item`` in a span as a match needs."""
-        kept, words, wanted = np.zeros(len(item), bool), self._short(hashes).astype(np.intp), np.zeros(1 << 16, np.uint8)
+        kept, words = np.zeros(len(item), bool), (hashes >> np.uint64(48)).astype(np.intp)
         order = np.argsort(item, kind="stable")
-        numbers, first = np.unique(item[order], return_index=True)
-        for number, part in zip(numbers.tolist(), np.split(order, first[1:])):
-            span = min(span_size(len(self.words[number])), len(words))
-            # Sums may overflow, as their difference over a span still comes out right.
-            counts = np.zeros(len(words) + 1, np.uint8 if span < 256 else np.uint32)
-            wanted[self.words[number]] = 1
-            np.cumsum(wanted.take(words), dtype=counts.dtype, out=counts[1:])
-            wanted[self.words[number]] = 0
-            places = np.flatnonzero(counts[span:] - counts[:-span] >= self.needed[number])
-            if len(places):
-                # A span that reaches past the last word counts as the last whole one.
-                after = np.searchsorted(places, np.minimum(begin[part], len(words) - span))
-                kept[part] = np.append(places, len(words))[after] < end[part]
+        first = np.searchsorted(item[order], np.arange(len(self.words) + 1))
+        sums, counts = np.zeros(len(words) + 1, np.uint64), np.empty(len(words) + 1, np.uint64)
+        wanted = np.zeros(1 << 16, np.uint64)
+        for group, span, missing in self.groups:
+            for place, number in enumerate(group):
+                wanted[self.words[number]] |= np.uint64(1 << 8 * place)
+            # The sums may overflow, as their difference over a span still comes out right.
+            np.take(wanted, words, out=counts[1:], mode="clip")
+            np.cumsum(counts[1:], out=sums[1:])
+            span = min(span, len(words))
+            found = np.subtract(sums[span:], sums[:len(sums) - span], out=counts[:len(sums) - span])
+            found += missing
+            found &= TOP_BITS
+            hits = np.flatnonzero(found != 0)
+            found = found[hits]
+            for place, number in enumerate(group):
+                wanted[self.words[number]] = 0
+                part, top = order[first[number]:first[number + 1]], 128 << 8 * place
+                if len(hits) and len(part):
+                    places = np.append(hits[found & np.uint64(top) != 0], len(words))
+                    # A span that reaches past the last word counts as the last whole one.
+                    kept[part] = places[np.searchsorted(places, np.minimum(begin[part], len(words) - span))] < end[part]
         return kept
 
 
