@@ -96,8 +96,9 @@ def ranges_of(numbers: DataFrame, ranges: DataFrame, bucket_bits: int = 16) -> D
     carried = both.groupBy("bucket").agg(F.max_by("range", F.when(~F.col("address"), F.col("number"))).alias("last")).select(
         "bucket", F.last("last", ignorenulls=True).over(before).alias("carried"))
     inside = Window.partitionBy("bucket").orderBy("number", "address").rowsBetween(Window.unboundedPreceding, 0)
-    placed = both.withColumn("own", F.last("range", ignorenulls=True).over(inside)).where("address").join(carried, "bucket")
-    placed = placed.select(F.col("number").alias("ip_number"), F.coalesce("own", "carried").alias("r")).where("ip_number <= r.ip_end")
+    placed = (both.withColumn("own", F.last("range", ignorenulls=True).over(inside)).where("address").join(carried, "bucket")
+              .select(F.col("number").alias("ip_number"), F.coalesce("own", "carried").alias("r"))
+              .where("ip_number <= r.ip_end"))
     return placed.select("ip_number", F.col("r.ip_start").alias("_geo_start"), *[
         F.col(f"r.{c}").alias(f"_geo_{c}") for c in ("country", "city", "lat", "lon")])
 
@@ -117,7 +118,8 @@ def locate(events: DataFrame, ranges: DataFrame | None, ip_col: str = "ip", how:
     e = events.withColumn("ip_number", ipv4_number(F.col(ip_col)))
     if prepared is None and not has_at_most(ranges, max_rows):
         found = ranges_of(e, ranges, bucket_bits).withColumnRenamed("ip_number", "_geo_number")
-        return _with_places(e, e.join(found, F.col("ip_number") == F.col("_geo_number"), how), how, default_country, default_city)
+        joined = e.join(found, F.col("ip_number") == F.col("_geo_number"), how)
+        return _with_places(e, joined, how, default_country, default_city)
     r = prepared if prepared is not None else F.broadcast(bucketed_ranges(ranges, bucket_bits))
     e = e.withColumn("_bucket", F.shiftright("ip_number", bucket_bits))
     cond = ((F.col("_bucket") == F.col("_geo_bucket"))
