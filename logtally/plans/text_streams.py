@@ -70,7 +70,7 @@ def topic_windowed_word_count(spark: SparkSession, folder: str, window_seconds:
     """Words of topic messages per sliding window of arrival time (counts above 0 only)."""
     messages = stream_table(spark, folder, LOG_MESSAGES)
     t = _replay(spark, "topic_windowed_word_count", sw.window_word_report(window_seconds, slide_seconds, time_col="msg_ts"),
-                partial(sw.start_message_word_counts, messages), handler)
+                partial(sw.start_message_word_counts, messages, spread_to=_spread(spark)), handler)
     return t.totals().select("window_end", "word", F.col("total_count").alias("count"))
 
 

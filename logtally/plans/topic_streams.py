@@ -31,7 +31,8 @@ def replay_reports(spark: SparkSession, folder: str, name: str, reports: Sequenc
     ``handler`` is given each batch's counts; by default their first rows are printed."""
     root, handler = job_dir(spark, name), handler or print_batch(PREVIEW)
     q, stream_id = lr.start_log_reports(stream_table(spark, folder, LOG_MESSAGES), reports,
-                                        root + "/tables", root + "/checkpoint", handler, trigger=REPLAY)
+                                        root + "/tables", root + "/checkpoint", handler, trigger=REPLAY,
+                                        spread_to=spark.sparkContext.defaultParallelism)
     run_to_end(q)
     hand_on_rest(spark, root + "/tables", stream_id, reports, handler)
     return counter_tables(spark, root + "/tables", reports)
@@ -164,6 +165,7 @@ def event_table_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from logtally.streaming.ingest import EVENT_SCHEMA, read_ingested, start_event_ingest
     root = job_dir(spark, "event_table_ingest")
     q, _ = start_event_ingest(stream_table(spark, folder, LOG_MESSAGES), root + "/events",
-                              root + "/quarantine", root + "/checkpoint", trigger=REPLAY)
+                              root + "/quarantine", root + "/checkpoint", trigger=REPLAY,
+                              spread_to=spark.sparkContext.defaultParallelism)
     run_to_end(q)
     return read_ingested(spark, root + "/events", EVENT_SCHEMA)

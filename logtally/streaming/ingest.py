@@ -22,14 +22,15 @@ REJECT_SCHEMA = ("topic string, partition_id int, msg_offset bigint, line_index
 
 
 def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table: str,
-                       checkpoint: str, trigger: Mapping[str, object] | None = None) -> tuple[StreamingQuery, str]:
+                       checkpoint: str, trigger: Mapping[str, object] | None = None,
+                       spread_to: int | None = None) -> tuple[StreamingQuery, str]:
     """Append each batch's accepted lines to ``events_table`` and rejected lines to
     ``quarantine_table``.
 
     Both are written as the batch's own partition (``stream_id``, ``batch_id``), replaced
     if the batch runs again, so across stops and restarts every line lands exactly once.
     Copies of a message (same topic, partition and offset) add nothing; a retried
-    message at a new offset adds its own rows."""
+    message at a new offset adds its own rows. ``spread_to`` is as for ``start_counting``."""
     spark = messages.sparkSession
     stream_id = stream_identity(spark, checkpoint)
 
@@ -50,6 +51,7 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
             parsed.unpersist()
 
     once = messages if by_offset else dedupe_messages(messages)
+    once = once.repartition(spread_to) if spread_to else once
     parsed_stream = ev.parse_lines(message_lines(once, every_message=True), "line")
     writer = parsed_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:

@@ -127,7 +127,8 @@ def total_reports(ranges: DataFrame | None,
 def start_log_reports(messages: DataFrame, reports: Sequence[Report], root: str, checkpoint: str,
                       handler: BatchHandler | None = None,
                       trigger: Mapping[str, object] | None = None, batch_seconds: int = 5,
-                      clock: DataFrame | None = None, compact_every: int | None = None) -> tuple[StreamingQuery, str]:
+                      clock: DataFrame | None = None, compact_every: int | None = None,
+                      spread_to: int | None = None) -> tuple[StreamingQuery, str]:
     """Start the streaming log reports over a stream of topic messages.
 
     Copies of a message (same topic, partition and offset) count once; each batch is
@@ -137,4 +138,4 @@ def start_log_reports(messages: DataFrame, reports: Sequence[Report], root: str,
     arrivals = Arrivals("msg_ts", batch_seconds, clock, messages=by_offset, within=("line_index",))
     return start_counting(messages if by_offset else dedupe_messages(messages), message_rows, reports, root, checkpoint,
                           arrivals, handler, trigger, expand=lambda rows: rows.where("ip is not null"),
-                          compact_every=compact_every)
+                          spread_to=spread_to, compact_every=compact_every)

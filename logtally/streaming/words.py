@@ -88,7 +88,7 @@ def start_line_word_counts(lines: DataFrame, report: Report, root: str, checkpoi
 def start_message_word_counts(messages: DataFrame, report: Report, root: str, checkpoint: str,
                               handler: BatchHandler | None = None,
                               trigger: Mapping[str, object] | None = None,
-                              stop_words: Iterable[str] = DEFAULT_STOP_WORDS,
+                              stop_words: Iterable[str] = DEFAULT_STOP_WORDS, spread_to: int | None = None,
                               clock: DataFrame | None = None) -> tuple[StreamingQuery, str]:
     """Count the normalised words of topic messages' text, each timed by its arrival.
 
@@ -101,7 +101,8 @@ def start_message_word_counts(messages: DataFrame, report: Report, root: str, ch
     def expand(rows: DataFrame) -> DataFrame:
         return wd.words(rows, "value", keep=["msg_ts"], stop_words=stops)
     return start_counting(messages if by_offset else dedupe_messages(messages), text, [report], root, checkpoint,
-                          Arrivals("msg_ts", clock=clock, messages=by_offset), handler, trigger, expand=expand)
+                          Arrivals("msg_ts", clock=clock, messages=by_offset), handler, trigger, expand=expand,
+                          spread_to=spread_to)
 
 
 def start_token_counts(lines: DataFrame, report: Report, root: str, checkpoint: str,
