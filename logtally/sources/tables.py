@@ -37,14 +37,17 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     return reader.parquet(path[:-1] + "[" + path[-1] + "]")
 
 
-def stream_in_parts(table: DataFrame, time_col: str, parts: int, folder: str) -> DataFrame:
+def stream_in_parts(table: DataFrame, time_col: str, parts: int, folder: str, file_rows: int = 50_000) -> DataFrame:
     """Replay ``table`` as a stream of up to ``parts`` batches in order of ``time_col``.
 
-    Its rows are first written to ``folder``, a file for each stretch of time; stretches hold about
-    the same number of rows. Rows without a time come with the first."""
+    Its rows are first written to ``folder``, stretch of time by stretch; stretches hold about the
+    same number of rows, each in the same number of files of about ``file_rows`` rows, which one
+    batch takes together. Rows without a time come with the first."""
     spark, time = table.sparkSession, F.unix_micros(time_col)
-    cuts = table.select(F.percentile_approx(time, [i / parts for i in range(1, parts)], 10_000)).first()[0] or []
+    cuts, rows = table.select(F.percentile_approx(time, [i / parts for i in range(1, parts)], 10_000), F.count(F.lit(1))).first()
+    cuts, files = cuts or [], max(1, rows // (parts * file_rows))
     part = sum((F.coalesce(time > cut, F.lit(False)).cast("int") for cut in sorted(set(cuts))), F.lit(0))
     for i in range(len(set(cuts)) + 1):
-        table.where(part == i).coalesce(1).write.parquet(f"{folder}/part={i}")
-    return (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", 1).parquet(folder + "/part=*"))
+        stretch = table.where(part == i)
+        (stretch.repartition(files) if files > 1 else stretch.coalesce(1)).write.parquet(f"{folder}/part={i}")
+    return (spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder + "/part=*"))

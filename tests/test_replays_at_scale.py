@@ -25,3 +25,14 @@ def test_rows_per_report_count_like_the_joint_reports(spark):
     located = geo.locate(events, ranges, how="left").persist()
     by_rows = rp.count_report_rows(rp.report_rows(located))
     assert sorted(map(str, by_rows.collect())) == sorted(map(str, rp.report_counts(located).collect()))
+
+
+def test_parts_of_a_replayed_table_are_several_files_and_come_in_order(spark):
+    rows = spark.range(400).select("id", F.timestamp_seconds(F.col("id")).alias("at")).repartition(3)
+    folder, seen = job_dir(spark, "parts"), []
+    stream = stream_in_parts(rows, "at", 4, folder + "/rows", file_rows=25)
+    run_to_end(stream.writeStream.option("checkpointLocation", folder + "/checkpoint").trigger(availableNow=True)
+               .foreachBatch(lambda batch, _: seen.append((len(batch.inputFiles()) or batch.rdd.getNumPartitions(),
+                                                           sorted(r.id for r in batch.collect())))).start())
+    assert [i for _, ids in seen for i in ids] == list(range(400)) and len(seen) == 4
+    assert spark.read.parquet(folder + "/rows").select(F.input_file_name()).distinct().count() == 16
