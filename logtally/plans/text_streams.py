@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from logtally.operators import words as wd
 from logtally.session import job_dir
 from logtally.sinks.handlers import BatchHandler, print_batch
-from logtally.sources.tables import LOG_MESSAGES, SHARD_RECORDS, TEXT_LINES, stream_table
+from logtally.sources.tables import LOG_MESSAGES, SHARD_RECORDS, TEXT_LINES, read_table, stream_table
 from logtally.streaming import words as sw
 from logtally.streaming.runner import Report, ReportView, counter_tables, hand_on_rest, run_to_end
 
@@ -68,9 +68,11 @@ def trending_words(spark: SparkSession, folder: str, window_seconds: int = 30, s
 def topic_windowed_word_count(spark: SparkSession, folder: str, window_seconds: int = 30,
                               slide_seconds: int = 10, handler: BatchHandler | None = None) -> DataFrame:
     """Words of topic messages per sliding window of arrival time (counts above 0 only)."""
-    messages = stream_table(spark, folder, LOG_MESSAGES)
+    messages, cores = stream_table(spark, folder, LOG_MESSAGES), _spread(spark)
+    # Only a table read by few tasks is spread: in order of arrival, a window's words lie together and are counted in place.
+    few = read_table(spark, folder, LOG_MESSAGES).rdd.getNumPartitions() * 2 <= cores
     t = _replay(spark, "topic_windowed_word_count", sw.window_word_report(window_seconds, slide_seconds, time_col="msg_ts"),
-                partial(sw.start_message_word_counts, messages, spread_to=_spread(spark)), handler)
+                partial(sw.start_message_word_counts, messages, spread_to=cores if few else None), handler)
     return t.totals().select("window_end", "word", F.col("total_count").alias("count"))
 
 

@@ -54,12 +54,13 @@ class Handover:
             rows = rows.where(F.unix_micros(self.slices.end) + self.reach > before)
         now = before if arrived_us is None else max(arrived_us - arrived_us % self.step, before or 0)
         clock = counts.sparkSession.range(1).select(F.lit(now).cast("bigint").alias("clock_us"))
-        held = self.memory.keep(rows.groupBy(self.slices.end, *self.keys).agg(F.sum("total_count").alias("total_count"))
-                                .unionByName(clock, allowMissingColumns=True), batch_id)
+        still_open = rows.where(F.unix_micros(self.slices.end) + self.reach > F.lit(now).cast("bigint"))
+        self.memory.keep(still_open.groupBy(self.slices.end, *self.keys).agg(F.sum("total_count").alias("total_count"))
+                         .unionByName(clock, allowMissingColumns=True), batch_id)
         if before is None and now is not None:
-            before = held.agg(F.unix_micros(F.min(self.slices.end))).first()[0]
+            before = rows.agg(F.unix_micros(F.min(self.slices.end))).first()[0]
             before = now if before is None else min(before - self.step, now)
-        return None if now == before else (utc(now), self._windows(held, before, now))
+        return None if now == before else (utc(now), self._windows(rows, before, now))
 
     def rest(self) -> tuple[datetime, DataFrame] | None:
         """The windows still open after the last batch, for a stream that has come to its end."""

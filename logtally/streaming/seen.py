@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from logtally.operators.joins import broadcast_if_bounded
 from logtally.operators.messages import MESSAGE_KEY
 from logtally.sinks.slots import BatchMemory
 
 PARTITION = ["topic", "partition_id"]
 RANGE_SCHEMA = "topic string, partition_id int, first bigint, last bigint"
+COPY_SCHEMA = "_topic string, _partition int, _offset bigint, _first bigint"
 #: Offsets are sorted and looked up in blocks of 2^20, so that one busy partition is spread over tasks.
 BLOCK_BITS = 20
 
@@ -44,12 +46,27 @@ class SeenMessages:
 
     def __init__(self, spark: SparkSession, path: str):
         self.memory = BatchMemory(spark, path, RANGE_SCHEMA)
+        self.copies = BatchMemory(spark, path + "_copies", COPY_SCHEMA)
+
+    def _first_copies(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The first row of each message of a batch.
+
+        Copies are few, so they are found by their coordinates alone and then left out where they
+        lie: the texts are not moved, and messages that arrived together stay together."""
+        numbered = messages.withColumn("_row", F.monotonically_increasing_id())
+        repeated = (numbered.groupBy(*MESSAGE_KEY).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+                    .where("_n > 1").select(F.col("topic").alias("_topic"), F.col("partition_id").alias("_partition"),
+                                            F.col("msg_offset").cast("bigint").alias("_offset"), "_first"))
+        copies = broadcast_if_bounded(self.copies.keep(repeated, batch_id))
+        same = (F.col("topic").eqNullSafe(F.col("_topic")) & F.col("partition_id").eqNullSafe(F.col("_partition"))
+                & F.col("msg_offset").eqNullSafe(F.col("_offset")) & (F.col("_row") > F.col("_first")))
+        return numbered.join(copies, same, "left_anti").drop("_row")
 
     def new_rows(self, rows: DataFrame, batch_id: int, within: tuple[str, ...] = ()) -> DataFrame:
         """The rows of messages that no earlier batch has held, each once.
 
         ``within`` names the columns that tell the rows of one message apart."""
-        once = rows.dropDuplicates([*MESSAGE_KEY, *within])
+        once = rows.dropDuplicates([*MESSAGE_KEY, *within]) if within else self._first_copies(rows, batch_id)
         seen = self.memory.before(batch_id)
         if seen is None:
             return once

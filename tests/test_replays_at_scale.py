@@ -36,3 +36,24 @@ def test_parts_of_a_replayed_table_are_several_files_and_come_in_order(spark):
                                                            sorted(r.id for r in batch.collect())))).start())
     assert [i for _, ids in seen for i in ids] == list(range(400)) and len(seen) == 4
     assert spark.read.parquet(folder + "/rows").select(F.input_file_name()).distinct().count() == 16
+
+
+def test_only_slices_of_open_windows_are_held_back(spark):
+    how = Slices.of_window(30, 10)
+    handover = Handover(spark, job_dir(spark, "held"), {how.end: "timestamp", "word": "string"}, how)
+    ends = [(T0 + dt.timedelta(seconds=10 * i), "w", 1) for i in range(1, 11)]
+    counts = spark.createDataFrame(ends, "slice_end timestamp, word string, total_count long")
+    arrived = int((T0 - dt.datetime(1970, 1, 1)).total_seconds() + 95) * 1_000_000
+    _, windows = handover.add(counts, arrived, 0)
+    assert [r.total_count for r in windows.collect()] == [1, 2] + [3] * 7
+    held = handover.memory.latest().where("word is not null")
+    assert sorted(r.slice_end for r in held.collect()) == [end for end, _, _ in ends[6:]]
+
+
+def test_copies_are_left_out_without_moving_texts(spark):
+    rows = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 0, 1, "a"), (None, None, 7, None), (None, None, 7, None)],
+                                 "topic string, partition_id int, msg_offset long, value string").repartition(3).persist()
+    new = SeenMessages(spark, job_dir(spark, "copies")).new_rows(rows, 0)
+    assert sorted((r.msg_offset, r.value) for r in new.collect()) == [(1, "a"), (2, "b"), (7, None)]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(topic" not in plan
