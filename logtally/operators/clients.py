@@ -15,7 +15,7 @@ after ``p`` at which it is stale. The next batch with events, ending at ``t``, m
 
 The fold is plain Python over one address's batches, which a per-batch reduction has
 already cut to at most one row per batch; it serves both the streaming job (state kept
-by Spark between micro-batches) and the replay over stored data (one group per address).
+by Spark between micro-batches) and the replay over stored data (addresses one after another).
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -35,6 +37,8 @@ from logtally.functions.timekeys import batch_end
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MICROS = 1_000_000
+#: Rows handed back to Spark at a time.
+CHUNK_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -118,29 +122,44 @@ FINAL_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expire
 CHANGE_SCHEMA = "batch_us long, d_ips long, d_hits long"
 
 
+def by_address(pdfs: Iterable[pd.DataFrame]) -> Iterator[tuple[str, Iterator[tuple[int, int, int]]]]:
+    """Each address with its batches, from chunks of rows sorted by address and batch."""
+    rows = (row for pdf in pdfs for row in zip(*(pdf[c].tolist() for c in ("ip", "batch_us", "h", "m_us"))))
+    for ip, own in groupby(rows, key=itemgetter(0)):
+        yield ip, (row[1:] for row in own)
+
+
+def _in_order(batches: DataFrame) -> DataFrame:
+    """Each address's batches in one partition, in time order, so that a task folds them as they pass."""
+    return batches.repartition("ip").sortWithinPartitions("ip", "batch_us")
+
+
+def _frames(rows: Iterable[tuple], columns: list[str]) -> Iterator[pd.DataFrame]:
+    rows = iter(rows)
+    while chunk := list(islice(rows, CHUNK_ROWS)):
+        yield pd.DataFrame(chunk, columns=columns)
+
+
 def final_states(batches: DataFrame, rule: Expiry) -> DataFrame:
     """Each address's state after its last batch with events, with its expiry time
     (addresses whose last events were lost have no row)."""
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_us")
-        s = fold(None, zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist()), rule)
-        if s is None:
-            return pd.DataFrame({c: [] for c in ("ip", "last_seen_us", "hits", "touched_us", "expires_us")})
-        return pd.DataFrame({"ip": [pdf["ip"].iloc[0]], "last_seen_us": [s[0]], "hits": [s[1]],
-                             "touched_us": [s[2]], "expires_us": [rule.expires_at(s[2], s[0])]})
-    return batches.groupBy("ip").applyInPandas(one, FINAL_SCHEMA)
+    def states(pdfs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = ((ip, fold(None, own, rule)) for ip, own in by_address(pdfs))
+        return _frames(((ip, *s, rule.expires_at(s[2], s[0])) for ip, s in found if s is not None),
+                       ["ip", "last_seen_us", "hits", "touched_us", "expires_us"])
+    return _in_order(batches).mapInPandas(states, FINAL_SCHEMA)
 
 
 def state_changes(batches: DataFrame, rule: Expiry) -> DataFrame:
     """Every change of the live set: ``(batch_us, Δaddresses, Δhits)`` per address event."""
-    def one(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("batch_us")
-        ch: list[tuple[int, int, int]] = []
-        s = fold(None, zip(pdf["batch_us"].tolist(), pdf["h"].tolist(), pdf["m_us"].tolist()), rule, ch)
-        if s is not None:
-            ch.append((rule.expires_at(s[2], s[0]), -1, -s[1]))
-        return pd.DataFrame(ch, columns=["batch_us", "d_ips", "d_hits"])
-    return batches.groupBy("ip").applyInPandas(one, CHANGE_SCHEMA)
+    def changes(pdfs: Iterator[pd.DataFrame]) -> Iterator[tuple[int, int, int]]:
+        for _, own in by_address(pdfs):
+            found: list[tuple[int, int, int]] = []
+            s = fold(None, own, rule, found)
+            yield from found
+            if s is not None:
+                yield rule.expires_at(s[2], s[0]), -1, -s[1]
+    return _in_order(batches).mapInPandas(lambda pdfs: _frames(changes(pdfs), ["batch_us", "d_ips", "d_hits"]), CHANGE_SCHEMA)
 
 
 def live_at(final: DataFrame, end_us) -> DataFrame:

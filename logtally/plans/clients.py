@@ -73,4 +73,7 @@ def live_client_counts(spark: SparkSession, folder: str, batch_seconds: int = 5,
                              F.unix_micros(F.max(batch_end(F.col("msg_ts"), batch_seconds))).alias("b")).first()
     if bounds.a is None:
         return spark.createDataFrame([], "batch_end timestamp, live_ips bigint, live_hits bigint")
-    return cl.running_totals(changes, bounds.a, bounds.b, rule.batch_us)
+    # The series reads the changes twice; stored, they are worked out once.
+    out = job_dir(spark, "live_client_counts") + "/changes"
+    changes.groupBy("batch_us").agg(F.sum("d_ips").alias("d_ips"), F.sum("d_hits").alias("d_hits")).write.parquet(out)
+    return cl.running_totals(spark.read.parquet(out), bounds.a, bounds.b, rule.batch_us)

@@ -57,3 +57,21 @@ def test_copies_are_left_out_without_moving_texts(spark):
     assert sorted((r.msg_offset, r.value) for r in new.collect()) == [(1, "a"), (2, "b"), (7, None)]
     plan = new._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "hashpartitioning(topic" not in plan
+
+
+def test_an_address_is_folded_across_chunks_of_rows(spark):
+    rule = cl.Expiry.of(5, 60)
+    rows = [(ip, 5_000_000 * i, 2, 5_000_000 * i) for ip in ("a", "b") for i in (1, 2, 3, 40)]
+    batches = spark.createDataFrame(rows, "ip string, batch_us long, h long, m_us long").repartition(3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        final = {r.ip: (r.hits, r.touched_us) for r in cl.final_states(batches, rule).collect()}
+        changes = cl.state_changes(batches, rule).groupBy().sum("d_ips", "d_hits").first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert final == {"a": (2, 200_000_000), "b": (2, 200_000_000)} and tuple(changes) == (0, 0)
+
+
+def test_live_counts_read_the_messages_once(spark, data_root):
+    counts = live_client_counts(spark, str(data_root / "sf0.001"))
+    assert not [f for f in counts.inputFiles() if "log_messages" in f]
