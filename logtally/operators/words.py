topic_windowed_word_count: merge sliding windows without holding them all

Symptom: merging the counts of 10-second slices into 30-second windows spilled to disk.
Evidence: on 646,000 messages, the tasks that merge windows held up to 654 MB each and spilled 38 MB; grouping kept every window of every word in memory, twice over.
Fix: a word's count is now a running sum over its slices in time order, so a task sorts its slices and lets them pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4009 -> 3340 s, shuffle 4.30 -> 4.30 GB, spill 8.17 -> 1.31 GB, read 13.36 -> 13.36 GB, longest task 166 -> 174 s, peak JVM execution memory of a task 2315 -> 503 MB; at 6 GB of input CPU 21063 -> 16944 s, shuffle 23.10 -> 23.10 GB, spill 42.51 -> 8.89 GB, read 49.62 -> 49.62 GB, longest task 319 -> 294 s, peak JVM execution memory of a task 2047 -> 503 MB; with hot keys, at 1 GB of input CPU 3872 -> 3210 s, shuffle 4.30 -> 4.30 GB, spill 8.49 -> 1.31 GB, read 13.36 -> 13.36 GB, longest task 165 -> 167 s, peak JVM execution memory of a task 1782 -> 503 MB.

@@ -103,6 +103,26 @@ def in_windows(slices: DataFrame, how: Slices, departed: bool = False) -> DataFr
     return spread if departed else spread.drop("left")
 
 
+def _sliding_sums(dealt: DataFrame, keys: Sequence[str], how: Slices, name: str, departed: bool) -> DataFrame:
+    """Counts per window and key as a running sum in time order: a slice's count is added in the first
+    window that holds the slice and taken off in the first that no longer does.
+
+    A task sorts its slices and lets them pass; grouping would hold every window of every key at once."""
+    step, end = how.seconds * MICROS_PER_SECOND, F.unix_micros(how.end)
+    changes = dealt.select(*keys, F.inline(F.array(
+        F.struct(end.alias("at"), F.col(name).alias("change")),
+        F.struct((end + how.per_window * step).alias("at"), (-F.col(name)).alias("change")))))
+    order = Window.partitionBy(*keys).orderBy("at")
+    sums = (changes.select(*keys, "at", F.sum("change").over(order).alias(name), F.lead("at").over(order).alias("next"))
+            .where("next is null or next > at"))
+    if not departed:
+        sums = sums.where(F.col(name) > 0)
+    # A count stands until the next change; 0 is shown once.
+    last = F.when(F.col(name) > 0, F.col("next") - step).otherwise(F.col("at"))
+    return (sums.select(*keys, name, F.explode(F.sequence("at", last, F.lit(step))).alias("at"))
+            .select(F.timestamp_micros("at").alias(how.window_end), *keys, name))
+
+
 def window_counts(slices: DataFrame, keys: Sequence[str], how: Slices, name: str = "count",
                   departed: bool = False) -> DataFrame:
     """Merge counts per slice and key into counts per window and key.
@@ -110,6 +130,8 @@ def window_counts(slices: DataFrame, keys: Sequence[str], how: Slices, name: str
     Rows are dealt by key once and merged where they lie, so each crosses the network once and
     not once per window. With ``departed``, a key that has just left the window has a row with 0."""
     dealt = slices.repartition(*keys) if keys else slices
+    if keys and how.per_window > 1:
+        return _sliding_sums(dealt, keys, how, name, departed)
     value = F.when(F.col("left"), F.lit(0)).otherwise(F.col(name)) if departed and how.per_window > 1 else F.col(name)
     return (in_windows(dealt, how, departed).groupBy(how.window_end, *keys)
             .agg(F.sum(value).cast("bigint").alias(name)))

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from logtally.operators import clients as cl, geo, reports as rp
-from logtally.operators.words import Slices
+from logtally.operators.words import Slices, in_windows, window_counts
 from logtally.plans.clients import live_client_counts
 from logtally.session import job_dir
 from logtally.sources.tables import stream_in_parts
@@ -50,6 +50,20 @@ def test_only_slices_of_open_windows_are_held_back(spark):
     assert sorted(r.slice_end for r in held.collect()) == [end for end, _, _ in ends[6:]]
 
 
+def test_windows_are_merged_without_holding_all_of_them(spark):
+    how = Slices.of_window(30, 10)
+    # Stored twice, back after a gap, back just as it leaves the window, and a NULL key.
+    ends = [("w", 1, 2), ("w", 1, 3), ("w", 2, 1), ("w", 9, 4), ("v", 1, 1), ("v", 4, 1), (None, 1, 5), (None, 3, 1)]
+    slices = spark.createDataFrame([(key, T0 + dt.timedelta(seconds=10 * i), n) for key, i, n in ends],
+                                   "word string, slice_end timestamp, n long").repartition(3)
+    for departed in (False, True):
+        merged = window_counts(slices, ["word"], how, "n", departed)
+        grouped = in_windows(slices, how, departed).groupBy("window_end", "word").agg(
+            F.expr("cast(sum(if(left, 0, n)) as bigint)" if departed else "sum(n)").alias("n"))
+        assert sorted(map(str, merged.collect())) == sorted(map(str, grouped.collect()))
+        assert "Aggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_copies_are_left_out_without_moving_texts(spark):
     rows = spark.createDataFrame([("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 0, 1, "a"), (None, None, 7, None), (None, None, 7, None)],
                                  "topic string, partition_id int, msg_offset long, value string").repartition(3).persist()
