@@ -268,12 +268,12 @@ def update_history_stream(rule: Expiry, keep_us: int | None = None):
         held = held_states(batches.parts, rule, batches.before)
         since = max((begin for begin, *_ in held if begin < batches.changed_us), default=batches.changed_us)
         rows = [row for row in held if row[0] >= since] or [(None,) * 4]
-        frame = pd.DataFrame(rows, columns=["from_us", "to_us", "last_seen_us", "hits"], dtype="Int64")
-        frame.insert(0, "ip", key[0])
-        yield frame.assign(replaces_us=since)
+        # Made in one step and without column types: for most addresses, the frame takes longer than the fold.
+        yield pd.DataFrame([(key[0], *row, since) for row in rows], columns=HISTORY_COLUMNS, dtype=object)
     return update
 
 
+HISTORY_COLUMNS = ["ip", "from_us", "to_us", "last_seen_us", "hits", "replaces_us"]
 HISTORY_SCHEMA = "ip string, from_us long, to_us long, last_seen_us long, hits long, replaces_us long"
 STREAM_OUTPUT_SCHEMA = "ip string, last_seen_us long, hits long, touched_us long, expires_us long, live boolean"
 STREAM_STATE_SCHEMA = "batch_us array<long>, h array<long>, m_us array<long>, folded array<long>"

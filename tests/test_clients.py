@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from logtally.operators.clients import Expiry, add_parts, fold, held_states
+from logtally.operators.clients import HISTORY_COLUMNS, Expiry, add_parts, fold, held_states, update_history_stream
 from logtally.plans import clients, topic_logs
 from logtally.session import job_dir
 from logtally.streaming.active_clients import client_history, live_states, start_active_clients, start_client_history
@@ -154,3 +154,17 @@ def test_old_batches_are_folded_into_one_state(on_stale):
         assert held == held_states(sorted(seen), rule)[len(held_states(sorted(seen), rule)) - len(held):]
         assert len(state.get[0]) <= 121
     assert not late and state.get[3]
+
+
+def test_history_of_an_address_comes_in_one_untyped_frame():
+    rule, state = Expiry.of(5, 60), KeptState()
+    update = update_history_stream(rule)
+
+    def changed(*parts):
+        frame, = update(("1.0.0.1",), [pd.DataFrame(parts, columns=["batch_us", "h", "m_us"])], state)
+        assert list(frame.columns) == HISTORY_COLUMNS and {str(t) for t in frame.dtypes} == {"object"}
+        return [tuple(row) for row in frame.itertuples(index=False)]
+    assert changed((5 * S, 2, 4 * S), (10 * S, 1, 9 * S)) == [
+        ("1.0.0.1", 5 * S, 10 * S, 4 * S, 2, 5 * S), ("1.0.0.1", 10 * S, 70 * S, 9 * S, 3, 5 * S)]
+    # These events meet expired state and are lost: the state before them stands as it was.
+    assert changed((70 * S, 4, 69 * S)) == [("1.0.0.1", 10 * S, 70 * S, 9 * S, 3, 10 * S)]
