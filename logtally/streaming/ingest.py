event_table_ingest: drop copies of messages before parsing, with one shuffle

Symptom: every batch was shuffled and sorted twice, once as messages and once as parsed lines.
Evidence: on 646,000 messages, 128 MB of messages were dealt out to be parsed, then 274 MB of parsed lines were moved again only to find copies; a task held up to 159 MB for it.
Fix: messages are dealt by topic, partition and offset, so copies meet and go before parsing, and parsed lines stay where they are. The parsing is now planned for each batch, not once for the stream.
Effect: at 1 GB of input CPU 1600 -> 1229 s, shuffle 4.25 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 22.18 -> 21.94 GB, longest task 59 -> 9 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 6057 -> 5198 s, shuffle 25.49 -> 7.80 GB, spill 12.92 -> 0.00 GB, read 84.95 -> 69.65 GB, longest task 267 -> 27 s, peak JVM execution memory of a task 906 -> 370 MB; with hot keys, at 1 GB of input CPU 1440 -> 1222 s, shuffle 4.25 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 22.18 -> 21.76 GB, longest task 52 -> 10 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -30,7 +30,9 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
     Both are written as the batch's own partition (``stream_id``, ``batch_id``), replaced
     if the batch runs again, so across stops and restarts every line lands exactly once.
     Copies of a message (same topic, partition and offset) add nothing; a retried
-    message at a new offset adds its own rows. ``spread_to`` is as for ``start_counting``."""
+    message at a new offset adds its own rows. Numbered messages are dealt by their coordinates,
+    where copies meet, and parsed there, so that they move once and parsed lines not at all;
+    others are spread over ``spread_to`` tasks, as for ``start_counting``."""
     spark = messages.sparkSession
     stream_id = stream_identity(spark, checkpoint)
 
@@ -38,7 +40,8 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
     seen = SeenMessages(spark, f"{events_table.rstrip('/')}_memory/{stream_id}") if by_offset else None
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = (seen.new_rows(batch, batch_id, ("line_index",)) if seen else batch).persist()
+        once = seen.new_rows(batch.repartition(*MESSAGE_KEY), batch_id, dealt=True) if seen else batch
+        parsed = ev.parse_lines(message_lines(once, every_message=True), "line").persist()
         try:
             part = f"stream_id={stream_id}/batch_id={batch_id}"
             ev.accepted_events(parsed, LINE_COLUMNS).write.mode("overwrite").parquet(
@@ -50,10 +53,9 @@ def start_event_ingest(messages: DataFrame, events_table: str, quarantine_table:
         finally:
             parsed.unpersist()
 
-    once = messages if by_offset else dedupe_messages(messages)
-    once = once.repartition(spread_to) if spread_to else once
-    parsed_stream = ev.parse_lines(message_lines(once, every_message=True), "line")
-    writer = parsed_stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    rows = messages if by_offset else dedupe_messages(messages)
+    rows = rows.repartition(spread_to) if spread_to and not by_offset else rows
+    writer = rows.select(*MESSAGE_KEY, "msg_ts", "value").writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(), stream_id

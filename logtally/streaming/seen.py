@@ -62,11 +62,12 @@ class SeenMessages:
                 & F.col("msg_offset").eqNullSafe(F.col("_offset")) & (F.col("_row") > F.col("_first")))
         return numbered.join(copies, same, "left_anti").drop("_row")
 
-    def new_rows(self, rows: DataFrame, batch_id: int, within: tuple[str, ...] = ()) -> DataFrame:
+    def new_rows(self, rows: DataFrame, batch_id: int, within: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
         """The rows of messages that no earlier batch has held, each once.
 
-        ``within`` names the columns that tell the rows of one message apart."""
-        once = rows.dropDuplicates([*MESSAGE_KEY, *within]) if within else self._first_copies(rows, batch_id)
+        ``within`` names the columns that tell the rows of one message apart. With ``dealt``, rows are
+        dealt by their message's coordinates, so that copies lie in one task and go there."""
+        once = rows.dropDuplicates([*MESSAGE_KEY, *within]) if within or dealt else self._first_copies(rows, batch_id)
         seen = self.memory.before(batch_id)
         if seen is None:
             return once

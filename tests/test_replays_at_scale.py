@@ -4,12 +4,13 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from logtally.operators import clients as cl, geo, reports as rp
+from logtally.operators import clients as cl, events as ev, geo, reports as rp
 from logtally.operators.words import Slices, in_windows, window_counts
 from logtally.plans.clients import live_client_counts
 from logtally.session import job_dir
 from logtally.sources.tables import stream_in_parts
 from logtally.streaming.handover import Handover
+from logtally.streaming.ingest import EVENT_SCHEMA, REJECT_SCHEMA, read_ingested, start_event_ingest
 from logtally.streaming.runner import run_to_end
 from logtally.streaming.seen import SeenMessages
 
@@ -89,3 +90,19 @@ def test_an_address_is_folded_across_chunks_of_rows(spark):
 def test_live_counts_read_the_messages_once(spark, data_root):
     counts = live_client_counts(spark, str(data_root / "sf0.001"))
     assert not [f for f in counts.inputFiles() if "log_messages" in f]
+
+
+def test_ingest_parses_each_message_once(spark, monkeypatch):
+    # Made-up log lines.
+    good = b'1.0.0.1 - - [02/Mar/2026:09:00:00 +0000] "GET / HTTP/1.1" 200 5 "-" "test"'
+    files = [[(1, good), (1, good), (2, b"bad"), (3, None), (4, good)], [(1, good), (3, None), (5, good + b"\n" + good)]]
+    root, schema, parsed, parse = job_dir(spark, "ingest"), "topic string, partition_id int, msg_offset long, value binary, msg_ts timestamp", [], ev.parse_lines
+    for i, rows in enumerate(files):
+        spark.createDataFrame([("t", 0, n, value, T0) for n, value in rows], schema).coalesce(1).write.parquet(f"{root}/in/part{i}")
+    monkeypatch.setattr(ev, "parse_lines", lambda lines, col: parsed.append(lines.isStreaming or lines.count()) or parse(lines, col))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(root + "/in/*")
+    run_to_end(start_event_ingest(stream, root + "/events", root + "/bad", root + "/checkpoint", {"availableNow": True}, spread_to=2)[0])
+    found = [sorted((r.msg_offset, r.line_index) for r in read_ingested(spark, root + table, of).collect())
+             for table, of in (("/events", EVENT_SCHEMA), ("/bad", REJECT_SCHEMA))]
+    assert found == [[(1, 0), (4, 0), (5, 0), (5, 1)], [(2, 0)]]
+    assert parsed == [4, 2]
